@@ -32,12 +32,13 @@ def _restrict(df: DataFrame, key: str, ids: DataFrame | None) -> DataFrame:
 def movie_parts(cat: Catalog, ids: DataFrame | None = None) -> DataFrame:
     """Films joined to their separately nested people and genres.
 
-    One row per film (restricted to ``ids`` of film keys when given) with every
-    document field plus film_modified, people_modified and genres_modified.
+    One row per film (restricted to ``ids`` of lower-case film ids when given)
+    with every document field plus film_modified, people_modified and
+    genres_modified.
     """
     f = nest.films(cat)
     if ids is not None:
-        f = f.join(ids.select(F.col(ids.columns[0]).alias("fk")), "fk", "left_semi")
+        f = f.join(ids.select(F.col(ids.columns[0]).alias("id")), "id", "left_semi")
     people = nest.people_by_role_agg(_restrict(nest.credited_people(cat), "fid", ids))
     genre = nest.genres_agg(_restrict(nest.linked_genres(cat), "fid", ids))
     joined = (f.join(people, f.fk == people.fid, "left").drop("fid")
