@@ -2,9 +2,22 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def from_micros(micros: int | None) -> dt.datetime | None:
+    """Microseconds since the epoch -> an aware UTC datetime (None stays None).
+
+    Instants are brought to the driver as ``unix_micros`` so their Python value
+    never depends on the driver's local time zone.
+    """
+    return None if micros is None else EPOCH + dt.timedelta(microseconds=micros)
+
 # ISO-8601 date-time as cursors are saved: a date, 'T' or a blank, a time with
 # an optional fraction of up to six digits and an optional +hh:mm / Z offset.
 ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?([+-]\d{2}:\d{2}|Z)?$"

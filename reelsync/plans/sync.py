@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsync.functions.json import document_source
+from reelsync.functions.timestamps import from_micros
 from reelsync.operators import ordering
 from reelsync.operators.validate import with_errors
 from reelsync.plans import selection
@@ -76,14 +77,19 @@ def _materialise(docs: DataFrame, collection: str) -> DataFrame:
 
 
 def deliver(target: Target, collection: str, docs: DataFrame, since: dt.datetime | None,
-            on_invalid: str = "quarantine", replace: bool = False, batch: int | None = None) -> CycleReport:
-    """Validate ``docs`` (with ``modified``), write the valid ones, then save the cursor."""
+            on_invalid: str = "quarantine", replace: bool = False, token: str | None = None,
+            save_cursor: bool = True) -> CycleReport:
+    """Validate ``docs`` (with ``modified``), write the valid ones, then save the cursor.
+
+    ``token`` makes the write idempotent (see :meth:`Collection.upsert`);
+    streams keep their progress in their checkpoint and pass ``save_cursor=False``.
+    """
     spark = target.spark
     key = STATE_KEYS[collection]
     checked = _materialise(docs, collection)
     stats = checked.agg(F.count(F.lit(1)).alias("n"),
                         F.count(F.when(F.size("errors") > 0, 1)).alias("bad"),
-                        F.max("modified").alias("top")).first()
+                        F.max(F.unix_micros("modified")).alias("top")).first()
     report = CycleReport(collection, key, since, since, stats["n"], 0, stats["bad"])
     if stats["n"] == 0 and not replace:
         return report
@@ -92,16 +98,14 @@ def deliver(target: Target, collection: str, docs: DataFrame, since: dt.datetime
     store = target.collection(collection)
     valid = checked.where(F.size("errors") == 0)
     if replace:
-        report.written = store.replace(valid)
+        report.batch, report.written = store.replace(valid)
     else:
-        report.written = store.upsert(valid, batch=batch)
-        report.batch = batch if batch is not None else max(
-            r["batch"] for r in store.log() if r["generation"] == store.live_generation())
+        report.batch, report.written = store.upsert(valid, token=token)
     if stats["bad"]:
         quarantine(spark, target.root, checked.where(F.size("errors") > 0)
                    .select(F.lit(collection).alias("collection"), "id", "errors", "document"))
-    after = max([t for t in (since, stats["top"]) if t is not None], default=None)
-    if after != since or replace:
+    after = max([t for t in (since, from_micros(stats["top"])) if t is not None], default=None)
+    if save_cursor and (after != since or replace):
         target.state.save(key, after)
     report.cursor_after = after
     log.info("%s: from %s selected %d, wrote %d, quarantined %d", collection, since,
@@ -202,10 +206,9 @@ def _target(spark: SparkSession, cat: Catalog, label: str, seeded: bool = True)
 
 
 def _written(target: Target, collection: str, report: CycleReport) -> DataFrame:
-    if report.batch is None and not report.written:
+    if report.batch is None:
         return target.spark.createDataFrame([], DOCUMENTS[collection])
-    store = target.collection(collection)
-    return store.read_batch(report.batch) if report.batch is not None else store.read()
+    return target.collection(collection).read_batch(report.batch)
 
 
 def _load(spark: SparkSession, tables_dir: str, collection: str) -> DataFrame:

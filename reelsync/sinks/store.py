@@ -28,7 +28,7 @@ from pyspark.sql.utils import AnalysisException
 from reelsync.functions.timestamps import format_instant
 from reelsync.sources.schemas import SYNC_CURSOR
 
-LOG_SCHEMA = "generation bigint, batch bigint, kind string, documents bigint, committed_at timestamp"
+LOG_SCHEMA = "generation bigint, batch bigint, kind string, token string, documents bigint, committed_at timestamp"
 
 
 def _read_or_none(spark: SparkSession, path: str, schema) -> DataFrame | None:
@@ -60,39 +60,41 @@ class Collection:
     def _batch_path(self, generation: int, batch: int) -> str:
         return f"{self.path}/generation={generation}/batch={batch}"
 
-    def _commit(self, generation: int, batch: int, kind: str, documents: int) -> None:
-        row = [(generation, batch, kind, documents, dt.datetime.now(dt.timezone.utc))]
+    def _commit(self, generation: int, batch: int, kind: str, token: str | None, documents: int) -> None:
+        row = [(generation, batch, kind, token, documents, dt.datetime.now(dt.timezone.utc))]
         self.spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
 
     # ------------------------------------------------------------------ writes
-    def _write(self, docs: DataFrame, generation: int, batch: int, kind: str) -> int:
+    def _write(self, docs: DataFrame, generation: int, batch: int, kind: str, token: str | None) -> int:
         rows = docs.select(*self.schema.fieldNames())
+        # an uncommitted folder of a failed attempt may exist; readers never see it
         rows.write.mode("overwrite").parquet(self._batch_path(generation, batch))
         written = self.spark.read.parquet(self._batch_path(generation, batch)).count()
-        self._commit(generation, batch, kind, written)
+        self._commit(generation, batch, kind, token, written)
         return written
 
-    def upsert(self, docs: DataFrame, batch: int | None = None) -> int:
-        """Insert or wholly replace ``docs`` by id; returns the documents written.
+    def upsert(self, docs: DataFrame, token: str | None = None) -> tuple[int, int]:
+        """Insert or wholly replace ``docs`` by id; returns (batch, documents written).
 
-        ``batch`` pins the batch number (a stream passes its epoch id, so a
-        replayed epoch rewrites the same batch); a batch already committed in
-        the live generation is skipped.
+        ``token`` names the write (a stream passes its query id and epoch); a
+        write whose token is already committed is skipped, so a replayed epoch
+        changes nothing.
         """
         log = self.log()
         generation = self.live_generation(log)
         live = [r for r in log if r["generation"] == generation]
-        if batch is None:
-            batch = max((r["batch"] for r in live), default=-1) + 1
-        elif any(r["batch"] == batch for r in live):
-            return 0
-        return self._write(docs, generation, batch, "upsert")
-
-    def replace(self, docs: DataFrame) -> int:
+        if token is not None:
+            done = [r for r in live if r["token"] == token]
+            if done:
+                return done[0]["batch"], 0
+        batch = max((r["batch"] for r in live), default=-1) + 1
+        return batch, self._write(docs, generation, batch, "upsert", token)
+
+    def replace(self, docs: DataFrame) -> tuple[int, int]:
         """Write ``docs`` as a new generation that replaces the whole collection once committed."""
         log = self.log()
         generation = max((r["generation"] for r in log), default=0) + (1 if log else 0)
-        return self._write(docs, generation, 0, "replace")
+        return 0, self._write(docs, generation, 0, "replace", None)
 
     # ------------------------------------------------------------------ reads
     def read(self) -> DataFrame:

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsync.functions.timestamps import parse_instant
+from reelsync.functions.timestamps import from_micros, parse_instant
 from reelsync.plans.oracle_sql import LATEST_CURSORS, PARSED_CURSORS
 from reelsync.sources.catalog import Catalog
 from reelsync.sources.schemas import STATE_KEYS
@@ -48,8 +48,9 @@ def cursor_values(history: DataFrame | None) -> dict[str, dt.datetime | None]:
     """
     values: dict[str, dt.datetime | None] = {key: None for key in STATE_KEYS.values()}
     if history is not None:
-        for row in current_cursors(history).collect():
-            values[row["state_key"]] = row["cursor"]
+        rows = current_cursors(history).select("state_key", F.unix_micros("cursor").alias("us")).collect()
+        for row in rows:
+            values[row["state_key"]] = from_micros(row["us"])
     return values
 
 
