@@ -7,8 +7,8 @@ partitioned on the order key (Spark samples the key to pick balanced
 boundaries, and a hot timestamp is split further by the tie-breaking id), each
 partition computes its local running total in one sequential pass, and a tiny
 table of per-partition totals gives each partition its offset. The locally
-numbered data is checkpointed to reliable storage first, so the boundaries and
-the totals come from one and the same materialisation.
+numbered data is written to the shared folder first, so the boundaries and the
+totals come from one and the same materialisation.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelsync.session import shared_root
+from reelsync.sinks.staging import stage
 
 PART = "_part"
 LOCAL_BEFORE = "_local_before"
@@ -30,8 +30,6 @@ def rows_before(df: DataFrame, order_cols: list[str], weight: str | None = None,
     Rows are ordered by ``order_cols`` ascending (NULLs first); rows equal in all
     order columns are ordered arbitrarily, so make the key unique for positions.
     """
-    spark = df.sparkSession
-    shared_root(spark)  # reliable checkpoints need the shared folder
     w = weight or "_one"
     data = df if weight else df.withColumn(w, F.lit(1).cast("long"))
     ranged = data.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
@@ -51,7 +49,7 @@ def rows_before(df: DataFrame, order_cols: list[str], weight: str | None = None,
             running += int(weights.sum())
             yield pdf
 
-    local = ranged.mapInPandas(number_locally, out_schema).checkpoint(eager=True)
+    local = stage(ranged.mapInPandas(number_locally, out_schema), "ordered")
     totals = local.groupBy(PART).agg(F.sum(w).alias("_total"))
     offsets = totals.select(PART, (F.sum("_total").over(
         Window.orderBy(PART).rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"))
@@ -80,3 +78,34 @@ def time_slices(df: DataFrame, time_col: str, size: int, name: str = "slice") ->
     before = rows_before(per_time, [time_col], weight="_n", name="_before")
     slice_of_time = before.select(time_col, F.floor(F.col("_before") / size).cast("long").alias(name))
     return df.join(slice_of_time, time_col)
+
+
+def nearest_rank_bounds(df: DataFrame, time_col: str, size: int) -> DataFrame:
+    """For k = 1 .. floor((n - 1) / size), the ``time_col`` value whose rank is nearest k * size.
+
+    The rank of a value is the number of rows at or before it. Ties make ranks
+    jump, so both neighbours of each target are considered: the first value
+    reaching the target (found by spreading each distinct value over the
+    targets its rank range covers; all of them together generate one row per
+    target) and the value just before it (the distinct value whose rank equals
+    the first one's ``before``, an equi-join). Columns ``slice`` and
+    ``lower_bound``; bounds never decrease with k.
+    """
+    per_time = df.where(F.col(time_col).isNotNull()).groupBy(time_col).agg(F.count(F.lit(1)).alias("_n"))
+    ranked = rows_before(per_time, [time_col], weight="_n", name="_before").withColumn(
+        "_rank", F.col("_before") + F.col("_n"))
+    n = ranked.agg(F.sum("_n")).first()[0] or 0
+    k_max = (n - 1) // size if n > 0 else 0
+    spark = df.sparkSession
+    if k_max < 1:
+        return spark.createDataFrame([], f"slice bigint, lower_bound {per_time.schema[time_col].dataType.simpleString()}")
+    first_k = F.floor(F.col("_before") / size) + 1
+    last_k = F.least(F.floor(F.col("_rank") / size), F.lit(k_max))
+    reaching = (ranked.where(last_k >= first_k)
+                .select(time_col, "_before", "_rank",
+                        F.explode(F.sequence(first_k.cast("long"), last_k.cast("long"))).alias("slice")))
+    before = ranked.select(F.col(time_col).alias("_prev"), F.col("_rank").alias("_before"))
+    pairs = reaching.join(before, "_before", "left")
+    target = F.col("slice") * size
+    take_prev = F.col("_prev").isNotNull() & ((target - F.col("_before")) <= (F.col("_rank") - target))
+    return pairs.select("slice", F.when(take_prev, F.col("_prev")).otherwise(F.col(time_col)).alias("lower_bound"))

@@ -85,6 +85,11 @@ def invalid_documents(docs: DataFrame, collection: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- strict mapping
 
+def _prefixer(prefix: str):
+    """A one-argument lambda for ``transform`` (a second argument would be the index)."""
+    return lambda k: F.concat(F.lit(prefix), k)
+
+
 def unknown_fields(source: Column) -> Column:
     """Sorted distinct paths of fields a strict movie mapping does not declare.
 
@@ -101,5 +106,5 @@ def unknown_fields(source: Column) -> Column:
         keys = F.flatten(F.transform(F.coalesce(parsed[name], F.array().cast("array<string>")),
                                      lambda e: F.coalesce(F.json_object_keys(e), F.array().cast("array<string>"))))
         extra = F.array_except(keys, allowed)
-        nested.append(F.transform(extra, lambda k, n=name: F.concat(F.lit(f"{n}[]."), k)))
+        nested.append(F.transform(extra, _prefixer(f"{name}[].")))
     return F.array_sort(F.array_distinct(F.concat(top, *nested)))

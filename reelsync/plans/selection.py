@@ -186,21 +186,13 @@ def approx_affected_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_slice_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate change-time bounds cutting a first movies backfill into ~10,000-document slices.
+    """Change-time bounds cutting a first movies backfill into slices of about 10,000 documents.
 
-    One pass of ``percentile_approx`` (rank error at most n / 10,000) instead
-    of a global sort.
+    Each bound is the change time whose rank is nearest k * 10,000; a tie
+    group can make the nearest one miss the target, never by more than needed.
     """
-    cat = Catalog(spark, tables_dir)
-    times = selected_times(cat, "movies", None)
-    n = times.count()
-    k_max = (n - 1) // SLICE_SIZE if n > 0 else 0
-    if k_max < 1:
-        return spark.createDataFrame([], "slice bigint, lower_bound timestamp")
-    fractions = [min(1.0, k * SLICE_SIZE / n) for k in range(1, k_max + 1)]
-    bounds = times.agg(F.percentile_approx(F.unix_micros("modified"), fractions, 10_000).alias("b"))
-    return bounds.select(F.posexplode("b").alias("i", "micros")).select(
-        (F.col("i") + 1).cast("long").alias("slice"), F.timestamp_micros("micros").alias("lower_bound"))
+    times = selected_times(Catalog(spark, tables_dir), "movies", None)
+    return ordering.nearest_rank_bounds(times, "modified", SLICE_SIZE)
 
 
 # --------------------------------------------------------------------------- reference SQL

@@ -4,7 +4,7 @@ One cycle of a collection is: read its saved cursor, select the documents a
 change after it makes stale, rebuild each whole from the current tables,
 validate, write the valid ones keyed by id (quarantining the rest), and only
 then save the new cursor. The selected documents are materialised once
-(a reliable checkpoint), so validation, the write and the cursor all see the
+(written once to a staging table), so validation, the write and the cursor all see the
 same rows even if the tables change meanwhile or an executor is lost.
 
 Writing before saving the cursor means a crash can replay a cycle; keyed
@@ -29,6 +29,7 @@ from reelsync.operators import ordering
 from reelsync.operators.validate import with_errors
 from reelsync.plans import selection
 from reelsync.session import fresh_workspace
+from reelsync.sinks.staging import stage
 from reelsync.sinks.store import Collection, CursorState, quarantine
 from reelsync.sources.catalog import Catalog
 from reelsync.sources.cursors import cursor_values
@@ -69,11 +70,11 @@ class Target:
         return cursor_values(self.state.history())[STATE_KEYS[name]]
 
 
-def _materialise(docs: DataFrame, collection: str) -> DataFrame:
+def _materialise(target: Target, docs: DataFrame, collection: str) -> DataFrame:
     """Validate once and pin the rows: documents plus ``errors`` and ``document`` JSON."""
     fields = DOCUMENTS[collection].fieldNames()
     checked = with_errors(docs, collection).withColumn("document", document_source(fields))
-    return checked.checkpoint(eager=True)
+    return stage(checked, collection, target.root)
 
 
 def deliver(target: Target, collection: str, docs: DataFrame, since: dt.datetime | None,
@@ -86,7 +87,7 @@ def deliver(target: Target, collection: str, docs: DataFrame, since: dt.datetime
     """
     spark = target.spark
     key = STATE_KEYS[collection]
-    checked = _materialise(docs, collection)
+    checked = _materialise(target, docs, collection)
     stats = checked.agg(F.count(F.lit(1)).alias("n"),
                         F.count(F.when(F.size("errors") > 0, 1)).alias("bad"),
                         F.max(F.unix_micros("modified")).alias("top")).first()
@@ -97,10 +98,11 @@ def deliver(target: Target, collection: str, docs: DataFrame, since: dt.datetime
         raise InvalidDocuments(f"{stats['bad']} invalid {collection} documents; nothing written")
     store = target.collection(collection)
     valid = checked.where(F.size("errors") == 0)
+    good = stats["n"] - stats["bad"]
     if replace:
-        report.batch, report.written = store.replace(valid)
+        report.batch, report.written = store.replace(valid, documents=good)
     else:
-        report.batch, report.written = store.upsert(valid, token=token)
+        report.batch, report.written = store.upsert(valid, token=token, documents=good)
     if stats["bad"]:
         quarantine(spark, target.root, checked.where(F.size("errors") > 0)
                    .select(F.lit(collection).alias("collection"), "id", "errors", "document"))
@@ -139,7 +141,7 @@ def backfill(cat: Catalog, target: Target, collection: str = "movies",
     """
     since = target.cursor(collection)
     docs = selection.selected_documents(cat, collection, since)
-    sliced = ordering.time_slices(docs, "modified", slice_size).checkpoint(eager=True)
+    sliced = stage(ordering.time_slices(docs, "modified", slice_size), f"{collection}-slices", target.root)
     slices = [r["slice"] for r in sliced.select("slice").distinct().orderBy("slice").collect()]
     reports = []
     for n, s in enumerate(slices):

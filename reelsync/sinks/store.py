@@ -65,15 +65,17 @@ class Collection:
         self.spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
 
     # ------------------------------------------------------------------ writes
-    def _write(self, docs: DataFrame, generation: int, batch: int, kind: str, token: str | None) -> int:
+    def _write(self, docs: DataFrame, generation: int, batch: int, kind: str, token: str | None,
+               documents: int | None = None) -> int:
         rows = docs.select(*self.schema.fieldNames())
         # an uncommitted folder of a failed attempt may exist; readers never see it
         rows.write.mode("overwrite").parquet(self._batch_path(generation, batch))
-        written = self.spark.read.parquet(self._batch_path(generation, batch)).count()
-        self._commit(generation, batch, kind, token, written)
-        return written
+        if documents is None:
+            documents = self.spark.read.parquet(self._batch_path(generation, batch)).count()
+        self._commit(generation, batch, kind, token, documents)
+        return documents
 
-    def upsert(self, docs: DataFrame, token: str | None = None) -> tuple[int, int]:
+    def upsert(self, docs: DataFrame, token: str | None = None, documents: int | None = None) -> tuple[int, int]:
         """Insert or wholly replace ``docs`` by id; returns (batch, documents written).
 
         ``token`` names the write (a stream passes its query id and epoch); a
@@ -88,13 +90,16 @@ class Collection:
             if done:
                 return done[0]["batch"], 0
         batch = max((r["batch"] for r in live), default=-1) + 1
-        return batch, self._write(docs, generation, batch, "upsert", token)
+        return batch, self._write(docs, generation, batch, "upsert", token, documents)
 
-    def replace(self, docs: DataFrame) -> tuple[int, int]:
-        """Write ``docs`` as a new generation that replaces the whole collection once committed."""
+    def replace(self, docs: DataFrame, documents: int | None = None) -> tuple[int, int]:
+        """Write ``docs`` as a new generation that replaces the whole collection once committed.
+
+        ``documents`` is the known row count of ``docs`` (saves a recount).
+        """
         log = self.log()
         generation = max((r["generation"] for r in log), default=0) + (1 if log else 0)
-        return 0, self._write(docs, generation, 0, "replace", None)
+        return 0, self._write(docs, generation, 0, "replace", None, documents)
 
     # ------------------------------------------------------------------ reads
     def read(self) -> DataFrame:
