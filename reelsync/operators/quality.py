@@ -109,3 +109,16 @@ def hot_documents(cat: Catalog, top: int = 10) -> DataFrame:
     best = counts.orderBy(F.desc("credits"), F.asc("fid")).limit(top)
     ranked = best.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("credits"), F.asc("fid"))))
     return ranked.select(F.col("fid").alias("film_id"), "credits", F.col("rank").cast("int"))
+
+
+def dirty_roles(cat: Catalog, roles: tuple[str, ...] = nest.MOVIE_ROLES) -> DataFrame:
+    """Role values that miss a movie role only by case or blanks: role, meant, credits.
+
+    Movie documents match roles exactly, so these credits are left out of the
+    people lists; NULL roles are reported with ``meant`` NULL.
+    """
+    meant = F.lower(F.trim(F.col("role")))
+    counted = cat.person_film_work.groupBy("role").agg(F.count(F.lit(1)).alias("credits"))
+    near = meant.isin(*roles) & ~F.col("role").isin(*roles)
+    return (counted.where(near | F.col("role").isNull())
+            .select("role", F.when(near, meant).alias("meant"), "credits"))

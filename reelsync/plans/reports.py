@@ -7,12 +7,17 @@ the building blocks live in :mod:`reelsync.operators`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelsync.operators import feed, nest, quality
-from reelsync.plans.oracle_sql import LATEST_CURSORS, PARSED_CURSORS, UUID_RE, canon, with_views
+from reelsync.operators import feed, nest, quality, validate
+from reelsync.plans import selection
+from reelsync.plans.delivery import GENRE_ERRORS_SQL, MOVIE_ERRORS_SQL, PERSON_ERRORS_SQL
+from reelsync.plans.oracle_sql import (GENRE_DOCS, LATEST_CURSORS, MOVIE_DOCS, PARSED_CURSORS, PERSON_DOCS,
+                                       UUID_RE, canon, with_views)
 from reelsync.session import fresh_workspace
 from reelsync.sources.catalog import Catalog
-from reelsync.sources.cursors import current_cursors
+from reelsync.sources.cursors import current_cursors, cursor_values
+from reelsync.sources.schemas import STATE_KEYS
 
 
 # --------------------------------------------------------------------------- joins and nesting
@@ -108,6 +113,37 @@ def hot_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.hot_documents(Catalog(spark, tables_dir))
 
 
+def dirty_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credit roles that miss actor, writer or director only by case or blanks, and NULL roles."""
+    return quality.dirty_roles(Catalog(spark, tables_dir))
+
+
+def validation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per collection and failing field path, how many documents a full build would quarantine."""
+    cat = Catalog(spark, tables_dir)
+    parts = []
+    for collection in ("movies", "genres", "persons"):
+        checked = validate.with_errors(selection.build_documents(cat, collection), collection)
+        parts.append(checked.select(F.lit(collection).alias("collection"), F.explode("errors").alias("path"))
+                     .groupBy("collection", "path").agg(F.count(F.lit(1)).alias("documents")))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def sync_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per state key: the saved cursor, documents waiting for the next cycle and how far behind it is."""
+    cat = Catalog(spark, tables_dir)
+    current = cursor_values(cat.sync_cursor)
+    parts = []
+    for collection, key in STATE_KEYS.items():
+        since = F.lit(current[key]).cast("timestamp")
+        pending = selection.selected_times(cat, collection, current[key]).agg(
+            F.count(F.lit(1)).alias("pending"), F.max("modified").alias("latest_change"))
+        lag = (F.unix_micros("latest_change") - F.unix_micros(since)) / F.lit(1_000_000.0)
+        parts.append(pending.select(F.lit(key).alias("state_key"), since.alias("cursor"), "pending",
+                                    "latest_change", lag.alias("lag_seconds")))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 # --------------------------------------------------------------------------- reference SQL
 
 FILM_CREDITS_SQL = with_views() + """
@@ -258,3 +294,30 @@ SELECT fid AS film_id, credits, CAST(row_number() OVER (ORDER BY credits DESC, f
 FROM (SELECT pfw.fid, count(*) AS credits FROM pfw WHERE pfw.fid IN (SELECT k FROM f) GROUP BY pfw.fid)
 ORDER BY credits DESC, fid LIMIT 10
 """
+
+DIRTY_ROLES_SQL = """
+SELECT role, CASE WHEN role IS NOT NULL THEN lower(trim(role)) END AS meant, count(*) AS credits
+FROM person_film_work
+WHERE role IS NULL OR (lower(trim(role)) IN ('actor', 'writer', 'director')
+                       AND role NOT IN ('actor', 'writer', 'director'))
+GROUP BY role
+"""
+
+VALIDATION_SUMMARY_SQL = with_views(MOVIE_DOCS, GENRE_DOCS, PERSON_DOCS) + f""",
+errs AS (
+  SELECT 'movies' AS collection, unnest({MOVIE_ERRORS_SQL}) AS path FROM md
+  UNION ALL SELECT 'genres', unnest({GENRE_ERRORS_SQL}) FROM gd
+  UNION ALL SELECT 'persons', unnest({PERSON_ERRORS_SQL}) FROM pd)
+SELECT collection, path, count(*) AS documents FROM errs GROUP BY collection, path
+"""
+
+SYNC_BACKLOG_SQL = with_views(MOVIE_DOCS, GENRE_DOCS, PERSON_DOCS, PARSED_CURSORS, LATEST_CURSORS,
+                              selection.SELECTED_ALL) + """,
+keys AS (SELECT * FROM (VALUES ('movies_timestamp'), ('genres_timestamp'), ('persons_timestamp')) t(state_key))
+SELECT keys.state_key, c.cursor,
+       (SELECT count(*) FROM sel WHERE sel.state_key = keys.state_key) AS pending,
+       (SELECT max(modified) FROM sel WHERE sel.state_key = keys.state_key) AS latest_change,
+       (epoch_us((SELECT max(modified) FROM sel WHERE sel.state_key = keys.state_key)) - epoch_us(c.cursor))
+         / 1000000.0 AS lag_seconds
+FROM keys LEFT JOIN cursors c ON c.state_key = keys.state_key
+"""

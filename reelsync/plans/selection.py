@@ -272,7 +272,7 @@ CHANGE_SLICES_SQL = with_views(FILM_CHANGE_TIMES, _CURSORS, _SELECTED_MOVIES) +
 SELECT id, modified, CAST(floor((rank() OVER (ORDER BY modified) - 1) / 10000) AS BIGINT) AS slice FROM sel
 """
 
-_SELECTED_ALL = f"""
+SELECTED_ALL = f"""
 sel AS (
   SELECT 'movies_timestamp' AS state_key, modified FROM md
     WHERE {_passes('modified', 'movies_timestamp')}
@@ -280,7 +280,7 @@ sel AS (
   UNION ALL SELECT 'persons_timestamp', modified FROM pd WHERE {_passes('modified', 'persons_timestamp')})
 """
 
-HIGH_WATER_MARK_SQL = with_views(MOVIE_DOCS, GENRE_DOCS, PERSON_DOCS, _CURSORS, _SELECTED_ALL) + """,
+HIGH_WATER_MARK_SQL = with_views(MOVIE_DOCS, GENRE_DOCS, PERSON_DOCS, _CURSORS, SELECTED_ALL) + """,
 keys AS (SELECT * FROM (VALUES ('movies_timestamp'), ('genres_timestamp'), ('persons_timestamp')) t(state_key))
 SELECT keys.state_key,
        greatest((SELECT max(modified) FROM sel WHERE sel.state_key = keys.state_key),
@@ -288,7 +288,7 @@ SELECT keys.state_key,
 FROM keys
 """
 
-SYNC_REPORT_SQL = with_views(MOVIE_DOCS, GENRE_DOCS, PERSON_DOCS, _CURSORS, _SELECTED_ALL) + """,
+SYNC_REPORT_SQL = with_views(MOVIE_DOCS, GENRE_DOCS, PERSON_DOCS, _CURSORS, SELECTED_ALL) + """,
 ranked AS (SELECT state_key, modified,
                   CAST(floor((rank() OVER (PARTITION BY state_key ORDER BY modified) - 1) / 10000) AS BIGINT) AS slice
            FROM sel)

@@ -73,6 +73,9 @@ CASES = [
     (reports.namesake_persons, reports.NAMESAKE_PERSONS_SQL),
     (reports.duplicate_credits, reports.DUPLICATE_CREDITS_SQL),
     (reports.hot_documents, reports.HOT_DOCUMENTS_SQL),
+    (reports.dirty_roles, reports.DIRTY_ROLES_SQL),
+    (reports.validation_summary, reports.VALIDATION_SUMMARY_SQL),
+    (reports.sync_backlog, reports.SYNC_BACKLOG_SQL),
 ]
 
 
