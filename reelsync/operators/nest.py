@@ -185,18 +185,28 @@ def people_by_role_agg(cp: DataFrame) -> DataFrame:
     """Per film key ``fid``: actors, writers, director, actors_names, writers_names, people_modified.
 
     ``cp`` is :func:`credited_people`. Roles match exactly; ``people_modified``
-    covers every credited person, any role, NULL role included.
+    covers every credited person, any role, NULL role included. One set of
+    distinct (role, id, name) per film is collected (one aggregation buffer
+    instead of five) and split into the five lists afterwards.
     """
     role = F.col("role")
-    obj = (F.col("pid").alias("id"), F.col("name").alias("name"))
-    name = F.col("name")
-    return cp.groupBy("fid").agg(
-        distinct_sorted_objects(role == "actor", *obj).alias("actors"),
-        distinct_sorted_objects(role == "writer", *obj).alias("writers"),
-        distinct_sorted_names(role == "director", name).alias("director"),
-        distinct_sorted_names(role == "actor", name).alias("actors_names"),
-        distinct_sorted_names(role == "writer", name).alias("writers_names"),
-        F.max("person_modified").alias("people_modified"))
+    shown = F.when(role.isin(*MOVIE_ROLES), F.struct(role.alias("role"), F.col("pid").alias("id"),
+                                                     F.col("name").alias("name")))
+    agg = cp.groupBy("fid").agg(F.sort_array(F.collect_set(shown)).alias("_people"),
+                                F.max("person_modified").alias("people_modified"))
+    people = F.col("_people")
+
+    def objects(r: str) -> Column:
+        picked = F.filter(people, lambda e: e["role"] == r)
+        return F.transform(picked, lambda e: F.struct(e["id"].alias("id"), e["name"].alias("name")))
+
+    def names(r: str) -> Column:
+        picked = F.filter(people, lambda e: e["role"] == r)
+        return F.sort_array(F.array_distinct(F.transform(picked, lambda e: e["name"])))
+
+    return agg.select("fid", objects("actor").alias("actors"), objects("writer").alias("writers"),
+                      names("director").alias("director"), names("actor").alias("actors_names"),
+                      names("writer").alias("writers_names"), "people_modified")
 
 
 def genres_agg(lg: DataFrame) -> DataFrame:

@@ -71,10 +71,8 @@ class Target:
 
 
 def _materialise(target: Target, docs: DataFrame, collection: str) -> DataFrame:
-    """Validate once and pin the rows: documents plus ``errors`` and ``document`` JSON."""
-    fields = DOCUMENTS[collection].fieldNames()
-    checked = with_errors(docs, collection).withColumn("document", document_source(fields))
-    return stage(checked, collection, target.root)
+    """Validate once and pin the rows: documents plus ``errors``."""
+    return stage(with_errors(docs, collection), collection, target.root)
 
 
 def deliver(target: Target, collection: str, docs: DataFrame, since: dt.datetime | None,
@@ -104,8 +102,10 @@ def deliver(target: Target, collection: str, docs: DataFrame, since: dt.datetime
     else:
         report.batch, report.written = store.upsert(valid, token=token, documents=good)
     if stats["bad"]:
+        fields = DOCUMENTS[collection].fieldNames()
         quarantine(spark, target.root, checked.where(F.size("errors") > 0)
-                   .select(F.lit(collection).alias("collection"), "id", "errors", "document"))
+                   .select(F.lit(collection).alias("collection"), "id", "errors",
+                           document_source(fields).alias("document")))
     after = max([t for t in (since, from_micros(stats["top"])) if t is not None], default=None)
     if save_cursor and (after != since or replace):
         target.state.save(key, after)
