@@ -99,3 +99,15 @@ def test_slices_never_split_a_timestamp(spark):
     slices = {r["id"]: r["slice"] for r in time_slices(times, "modified", 1).collect()}
     assert slices[f(1)] == slices[f(5)]  # both changed at t5
     assert len(set(slices.values())) == 4
+
+
+def test_sql_text_with_a_bound_cursor(spark):
+    from reelsync.sources.query import extract
+
+    sql = "SELECT id FROM genre WHERE modified > :since ORDER BY id"
+    cat = golden_catalog(spark)
+    assert [r["id"] for r in extract(cat, sql, t(3)).collect()] == [g(2)]
+    assert len(extract(cat, sql, None, "id string").collect()) == 3
+    plan = extract(cat, "SELECT id FROM film_work WHERE modified > :since", t(3))._jdf.queryExecution() \
+        .optimizedPlan().toString()
+    assert "2021-01-03" in plan or "1609632000000000" in plan
