@@ -14,6 +14,7 @@ from reelsync.operators import changes, nest, ordering
 from reelsync.plans import documents
 from reelsync.plans.oracle_sql import (FILM_CHANGE_TIMES, GENRE_DOCS, LATEST_CURSORS, MOVIE_DOCS,
                                        PARSED_CURSORS, PERSON_DOCS, with_views)
+from reelsync.sinks.staging import stage
 from reelsync.sources.catalog import Catalog
 from reelsync.sources.cursors import cursor_values
 from reelsync.sources.schemas import STATE_KEYS
@@ -44,8 +45,14 @@ def build_documents(cat: Catalog, collection: str, ids: DataFrame | None = None)
 
 
 def selected_documents(cat: Catalog, collection: str, since, lookback=None) -> DataFrame:
-    """The documents a cycle from ``since`` delivers, each rebuilt whole from current rows."""
-    return build_documents(cat, collection, changed_keys(cat, collection, since, lookback))
+    """The documents a cycle from ``since`` delivers, each rebuilt whole from current rows.
+
+    The affected keys restrict every input of the build (films, credits, links);
+    Spark does not reuse a subplan across those restrictions, so the keys are
+    written once to the shared folder instead of being recomputed per input.
+    """
+    keys = stage(changed_keys(cat, collection, since, lookback), f"{collection}-keys")
+    return build_documents(cat, collection, keys)
 
 
 def selected_times(cat: Catalog, collection: str, since) -> DataFrame:
