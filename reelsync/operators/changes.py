@@ -52,11 +52,11 @@ def changed_film_rows(cat: Catalog, since, lookback=None) -> DataFrame:
 def changed_film_keys(cat: Catalog, since, lookback=None) -> DataFrame:
     """Ids (``fid``, lower case) of existing films whose movie document a change after ``since`` makes stale.
 
-    The semi-join of the (unique) film ids against the touched ids yields each
-    film once without a separate DISTINCT.
+    Touched ids are made distinct first (map-side), so a hot series touched
+    through thousands of its people is one row on the semi-join's lookup side.
     """
     film_ids = nest.films(cat).select(F.col("id").alias("fid"))
-    return film_ids.join(changed_film_rows(cat, since, lookback), "fid", "left_semi")
+    return film_ids.join(changed_film_rows(cat, since, lookback).distinct(), "fid", "left_semi")
 
 
 def changed_genre_keys(cat: Catalog, since) -> DataFrame:
@@ -80,7 +80,7 @@ def changed_person_keys(cat: Catalog, since) -> DataFrame:
     f = nest.films(cat).where(F.col("fk").isNotNull() & after("modified", since))
     own = credited.join(p.select(F.col("pk").alias("pid")), "pid", "left_semi").select("pid")
     via_films = credited.join(f.select(F.col("fk").alias("fid")), "fid", "left_semi").select("pid")
-    return nest.person_keys(cat).join(own.unionByName(via_films), "pid", "left_semi")
+    return nest.person_keys(cat).join(own.unionByName(via_films).distinct(), "pid", "left_semi")
 
 
 def changed_credit_rows(cat: Catalog, since) -> DataFrame:

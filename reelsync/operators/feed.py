@@ -66,7 +66,7 @@ def affected_film_keys(cat: Catalog, records: DataFrame) -> DataFrame:
     via_genres = (nest.genre_links(cat).where(F.col("fid").isNotNull())
                   .join(genres.join(nest.genre_keys(cat), "gid", "left_semi"), "gid", "left_semi")
                   .select("fid"))
-    touched = films.unionByName(via_people).unionByName(via_genres)
+    touched = films.unionByName(via_people).unionByName(via_genres).distinct()
     return nest.film_keys(cat).join(touched, "fid", "left_semi")
 
 
@@ -78,7 +78,7 @@ def affected_person_keys(cat: Catalog, records: DataFrame) -> DataFrame:
     via_films = (nest.credits(cat).where(F.col("pid").isNotNull())
                  .join(films.join(nest.film_keys(cat), "fid", "left_semi"), "fid", "left_semi")
                  .select("pid"))
-    return nest.person_keys(cat).join(people.unionByName(via_films), "pid", "left_semi")
+    return nest.person_keys(cat).join(people.unionByName(via_films).distinct(), "pid", "left_semi")
 
 
 def affected_genre_keys(cat: Catalog, records: DataFrame) -> DataFrame:

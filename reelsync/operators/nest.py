@@ -22,6 +22,10 @@ from reelsync.sources.catalog import Catalog
 
 MOVIE_ROLES = ("actor", "writer", "director")
 
+# Largest genre table that is broadcast to every task; the table does not grow
+# with the catalog, and the bound is checked before each use.
+GENRE_BROADCAST_ROWS = 100_000
+
 
 # --------------------------------------------------------------------------- keyed views
 
@@ -40,10 +44,15 @@ def persons(cat: Catalog) -> DataFrame:
 
 
 def genres(cat: Catalog) -> DataFrame:
-    """genre with ``id`` in lower case and the join key ``gk``."""
-    g = cat.genre
-    return g.select(F.lower("id").alias("id"), canonical_id("id").alias("gk"),
-                    "name", "description", "modified")
+    """genre with ``id`` in lower case and the join key ``gk``.
+
+    Marked for broadcast when the table is within :data:`GENRE_BROADCAST_ROWS`,
+    so links joined to it never shuffle on the genre key, whose most common
+    value can carry a third of all links.
+    """
+    g = cat.genre.select(F.lower("id").alias("id"), canonical_id("id").alias("gk"),
+                         "name", "description", "modified")
+    return F.broadcast(g) if cat.is_small("genre", GENRE_BROADCAST_ROWS) else g
 
 
 def credits(cat: Catalog) -> DataFrame:
@@ -88,8 +97,7 @@ def credited_people(cat: Catalog) -> DataFrame:
 def linked_genres(cat: Catalog) -> DataFrame:
     """Genre links joined to their existing genres: fid, gid, name, genre_modified.
 
-    The genre table does not grow with the catalog; the planner broadcasts it
-    because its size estimate stays under the broadcast threshold.
+    The genre side is broadcast when its size bound holds (see :func:`genres`).
     """
     gl = genre_links(cat).where(F.col("fid").isNotNull() & F.col("gid").isNotNull())
     g = genres(cat).where(F.col("gk").isNotNull()).select(
@@ -102,14 +110,21 @@ def film_credits(cat: Catalog) -> DataFrame:
 
     Columns film_id, person_id, full_name, role; person columns are NULL when the
     credit names no existing person. Credits naming no existing film give no row.
+    Matched credits come from an inner join (a hot series can be split across
+    tasks), films without credits from an anti-join against the distinct
+    credited film ids, which a partial aggregation collapses first.
     """
     f = films(cat).select(F.col("id").alias("film_id"), "fk")
     c = credits(cat).where(F.col("fid").isNotNull())
     p = persons(cat).where(F.col("pk").isNotNull()).select(
         "pk", F.col("id").alias("person_id"), "full_name")
     linked = c.join(p, c.pid == p.pk, "left").select("fid", "person_id", "full_name", "role")
-    return (f.join(linked, f.fk == linked.fid, "left")
-            .select("film_id", "person_id", "full_name", "role"))
+    matched = linked.join(f, linked.fid == f.fk).select("film_id", "person_id", "full_name", "role")
+    credited = c.select("fid").distinct()
+    lonely = f.join(credited, f.fk == credited.fid, "left_anti").select(
+        "film_id", F.lit(None).cast("string").alias("person_id"),
+        F.lit(None).cast("string").alias("full_name"), F.lit(None).cast("string").alias("role"))
+    return matched.unionByName(lonely)
 
 
 def film_genres(cat: Catalog) -> DataFrame:
@@ -136,10 +151,13 @@ def used_genre_keys(cat: Catalog) -> DataFrame:
 def used_genres(cat: Catalog) -> DataFrame:
     """Genres that at least one existing film links to: id, name.
 
-    Written as semi-joins, not join + DISTINCT, so nothing is multiplied by links.
+    Written as semi-joins, not join + DISTINCT, so nothing is multiplied by
+    links; the used keys are reduced to one row per genre (map-side first)
+    before the semi-join, so the most common genre is one row, not a third of
+    all links in one task.
     """
     g = genres(cat)
-    used = genre_links(cat).join(film_keys(cat), "fid", "left_semi")
+    used = used_genre_keys(cat)
     return g.join(used, g.gk == used.gid, "left_semi").select("id", "name")
 
 

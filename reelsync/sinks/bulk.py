@@ -18,10 +18,12 @@ Two transports:
 from __future__ import annotations
 
 import json
+import sys
 import time
 import urllib.request
 import uuid
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
@@ -166,6 +168,8 @@ def deliver_bulk(actions: DataFrame, url: str | None = None, folder: str | None
                  batch_size: int = BATCH_SIZE) -> None:
     """Send ``actions`` (_index, _id, _source) in bulk from every partition; raises on rejected items."""
     spark = actions.sparkSession
+    # ship the writer's code with the task, so Python workers need not have the package installed
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(BulkIndexSource)
     writer = actions.select("_index", "_id", "_source").write.format("bulk_index").mode("append")
     writer = writer.option("batch_size", str(batch_size))
