@@ -60,7 +60,7 @@ def latest(*cols: Column) -> Column:
 
 
 def legacy_movie_modified(film: Column, people: Column, genres: Column) -> Column:
-    """The change time the original movie query computes.
+    """The change time of the legacy movie build.
 
     A comparison with NULL never holds, so a film without genres gets NULL and a
     film with genres but no people gets the genres' time even when it is newer.
@@ -71,5 +71,5 @@ def legacy_movie_modified(film: Column, people: Column, genres: Column) -> Colum
 
 
 def legacy_credit_modified(film: Column, person: Column) -> Column:
-    """The original credit change time: the film's when at or after the person's, else the person's."""
+    """The legacy credit change time: the film's when at or after the person's, else the person's."""
     return F.when(film >= person, film).otherwise(person)

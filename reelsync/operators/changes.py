@@ -1,9 +1,9 @@
 """Change selection: which documents a cursor makes stale.
 
 A movie document must be rebuilt when the film, any credited person or any
-linked genre changed after the cursor. The original query groups the whole
-catalog and filters on ``max(modified) > cursor`` afterwards, which no engine
-can push into a scan. Here each entity table is filtered on its own
+linked genre changed after the cursor. Grouping the whole catalog and then
+filtering on ``max(modified) > cursor`` would read and nest everything on
+every poll, since no engine can push such a filter into a scan. Here each entity table is filtered on its own
 ``modified`` first (the filter reaches the Parquet reader as a pushed filter),
 the hits are mapped to document ids through the links, and only then are the
 inputs semi-joined on those ids. ``max(x) > c`` holds exactly when some
@@ -84,7 +84,7 @@ def changed_person_keys(cat: Catalog, since) -> DataFrame:
 
 
 def changed_credit_rows(cat: Catalog, since) -> DataFrame:
-    """Credit rows (both ends existing) passing the original pre-grouping filter.
+    """Credit rows (both ends existing) passing the legacy pre-grouping filter.
 
     The person's or the film's time is after ``since``; NULL never passes.
     Columns as :func:`nest.credit_pairs`.

@@ -59,7 +59,7 @@ def build_movie_documents(cat: Catalog, ids: DataFrame | None = None, compat: bo
 
     ``modified`` is the latest non-NULL time of the film, of every credited
     person (any role) and of every linked genre. With ``compat=True`` it is the
-    original three-way CASE instead, which falls back to the genre time or NULL
+    legacy three-way CASE instead, which falls back to the genre time or NULL
     when people or genres are missing.
     """
     parts = movie_parts(cat, ids)
@@ -117,7 +117,7 @@ def person_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def compat_movies_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each film's change time as the original movie query computes it."""
+    """Each film's change time as the legacy movie build computes it."""
     return build_movie_documents(Catalog(spark, tables_dir), compat=True).select("id", "modified")
 
 

@@ -95,14 +95,14 @@ def changed_persons(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def changed_credits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(person, film) pairs whose credit rows pass the original pre-grouping change filter."""
+    """(person, film) pairs whose credit rows pass the legacy pre-grouping change filter."""
     cat = Catalog(spark, tables_dir)
     rows = changes.changed_credit_rows(cat, _cursor(cat, "persons"))
     return rows.select(F.col("pid").alias("person_id"), F.col("fid").alias("film_work_id")).distinct()
 
 
 def credit_modified(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per (person, film) credit: the later change time, fixed and as originally computed."""
+    """Per (person, film) credit: the later change time, fixed and as the legacy build computes it."""
     pairs = nest.credit_pairs(Catalog(spark, tables_dir))
     per_pair = pairs.groupBy("pid", "fid").agg(F.first("film_modified").alias("fm"),
                                                F.first("person_modified").alias("pm"))
@@ -119,7 +119,7 @@ def film_latest_change(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def compat_persons_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Person documents as the original incremental query builds them (changed credits only)."""
+    """Person documents as the legacy incremental build makes them (changed credits only)."""
     cat = Catalog(spark, tables_dir)
     rows = changes.changed_credit_rows(cat, _cursor(cat, "persons"))
     return documents.build_person_documents(cat, pairs=rows, compat=True)

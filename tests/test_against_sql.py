@@ -1,7 +1,7 @@
 """Every query with reference SQL equals DuckDB running that SQL over the same tables.
 
 The SQL is written in another shape than the Spark plans (everything joined
-first, then grouped, as the original queries do), so the comparisons also
+first, then grouped in one step), so the comparisons also
 check the plan rewrites: affected ids first, children aggregated separately.
 Runs on the sf0.001 tables and on the odd tables (nulls, repeats, bad ids).
 """

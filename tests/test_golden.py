@@ -86,7 +86,7 @@ def test_legacy_incremental_persons_truncate_filmographies(spark):
     cat = with_cursor(spark, "2021-01-05T00:00:00")
     rows = changes.changed_credit_rows(cat, t(5))
     legacy = {r["id"]: r for r in documents.build_person_documents(cat, pairs=rows, compat=True).collect()}
-    assert [x["id"] for x in legacy[p(1)]["films"]] == [f(2)]  # the original loses f1 here
+    assert [x["id"] for x in legacy[p(1)]["films"]] == [f(2)]  # the legacy build loses f1 here
     fixed = selection.selected_documents(cat, "persons", t(5)).collect()
     assert [x["id"] for x in {r["id"]: r for r in fixed}[p(1)]["films"]] == [f(1), f(2)]
 
