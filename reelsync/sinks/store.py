@@ -101,6 +101,17 @@ class Collection:
         generation = max((r["generation"] for r in log), default=0) + (1 if log else 0)
         return 0, self._write(docs, generation, 0, "replace", None, documents)
 
+    def compact(self) -> tuple[int, int]:
+        """Rewrite the live documents as one batch of a new generation.
+
+        Reads keep the newest batch per id, which costs more as upserts pile
+        up; compaction folds them into one batch. Readers switch when its log
+        row lands, and the old batches are left in place for readers that
+        started before.
+        """
+        live = self.read()
+        return self.replace(live)
+
     # ------------------------------------------------------------------ reads
     def read(self) -> DataFrame:
         """The live documents: per id, the row of the newest committed batch."""

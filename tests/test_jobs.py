@@ -167,3 +167,15 @@ def test_service_loop_retries_and_reports(spark):
 
     cycles = sync.run_forever(flaky_catalog, target, interval=0, max_cycles=2, sleep=lambda s: None)
     assert [[r.written for r in c] for c in cycles] == [[5, 2, 4], [0, 0, 0]]
+
+
+def test_compaction_keeps_the_live_documents(spark):
+    target = _target(spark)
+    sync.run_cycle(golden_catalog(spark), target, "movies")
+    sync.run_cycle(golden_catalog(spark, persons=_renamed_person(1, "Ann Lee-Smith", t(9))), target, "movies")
+    store = target.collection("movies")
+    before = _rows(store.read(), "movies")
+    store.compact()
+    assert same_rows(_rows(store.read(), "movies"), before)
+    live = [r for r in store.log() if r["generation"] == store.live_generation()]
+    assert len(live) == 1
