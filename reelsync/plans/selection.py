@@ -227,6 +227,10 @@ CHANGED_GENRES_SQL = with_views(GENRE_DOCS, _CURSORS) + f"""
 SELECT id FROM gd WHERE {_passes('modified', 'genres_timestamp')}
 """
 
+CHANGED_GENRE_DOCUMENTS_SQL = with_views(GENRE_DOCS, _CURSORS) + f"""
+SELECT id, name, description, modified FROM gd WHERE {_passes('modified', 'genres_timestamp')}
+"""
+
 CHANGED_PERSONS_SQL = with_views(_CURSORS) + f""",
 cr AS (SELECT p.k AS pid, p.modified AS pm, f.modified AS fm
        FROM pfw JOIN p ON p.k = pfw.pid JOIN f ON f.k = pfw.fid)

@@ -40,3 +40,25 @@ def extract(cat: Catalog, sql_text: str, since: dt.datetime | None,
         target = _parse_datatype_string(schema_of_result)
         df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields])
     return df
+
+
+_UUID = "'^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$'"
+
+# Changed genre documents as SQL text: used genres whose own change time is after :since.
+CHANGED_GENRE_DOCUMENTS_TEXT = f"""
+SELECT lower(g.id) AS id, g.name, g.description, g.modified
+FROM genre g
+WHERE g.modified > :since
+  AND lower(g.id) RLIKE {_UUID}
+  AND EXISTS (SELECT 1 FROM genre_film_work l JOIN film_work f ON lower(l.film_work_id) = lower(f.id)
+              WHERE lower(l.genre_id) = lower(g.id) AND lower(f.id) RLIKE {_UUID})
+"""
+
+
+def extract_changed_genres(spark, tables_dir: str) -> DataFrame:
+    """Changed genre documents selected by a SQL text, the saved genres cursor bound as ``:since``."""
+    from reelsync.sources.cursors import cursor_values
+
+    cat = Catalog(spark, tables_dir)
+    since = cursor_values(cat.sync_cursor)["genres_timestamp"]
+    return extract(cat, CHANGED_GENRE_DOCUMENTS_TEXT, since)

@@ -12,6 +12,7 @@ import pytest
 
 from reelsync.plans import delivery, documents, reports, selection, sync
 from reelsync.sources import cursors
+from reelsync.sources.query import extract_changed_genres
 from reelsync.streaming import changes as streams
 from tests.compare import assert_matches
 
@@ -44,6 +45,7 @@ CASES = [
     (selection.approx_affected_movies, selection.APPROX_AFFECTED_MOVIES_SQL),
     (cursors.saved_cursors, cursors.SAVED_CURSORS_SQL),
     (cursors.parse_timestamps, cursors.PARSE_TIMESTAMPS_SQL),
+    (extract_changed_genres, selection.CHANGED_GENRE_DOCUMENTS_SQL),
     (delivery.format_timestamps, delivery.FORMAT_TIMESTAMPS_SQL),
     (delivery.normalize_ids, delivery.NORMALIZE_IDS_SQL),
     (delivery.coerce_rating, delivery.COERCE_RATING_SQL),
