@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from reelsync.sources import schemas
 from reelsync.sources.catalog import Catalog
 
-# Leading characters of hex ids, in byte order; consecutive pairs bound one partition.
-BOUNDS = ["0", "1", "2", "3", "4", "5", "6", "7", "8", "9", "a", "b", "c", "d", "e", "f", "g"]
+# Hex digits in byte order; ids start with one of them.
+HEX = "0123456789abcdef"
 
 # The column each table is partitioned on.
 PARTITION_COLUMNS = {"film_work": "id", "person": "id", "genre": "id",
@@ -24,19 +24,33 @@ PARTITION_COLUMNS = {"film_work": "id", "person": "id", "genre": "id",
                      "change_feed": "entity_id", "sync_cursor": "state_key", "index_snapshot": "doc_id"}
 
 
-def id_range_predicates(column: str) -> list[str]:
-    """WHERE clauses splitting a table into disjoint partitions covering all rows."""
+def range_bounds(depth: int = 1) -> list[str]:
+    """Sorted prefixes cutting hex ids into 16 ** depth ranges, plus the end bound 'g'."""
+    prefixes = [""]
+    for _ in range(depth):
+        prefixes = [p + h for p in prefixes for h in HEX]
+    return prefixes + ["g"]
+
+
+def id_range_predicates(column: str, depth: int = 1) -> list[str]:
+    """WHERE clauses splitting a table into disjoint partitions covering all rows.
+
+    ``depth`` leading hex characters give 16 ** depth ranges (each range also
+    holds the few ids with other characters that sort inside it); one more
+    partition takes NULLs and ids sorting outside all ranges.
+    """
     q = f'"{column}"'
-    ranges = [f"{q} >= '{lo}' AND {q} < '{hi}'" for lo, hi in zip(BOUNDS, BOUNDS[1:])]
-    return ranges + [f"{q} IS NULL OR {q} < '{BOUNDS[0]}' OR {q} >= '{BOUNDS[-1]}'"]
+    bounds = range_bounds(depth)
+    ranges = [f"{q} >= '{lo}' AND {q} < '{hi}'" for lo, hi in zip(bounds, bounds[1:])]
+    return ranges + [f"{q} IS NULL OR {q} < '{bounds[0]}' OR {q} >= '{bounds[-1]}'"]
 
 
 def read_table(spark: SparkSession, url: str, table: str, db_schema: str | None = None,
-               properties: dict[str, str] | None = None, fetchsize: int = 10_000) -> DataFrame:
+               properties: dict[str, str] | None = None, fetchsize: int = 10_000, depth: int = 1) -> DataFrame:
     """One catalog table over JDBC, in id-range partitions, cast to its declared schema."""
     name = f"{db_schema}.{table}" if db_schema else table
     props = {"fetchsize": str(fetchsize), **(properties or {})}
-    df = spark.read.jdbc(url, name, predicates=id_range_predicates(PARTITION_COLUMNS[table]),
+    df = spark.read.jdbc(url, name, predicates=id_range_predicates(PARTITION_COLUMNS[table], depth),
                          properties=props)
     declared = schemas.TABLES[table]
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields])
@@ -44,7 +58,10 @@ def read_table(spark: SparkSession, url: str, table: str, db_schema: str | None
 
 def read_catalog(spark: SparkSession, url: str, db_schema: str | None = "content",
                  properties: dict[str, str] | None = None, tables=schemas.CATALOG_TABLES,
-                 fetchsize: int = 10_000) -> Catalog:
-    """A :class:`Catalog` whose tables come from the database at ``url``."""
-    return Catalog(spark, overrides={t: read_table(spark, url, t, db_schema, properties, fetchsize)
+                 fetchsize: int = 10_000, depth: int = 1) -> Catalog:
+    """A :class:`Catalog` whose tables come from the database at ``url``.
+
+    ``depth=2`` reads each table in 257 partitions instead of 17, for large tables.
+    """
+    return Catalog(spark, overrides={t: read_table(spark, url, t, db_schema, properties, fetchsize, depth)
                                      for t in tables})

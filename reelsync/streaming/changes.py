@@ -17,6 +17,7 @@ state when redeliveries are known to arrive within it.
 from __future__ import annotations
 
 import logging
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,6 +82,44 @@ def start_sync_stream(changes: DataFrame, catalog_factory: Callable[[], Catalog]
     return writer.trigger(**(trigger or {"processingTime": "30 seconds"})).start()
 
 
+def run_sync_streams(spark: SparkSession, feed_path: str, catalog_factory: Callable[[], Catalog],
+                     target: Target, checkpoint_root: str, trigger: dict | None = None,
+                     retries: int = 8, backoff: float = 1.0, poll: float = 1.0,
+                     sleep: Callable[[float], None] = time.sleep) -> None:
+    """Keep all three collections current from the change feed until every stream ends.
+
+    Each collection has its own stream and checkpoint, so one failing does not
+    stop the others. A stream that fails (lost source, state store or index) is
+    restarted from its checkpoint after an exponential back-off, at most
+    ``retries`` times in a row. With the default 30-second trigger this never
+    returns; with ``{"availableNow": True}`` it returns once the feed is consumed.
+    """
+    collections = ("movies", "genres", "persons")
+
+    def start(collection: str) -> StreamingQuery:
+        return start_sync_stream(read_changes(spark, feed_path), catalog_factory, target, collection,
+                                 f"{checkpoint_root}/{collection}", trigger)
+
+    running = {c: start(c) for c in collections}
+    failures = {c: 0 for c in collections}
+    while running:
+        for collection, query in list(running.items()):
+            if query.isActive:
+                continue
+            error = query.exception()
+            if error is None:
+                del running[collection]
+                continue
+            failures[collection] += 1
+            log.warning("%s stream failed (%d): %s", collection, failures[collection], error)
+            if failures[collection] > retries:
+                raise RuntimeError(f"{collection} stream failed {failures[collection]} times") from None
+            sleep(backoff * 2 ** (failures[collection] - 1))
+            running[collection] = start(collection)
+        if running:
+            sleep(poll)
+
+
 def dedupe(changes: DataFrame, horizon: str | None = None) -> DataFrame:
     """One row per ``seq`` of an at-least-once stream (copies are identical)."""
     if horizon:

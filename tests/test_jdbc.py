@@ -31,6 +31,13 @@ def test_jdbc_catalog_builds_the_same_documents(spark):
     assert same_rows(left, right)
 
 
-def test_predicates_are_disjoint_and_complete():
-    preds = jdbc.id_range_predicates("id")
-    assert len(preds) == 17 and preds[-1].startswith('"id" IS NULL')
+def test_predicates_are_disjoint_and_complete(spark):
+    # made-up ids: valid, upper-case, malformed, empty and NULL
+    ids = [("0" * 8 + "-0000-4000-8000-000000000001",), ("ffffffff-0000-4000-8000-000000000001",),
+           ("ABCDEF00-0000-4000-8000-000000000001",), ("unknown",), ("",), (None,), ("~x",), ("5",)]
+    df = spark.createDataFrame(ids, "id string")
+    for depth in (1, 2):
+        preds = jdbc.id_range_predicates("id", depth)
+        assert len(preds) == 16 ** depth + 1
+        hits = [sum(df.where(pred.replace('"id"', "id")).count() for pred in preds)]
+        assert hits == [len(ids)]  # every row in exactly one partition

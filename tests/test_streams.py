@@ -78,3 +78,15 @@ def test_dedupe_and_late_flags(spark):
     late = streams.stream_late_changes(spark, tables_dir).collect()
     assert all(r["lateness_seconds"] > 3600 for r in late)
     assert len({r["seq"] for r in late}) == len(late)
+
+
+def test_supervised_streams_build_all_three_collections(spark):
+    tables_dir = data_dir("sf0.001")
+    scratch = tempfile.mkdtemp(prefix="reelsync-service-")
+    target = Target(spark, f"{scratch}/target")
+    streams.run_sync_streams(spark, f"{tables_dir}/change_feed.parquet", lambda: Catalog(spark, tables_dir),
+                             target, f"{scratch}/checkpoints", {"availableNow": True}, poll=0.2)
+    rows = lambda df: [norm(r) for r in df.collect()]
+    assert same_rows(rows(target.collection("movies").read()), rows(streams.stream_movies_sync(spark, tables_dir)))
+    assert same_rows(rows(target.collection("persons").read()), rows(streams.stream_persons_sync(spark, tables_dir)))
+    assert same_rows(rows(target.collection("genres").read()), rows(streams.stream_genres_sync(spark, tables_dir)))
