@@ -44,15 +44,19 @@ def build_documents(cat: Catalog, collection: str, ids: DataFrame | None = None)
     raise ValueError(f"unknown collection {collection}")
 
 
-def selected_documents(cat: Catalog, collection: str, since, lookback=None) -> DataFrame:
-    """The documents a cycle from ``since`` delivers, each rebuilt whole from current rows.
+def staged_keys(cat: Catalog, collection: str, since, lookback=None) -> DataFrame:
+    """The affected keys of a cycle, written once to the shared folder.
 
-    The affected keys restrict every input of the build (films, credits, links);
-    Spark does not reuse a subplan across those restrictions, so the keys are
-    written once to the shared folder instead of being recomputed per input.
+    The keys restrict every input of the build (films, credits, links); Spark
+    does not reuse a subplan across those restrictions, so they are pinned
+    instead of being recomputed per input.
     """
-    keys = stage(changed_keys(cat, collection, since, lookback), f"{collection}-keys")
-    return build_documents(cat, collection, keys)
+    return stage(changed_keys(cat, collection, since, lookback), f"{collection}-keys")
+
+
+def selected_documents(cat: Catalog, collection: str, since, lookback=None) -> DataFrame:
+    """The documents a cycle from ``since`` delivers, each rebuilt whole from current rows."""
+    return build_documents(cat, collection, staged_keys(cat, collection, since, lookback))
 
 
 def selected_times(cat: Catalog, collection: str, since) -> DataFrame:

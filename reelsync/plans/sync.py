@@ -119,7 +119,10 @@ def run_cycle(cat: Catalog, target: Target, collection: str, lookback: dt.timede
               on_invalid: str = "quarantine") -> CycleReport:
     """One incremental cycle of ``collection`` from its saved cursor."""
     since = target.cursor(collection)
-    docs = selection.selected_documents(cat, collection, since, lookback)
+    keys = selection.staged_keys(cat, collection, since, lookback)
+    if keys.isEmpty():  # nothing changed: no build, no write, the cursor stays
+        return CycleReport(collection, STATE_KEYS[collection], since, since, 0, 0, 0)
+    docs = selection.build_documents(cat, collection, keys)
     return deliver(target, collection, docs, since, on_invalid)
 
 
