@@ -70,42 +70,41 @@ class Target:
         return cursor_values(self.state.history())[STATE_KEYS[name]]
 
 
-def _materialise(target: Target, docs: DataFrame, collection: str) -> DataFrame:
-    """Validate once and pin the rows: documents plus ``errors``."""
-    return stage(with_errors(docs, collection), collection, target.root)
-
-
 def deliver(target: Target, collection: str, docs: DataFrame, since: dt.datetime | None,
             on_invalid: str = "quarantine", replace: bool = False, token: str | None = None,
             save_cursor: bool = True) -> CycleReport:
-    """Validate ``docs`` (with ``modified``), write the valid ones, then save the cursor.
-
-    ``token`` makes the write idempotent (see :meth:`Collection.upsert`);
-    streams keep their progress in their checkpoint and pass ``save_cursor=False``.
+    """Validate ``docs`` (with ``modified``), write them once, commit, then save the cursor.
+
+    The validated documents go straight into the collection's next batch
+    folder, uncommitted; counts, the fail check and the quarantine read that
+    folder, so validation, write and cursor see the same rows even if the
+    tables change meanwhile or an executor is lost. ``token`` makes the write
+    idempotent (a replayed stream epoch is skipped); streams keep their progress
+    in their checkpoint and pass ``save_cursor=False``.
     """
     spark = target.spark
     key = STATE_KEYS[collection]
-    checked = _materialise(target, docs, collection)
-    stats = checked.agg(F.count(F.lit(1)).alias("n"),
+    report = CycleReport(collection, key, since, since, 0, 0, 0)
+    store = target.collection(collection)
+    if token is not None and store.committed(token):
+        return report
+    pending = store.prepare(with_errors(docs, collection), replace=replace)
+    written = pending.frame()
+    stats = written.agg(F.count(F.lit(1)).alias("n"),
                         F.count(F.when(F.size("errors") > 0, 1)).alias("bad"),
                         F.max(F.unix_micros("modified")).alias("top")).first()
-    report = CycleReport(collection, key, since, since, stats["n"], 0, stats["bad"])
+    report.selected, report.quarantined = stats["n"], stats["bad"]
     if stats["n"] == 0 and not replace:
         return report
     if stats["bad"] and on_invalid == "fail":
         raise InvalidDocuments(f"{stats['bad']} invalid {collection} documents; nothing written")
-    store = target.collection(collection)
-    valid = checked.where(F.size("errors") == 0)
-    good = stats["n"] - stats["bad"]
-    if replace:
-        report.batch, report.written = store.replace(valid, documents=good)
-    else:
-        report.batch, report.written = store.upsert(valid, token=token, documents=good)
     if stats["bad"]:
         fields = DOCUMENTS[collection].fieldNames()
-        quarantine(spark, target.root, checked.where(F.size("errors") > 0)
+        quarantine(spark, target.root, written.where(F.size("errors") > 0)
                    .select(F.lit(collection).alias("collection"), "id", "errors",
                            document_source(fields).alias("document")))
+    store.commit(pending, stats["n"] - stats["bad"], token)
+    report.batch, report.written = pending.batch, stats["n"] - stats["bad"]
     after = max([t for t in (since, from_micros(stats["top"])) if t is not None], default=None)
     if save_cursor and (after != since or replace):
         target.state.save(key, after)

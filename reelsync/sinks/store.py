@@ -3,8 +3,8 @@
 A search index replaces a document by id; plain Parquet cannot update in place
 and has no ``MERGE``. A :class:`Collection` therefore never rewrites a file:
 every write is a new, immutable *batch* folder, and a small commit log (one row
-per finished write) says which batches exist. Reading keeps, per id, the row of
-the newest committed batch. A write that fails before its log row leaves an
+per finished write) says which batches exist. Reading keeps, per id, the valid
+row of the newest committed batch. A write that fails before its log row leaves an
 uncommitted folder that readers ignore and a retry overwrites, so replays are
 harmless. A full rebuild writes a new *generation*; its log row switches
 readers to it in one step, so the live collection is only replaced after the
@@ -40,11 +40,31 @@ def _read_or_none(spark: SparkSession, path: str, schema) -> DataFrame | None:
         raise
 
 
+class PendingBatch:
+    """A batch folder written but not yet committed; invisible to readers until then."""
+
+    def __init__(self, collection: "Collection", generation: int, batch: int, kind: str):
+        self.collection, self.generation, self.batch, self.kind = collection, generation, batch, kind
+        self.path = collection._batch_path(generation, batch)
+
+    def frame(self) -> DataFrame:
+        """Every row written, valid or not, with ``errors`` and ``modified``."""
+        return self.collection.spark.read.schema(self.collection.stored).parquet(self.path)
+
+
 class Collection:
-    """One keyed collection (``movies``, ``genres`` or ``persons``) below ``root``."""
+    """One keyed collection (``movies``, ``genres`` or ``persons``) below ``root``.
+
+    A batch holds the document fields plus ``errors`` (the failing paths, empty
+    for a valid document) and ``modified``; readers only ever see the valid
+    rows of committed batches, so a cycle writes its documents exactly once.
+    """
 
     def __init__(self, spark: SparkSession, root: str, name: str, schema: T.StructType, key: str = "id"):
         self.spark, self.name, self.schema, self.key = spark, name, schema, key
+        self.stored = T.StructType(schema.fields + [
+            T.StructField("errors", T.ArrayType(T.StringType()), True),
+            T.StructField("modified", T.TimestampType(), True)])
         self.path = f"{root}/collections/{name}"
         self.log_path = f"{root}/collections/_log/{name}"
 
@@ -57,6 +77,12 @@ class Collection:
         log = self.log() if log is None else log
         return max((r["generation"] for r in log), default=0)
 
+    def committed(self, token: str) -> bool:
+        """Whether a write named ``token`` is already part of the live generation."""
+        log = self.log()
+        generation = self.live_generation(log)
+        return any(r["token"] == token for r in log if r["generation"] == generation)
+
     def _batch_path(self, generation: int, batch: int) -> str:
         return f"{self.path}/generation={generation}/batch={batch}"
 
@@ -65,41 +91,50 @@ class Collection:
         self.spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
 
     # ------------------------------------------------------------------ writes
-    def _write(self, docs: DataFrame, generation: int, batch: int, kind: str, token: str | None,
-               documents: int | None = None) -> int:
-        rows = docs.select(*self.schema.fieldNames())
-        # an uncommitted folder of a failed attempt may exist; readers never see it
-        rows.write.mode("overwrite").parquet(self._batch_path(generation, batch))
-        if documents is None:
-            documents = self.spark.read.parquet(self._batch_path(generation, batch)).count()
-        self._commit(generation, batch, kind, token, documents)
-        return documents
-
-    def upsert(self, docs: DataFrame, token: str | None = None, documents: int | None = None) -> tuple[int, int]:
-        """Insert or wholly replace ``docs`` by id; returns (batch, documents written).
+    def prepare(self, checked: DataFrame, replace: bool = False) -> PendingBatch:
+        """Write ``checked`` (document fields, ``errors``, ``modified``) as the next batch, uncommitted.
 
-        ``token`` names the write (a stream passes its query id and epoch); a
-        write whose token is already committed is skipped, so a replayed epoch
-        changes nothing.
+        With ``replace`` the batch opens a new generation. A folder left by a
+        failed attempt is simply overwritten: nothing reads uncommitted batches.
         """
         log = self.log()
-        generation = self.live_generation(log)
-        live = [r for r in log if r["generation"] == generation]
-        if token is not None:
-            done = [r for r in live if r["token"] == token]
-            if done:
-                return done[0]["batch"], 0
-        batch = max((r["batch"] for r in live), default=-1) + 1
-        return batch, self._write(docs, generation, batch, "upsert", token, documents)
-
-    def replace(self, docs: DataFrame, documents: int | None = None) -> tuple[int, int]:
-        """Write ``docs`` as a new generation that replaces the whole collection once committed.
-
-        ``documents`` is the known row count of ``docs`` (saves a recount).
+        if replace:
+            generation, batch = max((r["generation"] for r in log), default=0) + (1 if log else 0), 0
+        else:
+            generation = self.live_generation(log)
+            batch = max((r["batch"] for r in log if r["generation"] == generation), default=-1) + 1
+        pending = PendingBatch(self, generation, batch, "replace" if replace else "upsert")
+        checked.select(*self.stored.fieldNames()).write.mode("overwrite").parquet(pending.path)
+        return pending
+
+    def commit(self, pending: PendingBatch, documents: int, token: str | None = None) -> None:
+        """Make a prepared batch live: one log row (a rebuild switches readers to its generation)."""
+        self._commit(pending.generation, pending.batch, pending.kind, token, documents)
+
+    def _valid_rows(self, docs: DataFrame) -> DataFrame:
+        extra = [F.array().cast("array<string>").alias("errors")] if "errors" not in docs.columns else ["errors"]
+        stamp = ["modified"] if "modified" in docs.columns else [F.lit(None).cast("timestamp").alias("modified")]
+        return docs.select(*self.schema.fieldNames(), *extra, *stamp)
+
+    def upsert(self, docs: DataFrame, token: str | None = None) -> tuple[int, int]:
+        """Insert or wholly replace ``docs`` by id; returns (batch, documents written).
+
+        A write whose ``token`` is already committed is skipped, so a replayed
+        stream epoch changes nothing.
         """
-        log = self.log()
-        generation = max((r["generation"] for r in log), default=0) + (1 if log else 0)
-        return 0, self._write(docs, generation, 0, "replace", None, documents)
+        if token is not None and self.committed(token):
+            return -1, 0
+        pending = self.prepare(self._valid_rows(docs))
+        documents = pending.frame().count()
+        self.commit(pending, documents, token)
+        return pending.batch, documents
+
+    def replace(self, docs: DataFrame) -> tuple[int, int]:
+        """Write ``docs`` as a new generation that replaces the whole collection once committed."""
+        pending = self.prepare(self._valid_rows(docs), replace=True)
+        documents = pending.frame().count()
+        self.commit(pending, documents)
+        return pending.batch, documents
 
     def compact(self) -> tuple[int, int]:
         """Rewrite the live documents as one batch of a new generation.
@@ -109,30 +144,34 @@ class Collection:
         row lands, and the old batches are left in place for readers that
         started before.
         """
-        live = self.read()
-        return self.replace(live)
+        return self.replace(self.read())
 
     # ------------------------------------------------------------------ reads
+    def _valid(self, path_or_paths) -> DataFrame:
+        paths = path_or_paths if isinstance(path_or_paths, list) else [path_or_paths]
+        return (self.spark.read.schema(self.stored).option("basePath", self.path).parquet(*paths)
+                .where(F.size("errors") == 0))
+
     def read(self) -> DataFrame:
-        """The live documents: per id, the row of the newest committed batch."""
+        """The live documents: per id, the valid row of the newest committed batch."""
         log = self.log()
         if not log:
             return self.spark.createDataFrame([], self.schema)
         generation = self.live_generation(log)
         batches = sorted({r["batch"] for r in log if r["generation"] == generation})
         paths = [self._batch_path(generation, b) for b in batches]
-        if len(paths) == 1:
-            return self.spark.read.schema(self.schema).parquet(paths[0])
-        data = (self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
-                .withColumn("_batch", F.input_file_name()))
-        batch_no = F.regexp_extract("_batch", r"batch=(\d+)", 1).cast("long")
         fields = self.schema.fieldNames()
+        if len(paths) == 1:
+            return self._valid(paths[0]).select(*fields)
+        data = self._valid(paths).withColumn("_file", F.input_file_name())
+        batch_no = F.regexp_extract("_file", r"batch=(\d+)", 1).cast("long")
         newest = data.groupBy(self.key).agg(F.max_by(F.struct(*fields), batch_no).alias("d"))
         return newest.select("d.*")
 
     def read_batch(self, batch: int, generation: int | None = None) -> DataFrame:
+        """The valid documents of one committed batch."""
         generation = self.live_generation() if generation is None else generation
-        return self.spark.read.schema(self.schema).parquet(self._batch_path(generation, batch))
+        return self._valid(self._batch_path(generation, batch)).select(*self.schema.fieldNames())
 
 
 class CursorState:
