@@ -20,6 +20,7 @@ from __future__ import annotations
 import json
 import sys
 import time
+import urllib.parse
 import urllib.request
 import uuid
 
@@ -80,6 +81,8 @@ class FolderTransport:
     """Writes each request body and the per-item answers below ``folder``."""
 
     def __init__(self, folder: str, mappings: dict):
+        if folder.startswith("file:"):
+            folder = urllib.parse.urlparse(folder).path
         self.folder, self.mappings = folder.rstrip("/"), mappings
 
     def send(self, body: bytes, actions: list) -> list[dict]:
