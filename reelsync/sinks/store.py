@@ -163,9 +163,8 @@ class Collection:
         fields = self.schema.fieldNames()
         if len(paths) == 1:
             return self._valid(paths[0]).select(*fields)
-        data = self._valid(paths).withColumn("_file", F.input_file_name())
-        batch_no = F.regexp_extract("_file", r"batch=(\d+)", 1).cast("long")
-        newest = data.groupBy(self.key).agg(F.max_by(F.struct(*fields), batch_no).alias("d"))
+        data = self._valid(paths)  # the batch number comes from the folder name
+        newest = data.groupBy(self.key).agg(F.max_by(F.struct(*fields), F.col("batch")).alias("d"))
         return newest.select("d.*")
 
     def read_batch(self, batch: int, generation: int | None = None) -> DataFrame:
