@@ -144,13 +144,15 @@ def backfill(cat: Catalog, target: Target, collection: str = "movies",
     since = target.cursor(collection)
     docs = selection.selected_documents(cat, collection, since)
     sliced = stage(ordering.time_slices(docs, "modified", slice_size), f"{collection}-slices", target.root)
-    slices = [r["slice"] for r in sliced.select("slice").distinct().orderBy("slice").collect()]
+    last = sliced.agg(F.max("slice")).first()[0]
     reports = []
-    for n, s in enumerate(slices):
-        if max_slices is not None and n >= max_slices:
+    for s in range(0 if last is None else last + 1):
+        if max_slices is not None and len(reports) >= max_slices:
             break
         part = sliced.where(F.col("slice") == s).drop("slice")
-        reports.append(deliver(target, collection, part, target.cursor(collection), on_invalid))
+        report = deliver(target, collection, part, target.cursor(collection), on_invalid)
+        if report.selected:  # a tie wider than a slice leaves slice numbers unused
+            reports.append(report)
     return reports
 
 

@@ -3,7 +3,8 @@
 A search index replaces a document by id; plain Parquet cannot update in place
 and has no ``MERGE``. A :class:`Collection` therefore never rewrites a file:
 every write is a new, immutable *batch* folder, and a small commit log (one row
-per finished write) says which batches exist. Reading keeps, per id, the valid
+per finished write) says which batches exist; jobs only aggregate over it
+(the driver sees one row, or the batches written since the last compaction). Reading keeps, per id, the valid
 row of the newest committed batch. A write that fails before its log row leaves an
 uncommitted folder that readers ignore and a retry overwrites, so replays are
 harmless. A full rebuild writes a new *generation*; its log row switches
@@ -69,19 +70,41 @@ class Collection:
         self.log_path = f"{root}/collections/_log/{name}"
 
     # ------------------------------------------------------------------ log
+    def _log_frame(self) -> DataFrame | None:
+        return _read_or_none(self.spark, self.log_path, LOG_SCHEMA)
+
     def log(self) -> list:
-        log = _read_or_none(self.spark, self.log_path, LOG_SCHEMA)
+        """Every commit-log row (for inspection; jobs only aggregate over the log)."""
+        log = self._log_frame()
         return [] if log is None else log.collect()
 
-    def live_generation(self, log: list | None = None) -> int:
-        log = self.log() if log is None else log
-        return max((r["generation"] for r in log), default=0)
+    def _live(self) -> tuple[int, int, DataFrame | None]:
+        """(live generation, its highest batch or -1, the log) from one aggregate over the log."""
+        log = self._log_frame()
+        if log is None:
+            return 0, -1, None
+        newest = log.agg(F.max(F.struct("generation", "batch")).alias("m")).first()["m"]
+        if newest is None:
+            return 0, -1, log
+        return newest["generation"], newest["batch"], log
+
+    def live_generation(self) -> int:
+        return self._live()[0]
 
     def committed(self, token: str) -> bool:
         """Whether a write named ``token`` is already part of the live generation."""
-        log = self.log()
-        generation = self.live_generation(log)
-        return any(r["token"] == token for r in log if r["generation"] == generation)
+        generation, _, log = self._live()
+        if log is None:
+            return False
+        return not log.where((F.col("generation") == generation) & (F.col("token") == token)).isEmpty()
+
+    def live_batches(self) -> list[int]:
+        """Batch numbers of the live generation: the writes since the last rebuild or compaction."""
+        generation, _, log = self._live()
+        if log is None:
+            return []
+        rows = log.where(F.col("generation") == generation).select("batch").distinct().collect()
+        return sorted(r["batch"] for r in rows)
 
     def _batch_path(self, generation: int, batch: int) -> str:
         return f"{self.path}/generation={generation}/batch={batch}"
@@ -97,12 +120,11 @@ class Collection:
         With ``replace`` the batch opens a new generation. A folder left by a
         failed attempt is simply overwritten: nothing reads uncommitted batches.
         """
-        log = self.log()
+        live_generation, last_batch, log = self._live()
         if replace:
-            generation, batch = max((r["generation"] for r in log), default=0) + (1 if log else 0), 0
+            generation, batch = (live_generation + 1 if log is not None else 0), 0
         else:
-            generation = self.live_generation(log)
-            batch = max((r["batch"] for r in log if r["generation"] == generation), default=-1) + 1
+            generation, batch = live_generation, last_batch + 1
         pending = PendingBatch(self, generation, batch, "replace" if replace else "upsert")
         checked.select(*self.stored.fieldNames()).write.mode("overwrite").parquet(pending.path)
         return pending
@@ -154,11 +176,10 @@ class Collection:
 
     def read(self) -> DataFrame:
         """The live documents: per id, the valid row of the newest committed batch."""
-        log = self.log()
-        if not log:
+        batches = self.live_batches()
+        if not batches:
             return self.spark.createDataFrame([], self.schema)
-        generation = self.live_generation(log)
-        batches = sorted({r["batch"] for r in log if r["generation"] == generation})
+        generation = self.live_generation()
         paths = [self._batch_path(generation, b) for b in batches]
         fields = self.schema.fieldNames()
         if len(paths) == 1:
