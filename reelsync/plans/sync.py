@@ -20,7 +20,7 @@ import datetime as dt
 import logging
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reelsync.functions.json import document_source
@@ -88,11 +88,14 @@ def deliver(target: Target, collection: str, docs: DataFrame, since: dt.datetime
     store = target.collection(collection)
     if token is not None and store.committed(token):
         return report
-    pending = store.prepare(with_errors(docs, collection), replace=replace)
+    # the counts are observed while the batch is written: no second pass over it
+    observed = Observation(f"{collection}-cycle")
+    checked = with_errors(docs, collection).observe(
+        observed, F.count(F.lit(1)).alias("n"), F.count(F.when(F.size("errors") > 0, 1)).alias("bad"),
+        F.max(F.unix_micros("modified")).alias("top"))
+    pending = store.prepare(checked, replace=replace)
     written = pending.frame()
-    stats = written.agg(F.count(F.lit(1)).alias("n"),
-                        F.count(F.when(F.size("errors") > 0, 1)).alias("bad"),
-                        F.max(F.unix_micros("modified")).alias("top")).first()
+    stats = observed.get
     report.selected, report.quarantined = stats["n"], stats["bad"]
     if stats["n"] == 0 and not replace:
         return report
