@@ -50,8 +50,8 @@ def by_group(rows: DataFrame, group: str, *order: str) -> DataFrame:
     return rows.repartition(group).sortWithinPartitions(group, *order)
 
 
-def groups(batches: Iterator[pa.RecordBatch], group: str) -> Iterator[pa.Table]:
-    """The groups of more than one row, from batches in the order of ``group``; holds one at a time."""
+def groups(batches: Iterator[pa.RecordBatch], group: str, least: int = 2) -> Iterator[pa.Table]:
+    """The groups of ``least`` rows or more, from batches in the order of ``group``; holds one at a time."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
         keys = batch[group].to_pylist()
@@ -60,16 +60,16 @@ def groups(batches: Iterator[pa.RecordBatch], group: str) -> Iterator[pa.Table]:
             if end < len(keys) and keys[end] == keys[start]:
                 continue
             if held and held[-1][group][0].as_py() != keys[start]:
-                yield from _together(held)
+                yield from _together(held, least)
                 held = []
             held.append(batch.slice(start, end - start))
             if end < len(keys):
-                yield from _together(held)
+                yield from _together(held, least)
                 held = []
             start = end
-    yield from _together(held)
+    yield from _together(held, least)
 
 
-def _together(held: list[pa.RecordBatch]) -> Iterator[pa.Table]:
-    if sum(map(len, held)) > 1:
+def _together(held: list[pa.RecordBatch], least: int) -> Iterator[pa.Table]:
+    if sum(map(len, held)) >= least:
         yield pa.Table.from_batches(held)

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsync.llm.grouping import by_group, connected_components, groups
-from reelsync.llm.words import table
+from reelsync.llm.words import table, word_count
 from reelsync.sinks.staging import stage
 
 SHINGLE = 5
@@ -198,13 +198,16 @@ def loose_groups(sets: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, set_id, component_id`` of every row of ``docs`` (``doc_id, text``).
+    """``doc_id, row_key, n_shingles, class_key, component_id`` of every row of ``docs`` (``doc_id, text``).
 
-    ``component_id`` is the smallest id that links lead to, the document's own included.
+    ``component_id`` is the smallest id that links lead to, the document's own
+    included. ``class_key`` tells classes apart even where ids repeat; it is null
+    without words. ``row_key`` is :func:`row_key`.
     """
     sketch = F.arrow_udf(_sketch, "struct<n_shingles:bigint,set_id:binary,tokens:binary>")
     full_set = F.arrow_udf(_full_set, "struct<set_id:binary,hashes:binary>")
-    sketches = stage(docs.select("doc_id", sketch("text").alias("s")).select("doc_id", "s.*"), "sketches")
+    sketches = stage(docs.select("doc_id", row_key().alias("row_key"), sketch("text").alias("s"))
+                     .select("doc_id", "row_key", "s.*"), "sketches")
     sets = stage(sketches.where("n_shingles > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("least_id"), F.max("n_shingles").alias("n_shingles"),
         F.max("tokens").alias("tokens")), "sets")
@@ -221,13 +224,30 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         sets.select("set_id", "least_id"), "set_id")
     names = linked.groupBy("component").agg(F.min("least_id").alias("name"))
     classes = stage(sets.select("set_id", "least_id").join(
-        linked.join(names, "component").select("set_id", "name"), "set_id", "left")
-        .select("set_id", F.coalesce("name", "least_id").alias("component_id")), "classes")
+        linked.join(names, "component").select("set_id", "component", "name"), "set_id", "left")
+        .select("set_id", F.coalesce("component", "set_id").alias("class_key"),
+                F.coalesce("name", "least_id").alias("component_id")), "classes")
     return sketches.drop("tokens").join(classes, "set_id", "left").select(
-        "doc_id", "n_shingles", "set_id",
+        "doc_id", "row_key", "n_shingles", "class_key",
         F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
+def row_key():
+    """Tells rows apart by id and text, nulls included."""
+    return F.xxhash64("doc_id", "text")
+
+
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """``docs`` with the document of the smallest id of each class; documents without words stay."""
+    classes = near_duplicates(docs)
+    kept = (classes.where("n_shingles > 0").groupBy("class_key")
+            .agg(F.min(F.struct("doc_id", "row_key")).alias("first"))
+            .select(F.col("first.row_key").alias("_key")))
+    worded = docs.where(word_count(F.col("text")) > 0).withColumn("_key", row_key())
+    return (worded.join(kept, "_key").dropDuplicates(["_key"]).select(*[F.col(f"`{c}`") for c in docs.columns])
+            .union(docs.where(word_count(F.col("text")) == 0)))
+
+
 def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate class of every document, and whether it is the one to keep."""
     found = near_duplicates(table(spark, tables_dir, "documents"))
