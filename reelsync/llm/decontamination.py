@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsync.llm.words import folded_words, table
+from reelsync.llm.words import arrow_udf, folded_words, table
 
 WINDOW = 13
 SHINGLE = 3
@@ -163,7 +163,6 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, block_bytes: int =
 
 
 def _matcher(block: Block):
-    @F.arrow_udf(HITS)
     def match(texts: pa.Array, earlier: pa.Array) -> pa.Array:
         rows = []
         for text, before in zip(texts.to_pylist(), earlier.to_pylist()):
@@ -176,7 +175,7 @@ def _matcher(block: Block):
             rows.append({"n_words": n, "spans": edges.tolist(), "items": sorted(items)})
         return pa.array(rows, pa.struct([("n_words", pa.int64()), ("spans", pa.list_(pa.int64())),
                                          ("items", pa.list_(pa.string()))]))
-    return match
+    return arrow_udf(match, HITS)
 
 
 def with_verdict(found: DataFrame, min_share: int = 20) -> DataFrame:

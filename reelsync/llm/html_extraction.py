@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsync.llm.labelled import fit_logistic
-from reelsync.llm.words import table
+from reelsync.llm.words import arrow_udf, table
 
 #: Elements that start a block of text; all others run within one.
 BLOCKS = frozenset("""html body article section nav aside header footer main div p ul ol li dl dt dd h1 h2
@@ -264,11 +264,10 @@ def labelled_pages(count: int = 500, seed: int = 3) -> list[str]:
 
 def extract_text(pages: DataFrame, model: TreeModel, html: str = "html") -> DataFrame:
     """``pages`` with the main text as a column ``text``."""
-    @F.arrow_udf("string")
     def main_text(column: pa.Array) -> pa.Array:
         return pa.array([model.extract(x) for x in column.to_pylist()], pa.string())
 
-    return pages.withColumn("text", main_text(html))
+    return pages.withColumn("text", arrow_udf(main_text, "string")(html))
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

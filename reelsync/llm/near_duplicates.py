@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsync.llm.grouping import by_group, connected_components, groups
-from reelsync.llm.words import table, word_count
+from reelsync.llm.words import arrow_udf, table, word_count
 from reelsync.sinks.staging import stage
 
 SHINGLE = 5
@@ -204,8 +204,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     included. ``class_key`` tells classes apart even where ids repeat; it is null
     without words. ``row_key`` is :func:`row_key`.
     """
-    sketch = F.arrow_udf(_sketch, "struct<n_shingles:bigint,set_id:binary,tokens:binary>")
-    full_set = F.arrow_udf(_full_set, "struct<set_id:binary,hashes:binary>")
+    sketch = arrow_udf(_sketch, "struct<n_shingles:bigint,set_id:binary,tokens:binary>")
+    full_set = arrow_udf(_full_set, "struct<set_id:binary,hashes:binary>")
     sketches = stage(docs.select("doc_id", row_key().alias("row_key"), sketch("text").alias("s"))
                      .select("doc_id", "row_key", "s.*"), "sketches")
     sets = stage(sketches.where("n_shingles > 0").groupBy("set_id").agg(

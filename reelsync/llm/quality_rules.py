@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsync.llm.words import FOLD, number_words, table, window_keys
+from reelsync.llm.words import FOLD, arrow_udf, number_words, table, window_keys
 
 SYMBOLS = b"#*$%&|<>"
 
@@ -124,8 +124,6 @@ def judge(docs: DataFrame, references: np.ndarray, max_class_distance: float = 0
     """``docs`` with a struct ``rules``: the ``MEASURES``, both distances, ``base_failed`` and ``kept``."""
     kinds = len(CLASSES)
 
-    @F.arrow_udf("struct<" + ",".join(f"{m}:bigint" for m in MEASURES)
-                 + ",class_distance:double,word_distance:double,base_failed:boolean,kept:boolean>")
     def rules(texts: pa.Array) -> pa.Array:
         measured = [measure(t) for t in texts.to_pylist()]
         counts = np.array([m[0] for m in measured], np.int64).reshape(-1, len(MEASURES))
@@ -142,7 +140,9 @@ def judge(docs: DataFrame, references: np.ndarray, max_class_distance: float = 0
              pa.array(failed), pa.array(~failed & ~odd)],
             [*MEASURES, "class_distance", "word_distance", "base_failed", "kept"])
 
-    return docs.withColumn("rules", rules("text"))
+    kind = ("struct<" + ",".join(f"{m}:bigint" for m in MEASURES)
+            + ",class_distance:double,word_distance:double,base_failed:boolean,kept:boolean>")
+    return docs.withColumn("rules", arrow_udf(rules, kind)("text"))
 
 
 def apply_rules(docs: DataFrame, **limits) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsync.llm.labelled import fit_logistic, labelled_sample, remainder, sigmoid
-from reelsync.llm.words import folded_words, table
+from reelsync.llm.words import arrow_udf, folded_words, table
 
 #: Common insults; voters from the start.
 LEXICON = ("idiot", "moron", "stupid", "scum", "trash", "pathetic", "disgusting", "worthless", "loser",
@@ -113,12 +113,11 @@ def train(labelled: DataFrame, most_marks: int = 1500, most_voters: int = 200,
     toxic_marks = [m for m, clean, toxic in counted if toxic > 10 * clean]
     voters = [number[m] for m in dict.fromkeys([*lexicon, *toxic_marks[:most_voters]])]
 
-    @F.arrow_udf("array<int>")
     def numbered(texts: pa.Array) -> pa.Array:
         return pa.array([sorted(number[m] for m in marks(t) & number.keys()) for t in texts.to_pylist()],
                         pa.list_(pa.int32()))
 
-    rows = labelled.select(numbered("text").alias("marks"), "label").collect()
+    rows = labelled.select(arrow_udf(numbered, "array<int>")("text").alias("marks"), "label").collect()
     if not counted or len({r["label"] for r in rows}) < 2:
         return Classifier(dict.fromkeys(lexicon, 6.0), -3.0)
     has = np.zeros((len(rows), len(names) + 1), np.float32)
@@ -132,11 +131,10 @@ def train(labelled: DataFrame, most_marks: int = 1500, most_voters: int = 200,
 
 def score(docs: DataFrame, classifier: Classifier) -> DataFrame:
     """``docs`` with a ``score`` from 0 to 1."""
-    @F.arrow_udf("double")
     def toxic(texts: pa.Array) -> pa.Array:
         return pa.array(sigmoid(np.array([classifier.margin(t) for t in texts.to_pylist()], float)))
 
-    return docs.withColumn("score", toxic("text"))
+    return docs.withColumn("score", arrow_udf(toxic, "double")("text"))
 
 
 def score_documents(spark: SparkSession, tables_dir: str, most_labels: int = 10_000) -> DataFrame:

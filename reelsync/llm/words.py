@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 #: A word: a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+#: Most bytes that a task sends to Python at once.
+BATCH_BYTES = 16 << 20
+
 #: Maps A-Z to a-z and every ASCII character but letters and digits to a space.
 FOLD = bytes(
     c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32
@@ -23,6 +26,16 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def arrow_udf(function, returns: str):
+    """``function`` of Arrow arrays as a column function.
+
+    Spark sends a batch to Python when it has so many rows; texts differ so much in
+    length that the session's batches are limited in bytes as well.
+    """
+    SparkSession.active().conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return F.arrow_udf(function, returns)
+
+
 def word_count(text: Column) -> Column:
     """Number of words of a text; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
