@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A canonical UUID: 32 lower-case hex digits in 8-4-4-4-12 groups, nothing around.
-UUID_PATTERN = "^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
+# A canonical UUID: 32 lower-case hex digits in 8-4-4-4-12 groups, nothing around
+# (`\z`, as `$` also matches before a final line break).
+UUID_PATTERN = "^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\\z"
 
 
 def is_uuid(col: Column | str) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
@@ -20,8 +20,8 @@ def from_micros(micros: int | None) -> dt.datetime | None:
 
 # ISO-8601 date-time as cursors are saved: a date, 'T' or a blank, a time with
 # an optional fraction of up to six digits and an optional +hh:mm / Z offset.
-ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?([+-]\d{2}:\d{2}|Z)?$"
-HAS_OFFSET = r"([+-]\d{2}:\d{2}|Z)$"
+ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?([+-]\d{2}:\d{2}|Z)?\z"
+HAS_OFFSET = r"([+-]\d{2}:\d{2}|Z)\z"
 
 
 def parse_instant(text: Column) -> Column:
@@ -35,20 +35,18 @@ def parse_instant(text: Column) -> Column:
     return F.when(text.rlike(ISO_DATETIME), with_zone.try_cast("timestamp"))
 
 
-def _session_zone(spark: SparkSession | None) -> str:
-    spark = spark or SparkSession.getActiveSession()
-    return spark.conf.get("spark.sql.session.timeZone", "UTC") if spark else "UTC"
-
-
-def format_instant(ts: Column, spark: SparkSession | None = None) -> Column:
+def format_instant(ts: Column) -> Column:
     """Instant -> 'YYYY-MM-DDTHH:MM:SS[.ffffff]+00:00', the saved cursor form.
 
     The fraction and its dot are left out when zero, as Python's isoformat does.
-    Rendered in UTC whatever the session zone is.
+    Counted from the epoch in zone-free time, so the session zone and its clock
+    changes have no part in it.
     """
-    utc = F.to_utc_timestamp(ts, _session_zone(spark))
-    whole = F.date_format(utc, "yyyy-MM-dd'T'HH:mm:ss")
-    micros = F.unix_micros(ts) % 1_000_000
+    seconds = F.floor(F.unix_micros(ts) / 1_000_000).cast("long")
+    clock = F.expr("timestamp_ntz'1970-01-01 00:00:00'") + F.make_dt_interval(
+        F.floor(seconds / 86_400).cast("int"), F.lit(0), F.lit(0), F.pmod(seconds, F.lit(86_400)))
+    whole = F.replace(F.substring(clock.cast("string"), 1, 19), F.lit(" "), F.lit("T"))
+    micros = F.pmod(F.unix_micros(ts), F.lit(1_000_000))
     fraction = F.when(micros == 0, F.lit("")).otherwise(
         F.concat(F.lit("."), F.lpad(micros.cast("string"), 6, "0")))
     return F.when(ts.isNotNull(), F.concat(whole, fraction, F.lit("+00:00")))

@@ -46,6 +46,14 @@ def _same(a: Column, b: Column) -> Column:
     return a.eqNullSafe(b)
 
 
+def _has_declared_types(source: str) -> Column:
+    """Whether the rating is a number or null and every other value a text or null, as JSON stores them."""
+    number = r"(TINYINT|SMALLINT|BIGINT|INT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))"
+    stored = F.schema_of_variant(F.try_parse_json(source))
+    others = F.regexp_replace(stored, rf"imdb_rating: ({number}|VOID)", "")
+    return ~others.rlike(rf": ({number}|BOOLEAN|VARIANT)|ARRAY<({number}|BOOLEAN|VARIANT)|imdb_rating")
+
+
 def reconcile(snapshot: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """doc_id and status (current, stale, missing, extra) of every document in either side.
 
@@ -58,7 +66,7 @@ def reconcile(snapshot: DataFrame, rebuilt: DataFrame) -> DataFrame:
         F.lower("doc_id").alias("doc_id"),
         F.from_json("source", MOVIE_DOCUMENT).alias("s"),
         F.array_sort(F.json_object_keys("source")).alias("keys"),
-        unknown_fields(F.col("source")).alias("unknown"))
+        unknown_fields(F.col("source")).alias("unknown"), _has_declared_types("source").alias("typed"))
     new = rebuilt.select(F.col("id").alias("doc_id"), F.struct(*MOVIE_DOCUMENT.fieldNames()).alias("r"))
     joined = snap.join(new, "doc_id", "full_outer")
     s, r = F.col("s"), F.col("r")
@@ -66,7 +74,7 @@ def reconcile(snapshot: DataFrame, rebuilt: DataFrame) -> DataFrame:
              & _same(s["description"], r["description"]) & _same(s["imdb_rating"], r["imdb_rating"]))
     for name in ("genre", "actors", "writers", "actors_names", "writers_names", "director"):
         equal = equal & _same(_sorted(s[name]), _sorted(r[name]))
-    current = (F.col("keys") == keys_expected) & (F.size("unknown") == 0) & equal
+    current = F.col("typed") & (F.col("keys") == keys_expected) & (F.size("unknown") == 0) & equal
     status = (F.when(s.isNull() & F.col("keys").isNull(), "missing")
               .when(r.isNull(), "extra")
               .when(F.coalesce(current, F.lit(False)), "current")

@@ -13,6 +13,8 @@ totals come from one and the same materialisation.
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,15 +43,16 @@ def rows_before(df: DataFrame, order_cols: list[str], weight: str | None = None,
 
         part = TaskContext.get().partitionId()
         running = 0
-        for pdf in batches:
-            weights = pdf[w].fillna(0).astype("int64")
-            cumulative = weights.cumsum()
-            pdf[PART] = part
-            pdf[LOCAL_BEFORE] = running + cumulative - weights
+        for batch in batches:
+            weights = pc.fill_null(batch[w], 0).to_numpy(zero_copy_only=False)
+            before = running + weights.cumsum() - weights
             running += int(weights.sum())
-            yield pdf
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array([part] * len(weights), pa.int32()), pa.array(before, pa.int64())],
+                names=out_schema.fieldNames())
 
-    local = stage(ranged.mapInPandas(number_locally, out_schema), "ordered")
+    # Arrow batches keep times as they are, in any session zone and for any year
+    local = stage(ranged.mapInArrow(number_locally, out_schema), "ordered")
     totals = local.groupBy(PART).agg(F.sum(w).alias("_total"))
     offsets = totals.select(PART, (F.sum("_total").over(
         Window.orderBy(PART).rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"))

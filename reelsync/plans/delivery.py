@@ -68,7 +68,7 @@ def coerce_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
 def format_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each film's change time as the ISO-8601 text cursors are saved in."""
     fw = Catalog(spark, tables_dir).film_work
-    return fw.select(F.lower("id").alias("id"), format_instant(F.col("modified"), spark).alias("modified_text"))
+    return fw.select(F.lower("id").alias("id"), format_instant(F.col("modified")).alias("modified_text"))
 
 
 # --------------------------------------------------------------------------- serialisation

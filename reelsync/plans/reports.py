@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from reelsync.operators import feed, nest, quality, validate
 from reelsync.plans import selection
 from reelsync.plans.delivery import GENRE_ERRORS_SQL, MOVIE_ERRORS_SQL, PERSON_ERRORS_SQL
-from reelsync.plans.oracle_sql import (GENRE_DOCS, LATEST_CURSORS, MOVIE_DOCS, PARSED_CURSORS, PERSON_DOCS,
-                                       UUID_RE, canon, with_views)
+from reelsync.plans.oracle_sql import (FILM_PARTS, GENRE_DOCS, GENRE_LIST, LATEST_CURSORS, MOVIE_DOCS,
+                                       PARSED_CURSORS, PERSON_DOCS, UUID_RE, canon, names, people, with_views)
 from reelsync.session import fresh_workspace
 from reelsync.sources.catalog import Catalog
 from reelsync.sources.cursors import current_cursors, cursor_values
@@ -169,28 +169,16 @@ SELECT p.id AS person_id, p.full_name, f.id AS film_id, f.title, pfw.role
 FROM pfw JOIN p ON p.k = pfw.pid JOIN f ON f.k = pfw.fid
 """
 
-PEOPLE_BY_ROLE_SQL = with_views() + """
-SELECT f.id,
-  coalesce(list_sort(list_distinct(list({'id': p.k, 'name': p.full_name}) FILTER (WHERE p.k IS NOT NULL AND pfw.role = 'actor'))), []) AS actors,
-  coalesce(list_sort(list_distinct(list({'id': p.k, 'name': p.full_name}) FILTER (WHERE p.k IS NOT NULL AND pfw.role = 'writer'))), []) AS writers
-FROM f LEFT JOIN pfw ON pfw.fid = f.k LEFT JOIN p ON p.k = pfw.pid
-GROUP BY f.id, f.k
+PEOPLE_BY_ROLE_SQL = with_views(FILM_PARTS) + f"""
+SELECT f.id, {people('actor')} AS actors, {people('writer')} AS writers FROM f
 """
 
-NAMES_BY_ROLE_SQL = with_views() + """
-SELECT f.id,
-  coalesce(array_agg(DISTINCT p.full_name ORDER BY p.full_name NULLS FIRST) FILTER (WHERE p.k IS NOT NULL AND pfw.role = 'director'), []) AS director,
-  coalesce(array_agg(DISTINCT p.full_name ORDER BY p.full_name NULLS FIRST) FILTER (WHERE p.k IS NOT NULL AND pfw.role = 'actor'), []) AS actors_names,
-  coalesce(array_agg(DISTINCT p.full_name ORDER BY p.full_name NULLS FIRST) FILTER (WHERE p.k IS NOT NULL AND pfw.role = 'writer'), []) AS writers_names
-FROM f LEFT JOIN pfw ON pfw.fid = f.k LEFT JOIN p ON p.k = pfw.pid
-GROUP BY f.id, f.k
+NAMES_BY_ROLE_SQL = with_views(FILM_PARTS) + f"""
+SELECT f.id, {names('director')} AS director, {names('actor')} AS actors_names, {names('writer')} AS writers_names FROM f
 """
 
-GENRES_PER_FILM_SQL = with_views() + """
-SELECT f.id,
-  coalesce(list_sort(list_distinct(list({'id': g.k, 'name': g.name}) FILTER (WHERE g.k IS NOT NULL))), []) AS genre
-FROM f LEFT JOIN gfw ON gfw.fid = f.k LEFT JOIN g ON g.k = gfw.gid
-GROUP BY f.id, f.k
+GENRES_PER_FILM_SQL = with_views(FILM_PARTS) + f"""
+SELECT f.id, {GENRE_LIST} AS genre FROM f
 """
 
 ROLES_PER_CREDIT_SQL = with_views() + """

@@ -19,6 +19,8 @@ import dataclasses
 import datetime as dt
 import logging
 import time
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -54,6 +56,7 @@ class CycleReport:
     written: int
     quarantined: int
     batch: int | None = None
+    error: str | None = None
 
 
 class Target:
@@ -159,42 +162,51 @@ def backfill(cat: Catalog, target: Target, collection: str = "movies",
     return reports
 
 
-def sync_all(cat: Catalog, target: Target, on_invalid: str = "quarantine") -> list[CycleReport]:
-    """One cycle of each collection; a failure in one does not hold back the others."""
-    reports = []
-    for collection in ("movies", "genres", "persons"):
-        try:
-            reports.append(run_cycle(cat, target, collection, on_invalid=on_invalid))
-        except Exception:  # each collection has its own cursor; keep the others going
-            log.exception("%s cycle failed", collection)
-            since = target.cursor(collection)
-            reports.append(CycleReport(collection, STATE_KEYS[collection], since, since, 0, 0, 0))
-    return reports
-
-
-def run_forever(catalog_factory, target: Target, interval: float = 30.0, max_cycles: int | None = None,
-                retries: int = 8, backoff: float = 0.1, sleep=time.sleep) -> list[list[CycleReport]]:
-    """Run :func:`sync_all` every ``interval`` seconds.
+def sync_all(cat: Catalog | Callable[[], Catalog], target: Target, on_invalid: str = "quarantine",
+             retries: int = 1, backoff: float = 0.1, sleep: Callable = time.sleep) -> list[CycleReport]:
+    """One cycle of each collection, side by side; a failure in one does not hold back the others.
 
-    ``catalog_factory()`` opens the source anew each cycle (a fresh listing or
-    connection); a cycle that raises, for example because the source, the
-    state store or the index is unreachable, is retried with exponential
-    back-off up to ``retries`` times. ``max_cycles=None`` never returns.
+    ``cat`` may open the catalog anew for each attempt. A failed cycle is tried
+    ``retries`` times with exponential back-off, except for invalid documents,
+    which another attempt would find again. One that stays down reports its ``error``.
     """
-    history = []
-    cycle = 0
-    while max_cycles is None or cycle < max_cycles:
+    def sync_one(collection: str) -> CycleReport:
+        error = None
         for attempt in range(retries):
+            if attempt:
+                sleep(backoff * 2 ** (attempt - 1))
             try:
-                history.append(sync_all(catalog_factory(), target))
+                return run_cycle(cat() if callable(cat) else cat, target, collection, on_invalid=on_invalid)
+            except InvalidDocuments as err:
+                error = err
                 break
-            except Exception:
-                if attempt == retries - 1:
-                    raise
-                sleep(backoff * (2 ** attempt))
-        cycle += 1
-        if max_cycles is None or cycle < max_cycles:
+            except Exception as err:  # the source, the state or the store may come back
+                log.warning("%s cycle failed (%d of %d): %s", collection, attempt + 1, retries, err)
+                error = err
+        log.error("%s cycle given up: %s", collection, error)
+        return CycleReport(collection, STATE_KEYS[collection], None, None, 0, 0, 0, error=str(error))
+
+    with ThreadPoolExecutor(3) as pool:
+        return list(pool.map(sync_one, ("movies", "genres", "persons")))
+
+
+def run_forever(catalog_factory: Callable[[], Catalog], target: Target, interval: float = 30.0,
+                max_cycles: int | None = None, retries: int = 8, backoff: float = 0.1,
+                sleep: Callable = time.sleep) -> list[list[CycleReport]]:
+    """Run :func:`sync_all` every ``interval`` seconds, with ``retries`` for each collection.
+
+    ``catalog_factory()`` opens the source for each attempt (a fresh listing or
+    connection). ``max_cycles=None`` never returns; only a bounded run keeps and
+    returns its reports.
+    """
+    history, cycle = [], 0
+    while max_cycles is None or cycle < max_cycles:
+        if cycle:
             sleep(interval)
+        reports = sync_all(catalog_factory, target, retries=retries, backoff=backoff, sleep=sleep)
+        cycle += 1
+        if max_cycles is not None:
+            history.append(reports)
     return history
 
 

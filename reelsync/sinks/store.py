@@ -6,8 +6,7 @@ every write is a new, immutable *batch* folder, and a small commit log (one row
 per finished write) says which batches exist; jobs only aggregate over it
 (the driver sees one row, or the batches written since the last compaction). Reading keeps, per id, the valid
 row of the newest committed batch. A write that fails before its log row leaves an
-uncommitted folder that readers ignore and a retry overwrites, so replays are
-harmless. A full rebuild writes a new *generation*; its log row switches
+uncommitted folder that readers ignore, so replays are harmless. A full rebuild writes a new *generation*; its log row switches
 readers to it in one step, so the live collection is only replaced after the
 build succeeded.
 
@@ -20,6 +19,7 @@ on the driver.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ from pyspark.sql.utils import AnalysisException
 from reelsync.functions.timestamps import format_instant
 from reelsync.sources.schemas import SYNC_CURSOR
 
-LOG_SCHEMA = "generation bigint, batch bigint, kind string, token string, documents bigint, committed_at timestamp"
+LOG_SCHEMA = "generation bigint, batch bigint, write string, kind string, token string, documents bigint, committed_at timestamp"
 
 
 def _read_or_none(spark: SparkSession, path: str, schema) -> DataFrame | None:
@@ -46,7 +46,8 @@ class PendingBatch:
 
     def __init__(self, collection: "Collection", generation: int, batch: int, kind: str):
         self.collection, self.generation, self.batch, self.kind = collection, generation, batch, kind
-        self.path = collection._batch_path(generation, batch)
+        self.write = uuid.uuid4().hex
+        self.path = f"{collection._batch_path(generation, batch)}/write={self.write}"
 
     def frame(self) -> DataFrame:
         """Every row written, valid or not, with ``errors`` and ``modified``."""
@@ -106,19 +107,30 @@ class Collection:
         rows = log.where(F.col("generation") == generation).select("batch").distinct().collect()
         return sorted(r["batch"] for r in rows)
 
+    def _live_paths(self, batch: int | None = None, generation: int | None = None) -> list[str]:
+        """Folders of the committed writes; two writers may share a batch number."""
+        log = self._log_frame()
+        if log is None:
+            return []
+        generation = self.live_generation() if generation is None else generation
+        rows = log.where(F.col("generation") == generation).select("batch", "write").distinct().collect()
+        return [f"{self._batch_path(generation, r['batch'])}/write={r['write']}"
+                for r in sorted(rows) if batch in (None, r["batch"])]
+
     def _batch_path(self, generation: int, batch: int) -> str:
         return f"{self.path}/generation={generation}/batch={batch}"
 
-    def _commit(self, generation: int, batch: int, kind: str, token: str | None, documents: int) -> None:
-        row = [(generation, batch, kind, token, documents, dt.datetime.now(dt.timezone.utc))]
+    def _commit(self, pending: PendingBatch, token: str | None, documents: int) -> None:
+        row = [(pending.generation, pending.batch, pending.write, pending.kind, token, documents, dt.datetime.now(dt.timezone.utc))]
         self.spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
 
     # ------------------------------------------------------------------ writes
     def prepare(self, checked: DataFrame, replace: bool = False) -> PendingBatch:
         """Write ``checked`` (document fields, ``errors``, ``modified``) as the next batch, uncommitted.
 
-        With ``replace`` the batch opens a new generation. A folder left by a
-        failed attempt is simply overwritten: nothing reads uncommitted batches.
+        With ``replace`` the batch opens a new generation. Every write has a folder
+        of its own, which only the commit log makes visible, so writers that
+        overlap and attempts that failed never touch each other's documents.
         """
         live_generation, last_batch, log = self._live()
         if replace:
@@ -126,12 +138,12 @@ class Collection:
         else:
             generation, batch = live_generation, last_batch + 1
         pending = PendingBatch(self, generation, batch, "replace" if replace else "upsert")
-        checked.select(*self.stored.fieldNames()).write.mode("overwrite").parquet(pending.path)
+        checked.select(*self.stored.fieldNames()).write.parquet(pending.path)
         return pending
 
     def commit(self, pending: PendingBatch, documents: int, token: str | None = None) -> None:
         """Make a prepared batch live: one log row (a rebuild switches readers to its generation)."""
-        self._commit(pending.generation, pending.batch, pending.kind, token, documents)
+        self._commit(pending, token, documents)
 
     def _valid_rows(self, docs: DataFrame) -> DataFrame:
         extra = [F.array().cast("array<string>").alias("errors")] if "errors" not in docs.columns else ["errors"]
@@ -176,22 +188,19 @@ class Collection:
 
     def read(self) -> DataFrame:
         """The live documents: per id, the valid row of the newest committed batch."""
-        batches = self.live_batches()
-        if not batches:
+        paths = self._live_paths()
+        if not paths:
             return self.spark.createDataFrame([], self.schema)
-        generation = self.live_generation()
-        paths = [self._batch_path(generation, b) for b in batches]
         fields = self.schema.fieldNames()
         if len(paths) == 1:
             return self._valid(paths[0]).select(*fields)
         data = self._valid(paths)  # the batch number comes from the folder name
-        newest = data.groupBy(self.key).agg(F.max_by(F.struct(*fields), F.col("batch")).alias("d"))
+        newest = data.groupBy(self.key).agg(F.max_by(F.struct(*fields), F.struct("batch", "write")).alias("d"))
         return newest.select("d.*")
 
     def read_batch(self, batch: int, generation: int | None = None) -> DataFrame:
         """The valid documents of one committed batch."""
-        generation = self.live_generation() if generation is None else generation
-        return self._valid(self._batch_path(generation, batch)).select(*self.schema.fieldNames())
+        return self._valid(self._live_paths(batch, generation)).select(*self.schema.fieldNames())
 
 
 class CursorState:
@@ -214,7 +223,7 @@ class CursorState:
     def save(self, state_key: str, cursor: dt.datetime | None) -> None:
         """Append one save; the text is ISO-8601 with a UTC offset, '-infinity' for none."""
         row = self.spark.createDataFrame([(state_key, cursor)], "state_key string, at timestamp")
-        text = F.coalesce(format_instant(F.col("at"), self.spark), F.lit("-infinity"))
+        text = F.coalesce(format_instant(F.col("at")), F.lit("-infinity"))
         row.select("state_key", text.alias("cursor"), F.current_timestamp().alias("saved_at")) \
             .coalesce(1).write.mode("append").parquet(self.path)
 

@@ -2,10 +2,10 @@
 
 A :class:`Catalog` reads each table lazily from ``<tables_dir>/<name>.parquet``
 (or any other Spark file format), always with the declared schema from
-:mod:`reelsync.sources.schemas`. Before the first read of a table path in a
-Spark application the file's own schema is compared with the declared one, so
-a missing column or a changed type fails the job instead of silently turning
-into NULLs.
+:mod:`reelsync.sources.schemas`. Every catalog compares a table's own schema with the
+declared one on its first read, so a missing column or a changed type fails the
+job instead of silently turning into NULLs, also where a table was replaced
+while a service runs.
 """
 
 from __future__ import annotations
@@ -54,17 +54,11 @@ class Catalog:
             raise KeyError(f"table {name} was not supplied and the catalog has no folder")
         return f"{self.tables_dir}/{name}.{self.fmt}"
 
-    # (application id, path) of tables whose stored schema already passed the check
-    _checked: set[tuple[str, str]] = set()
-
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
             declared = schemas.TABLES[name]
             path = self.path(name)
-            seen = (self.spark.sparkContext.applicationId, path)
-            if seen not in Catalog._checked:
-                check_schema(name, self.spark.read.format(self.fmt).load(path).schema, declared)
-                Catalog._checked.add(seen)
+            check_schema(name, self.spark.read.format(self.fmt).load(path).schema, declared)
             self._tables[name] = self.spark.read.format(self.fmt).schema(declared).load(path)
         return self._tables[name]
 

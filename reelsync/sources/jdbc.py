@@ -1,9 +1,9 @@
 """Reading the catalog from a relational database over JDBC.
 
-Each table is read in parallel partitions cut on its first id column: one
-range per leading character of a UUID's hex text, plus one partition for
-everything outside those ranges (NULLs, other characters), so the partitions
-are disjoint and together cover every row. Filters applied afterwards (the
+Each table is read in parallel partitions cut on its first id column, one range
+per leading character of a UUID. Every bound is a whole UUID, which a ``uuid``
+column can be compared with; the first range is open below and takes NULLs, the
+last is open above, so the partitions are disjoint and together cover every row. Filters applied afterwards (the
 cursor's ``modified > ...``) are pushed into each partition's SQL.
 """
 
@@ -25,24 +25,20 @@ PARTITION_COLUMNS = {"film_work": "id", "person": "id", "genre": "id",
 
 
 def range_bounds(depth: int = 1) -> list[str]:
-    """Sorted prefixes cutting hex ids into 16 ** depth ranges, plus the end bound 'g'."""
+    """The UUIDs between the 16 ** depth ranges, in order."""
     prefixes = [""]
     for _ in range(depth):
         prefixes = [p + h for p in prefixes for h in HEX]
-    return prefixes + ["g"]
+    return [f"{p:0<8}-0000-0000-0000-000000000000" for p in prefixes[1:]]
 
 
 def id_range_predicates(column: str, depth: int = 1) -> list[str]:
-    """WHERE clauses splitting a table into disjoint partitions covering all rows.
-
-    ``depth`` leading hex characters give 16 ** depth ranges (each range also
-    holds the few ids with other characters that sort inside it); one more
-    partition takes NULLs and ids sorting outside all ranges.
-    """
+    """WHERE clauses splitting a table into 16 ** depth disjoint partitions covering all rows."""
     q = f'"{column}"'
     bounds = range_bounds(depth)
-    ranges = [f"{q} >= '{lo}' AND {q} < '{hi}'" for lo, hi in zip(bounds, bounds[1:])]
-    return ranges + [f"{q} IS NULL OR {q} < '{bounds[0]}' OR {q} >= '{bounds[-1]}'"]
+    return [f"{q} IS NULL OR {q} < '{bounds[0]}'",
+            *(f"{q} >= '{low}' AND {q} < '{high}'" for low, high in zip(bounds, bounds[1:])),
+            f"{q} >= '{bounds[-1]}'"]
 
 
 def read_table(spark: SparkSession, url: str, table: str, db_schema: str | None = None,
@@ -61,7 +57,7 @@ def read_catalog(spark: SparkSession, url: str, db_schema: str | None = "content
                  fetchsize: int = 10_000, depth: int = 1) -> Catalog:
     """A :class:`Catalog` whose tables come from the database at ``url``.
 
-    ``depth=2`` reads each table in 257 partitions instead of 17, for large tables.
+    ``depth=2`` reads each table in 256 partitions instead of 16, for large tables.
     """
     return Catalog(spark, overrides={t: read_table(spark, url, t, db_schema, properties, fetchsize, depth)
                                      for t in tables})

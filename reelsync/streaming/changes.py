@@ -16,6 +16,7 @@ state when redeliveries are known to arrive within it.
 
 from __future__ import annotations
 
+import json
 import logging
 import time
 from collections.abc import Callable
@@ -48,12 +49,24 @@ def read_changes(spark: SparkSession, path: str, max_files_per_trigger: int | No
     reader = spark.readStream.schema(CHANGE_FEED)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if path.endswith(".parquet"):
+    if _is_file(spark, path):
         folder, _, name = path.rstrip("/").rpartition("/")
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """Asks the path's own file system; tables are often folders with a file's name."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return system.exists(location) and system.getFileStatus(location).isFile()
+
+
+def _query_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gave the query of this checkpoint; a reset checkpoint gets another."""
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+
+
 def sync_batch(catalog_factory: Callable[[], Catalog], target: Target, collection: str,
                batch: DataFrame, token: str) -> None:
     """Rebuild and upsert the documents of ``collection`` that one batch of change records touches."""
@@ -75,7 +88,7 @@ def start_sync_stream(changes: DataFrame, catalog_factory: Callable[[], Catalog]
     "30 seconds"}`` for a service, ``{"availableNow": True}`` to catch up and stop.
     """
     def handle(batch: DataFrame, epoch: int) -> None:
-        sync_batch(catalog_factory, target, collection, batch, f"{checkpoint}#{epoch}")
+        sync_batch(catalog_factory, target, collection, batch, f"{_query_id(target.spark, checkpoint)}#{epoch}")
 
     writer = (changes.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
               .queryName(f"sync_{collection}_{abs(hash(checkpoint)) % 10**8}"))

@@ -21,13 +21,11 @@ def data_dir(name: str) -> str:
 def spark():
     scratch = tempfile.mkdtemp(prefix="reelsync-tests-")
     session = build_session("local[4]", "reelsync-tests", {
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "8", "spark.checkpoint.dir": os.path.join(scratch, "shared"),
         "spark.ui.enabled": "false",
         "spark.sql.streaming.checkpointLocation": os.path.join(scratch, "streams"),
     })
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "shared"))
     yield session
 
 

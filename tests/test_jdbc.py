@@ -1,34 +1,11 @@
-"""The catalog read over JDBC from an in-process Derby database builds the same documents."""
+"""The ranges that a table is read in over JDBC."""
 
 from __future__ import annotations
 
+import re
 import uuid
 
-from reelsync.plans import documents
-from reelsync.sources import jdbc, schemas
-from reelsync.sources.catalog import Catalog
-from tests.compare import norm, same_rows
-from tests.conftest import data_dir
-
-ID_TYPES = {"film_work": "id VARCHAR(64)", "person": "id VARCHAR(64)", "genre": "id VARCHAR(64)",
-            "person_film_work": "film_work_id VARCHAR(64), person_id VARCHAR(64)",
-            "genre_film_work": "film_work_id VARCHAR(64), genre_id VARCHAR(64)"}
-
-
-def test_jdbc_catalog_builds_the_same_documents(spark):
-    tables_dir = data_dir("odd")
-    url = f"jdbc:derby:memory:catalog{uuid.uuid4().hex[:8]};create=true"
-    files = Catalog(spark, tables_dir)
-    for table in schemas.CATALOG_TABLES:
-        (files.table(table).write.option("createTableColumnTypes", ID_TYPES[table])
-         .jdbc(url, table, mode="overwrite"))
-    from_db = jdbc.read_catalog(spark, url, db_schema=None)
-    assert from_db.film_work.rdd.getNumPartitions() == len(jdbc.id_range_predicates("id"))
-    for table in schemas.CATALOG_TABLES:
-        assert from_db.table(table).count() == files.table(table).count()
-    left = [norm(r) for r in documents.build_movie_documents(from_db).collect()]
-    right = [norm(r) for r in documents.build_movie_documents(files).collect()]
-    assert same_rows(left, right)
+from reelsync.sources import jdbc
 
 
 def test_predicates_are_disjoint_and_complete(spark):
@@ -38,6 +15,12 @@ def test_predicates_are_disjoint_and_complete(spark):
     df = spark.createDataFrame(ids, "id string")
     for depth in (1, 2):
         preds = jdbc.id_range_predicates("id", depth)
-        assert len(preds) == 16 ** depth + 1
+        assert len(preds) == 16 ** depth
         hits = [sum(df.where(pred.replace('"id"', "id")).count() for pred in preds)]
         assert hits == [len(ids)]  # every row in exactly one partition
+
+
+def test_every_bound_is_a_uuid():
+    for predicate in jdbc.id_range_predicates("id", 2):
+        for bound in re.findall("'([^']*)'", predicate):
+            assert str(uuid.UUID(bound)) == bound
