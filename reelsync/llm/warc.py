@@ -276,7 +276,7 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     pages = table(spark, tables_dir, "pages")
     path = fresh_workspace(spark, "pages-warc")
-    write_archive(page_records(pages), path)
+    write_archive(page_records(pages), path, compression="gzip")
     responses = (read_archive(spark, path).where("record_type = 'response'")
                  .withColumn("payload_bytes", F.length("payload").cast("long"))
                  .withColumn("payload_digest", F.sha2("payload", 256)))
