@@ -19,6 +19,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelsync.functions.ids import canonical_id
 from reelsync.functions.timestamps import latest, legacy_movie_modified
 from reelsync.operators import nest
 from reelsync.sources.catalog import Catalog
@@ -83,6 +84,29 @@ def changed_person_keys(cat: Catalog, since) -> DataFrame:
     return nest.person_keys(cat).join(own.unionByName(via_films).distinct(), "pid", "left_semi")
 
 
+def newly_linked_keys(cat: Catalog, collection: str, since) -> DataFrame:
+    """Ids of the documents of ``collection`` that a link created after ``since`` adds to.
+
+    Movies gain credits and genres, persons gain credits. A genre document does not
+    list its films: it is new when all of its links are. Links count where both ends exist.
+    """
+    def links(table: str, target: str, targets: DataFrame, created_after) -> DataFrame:
+        rows = cat.table(table) if created_after is None else cat.table(table).where(after("created", created_after))
+        key = targets.columns[0]
+        return (rows.select(canonical_id("film_work_id").alias("fid"), canonical_id(target).alias(key), "created")
+                .join(targets, key, "left_semi").join(nest.film_keys(cat), "fid", "left_semi"))
+
+    if collection == "genres":
+        first = links("genre_film_work", "genre_id", nest.genre_keys(cat), None).groupBy("gid").agg(
+            F.min("created").alias("first"))
+        return first.where(after("first", since)).select("gid")
+    credits = links("person_film_work", "person_id", nest.person_keys(cat), since)
+    if collection == "persons":
+        return credits.select("pid").distinct()
+    return credits.select("fid").union(
+        links("genre_film_work", "genre_id", nest.genre_keys(cat), since).select("fid")).distinct()
+
+
 def changed_credit_rows(cat: Catalog, since) -> DataFrame:
     """Credit rows (both ends existing) passing the legacy pre-grouping filter.
 
@@ -93,14 +117,14 @@ def changed_credit_rows(cat: Catalog, since) -> DataFrame:
     return pairs.where(after(latest(F.col("person_modified"), F.col("film_modified")), since))
 
 
-def film_change_times(cat: Catalog) -> DataFrame:
-    """Per film: id, fk, film_modified, people_modified, genres_modified, modified.
+def film_change_times(cat: Catalog, ids: DataFrame | None = None) -> DataFrame:
+    """Per film (of ``ids`` when given): id, fk, film_modified, people_modified, genres_modified, modified.
 
     Only the ``max`` aggregates of :func:`nest.people_by_role_agg`, so no arrays are built.
     """
-    f = nest.films(cat)
-    pm = nest.credited_people(cat).groupBy("fid").agg(F.max("person_modified").alias("people_modified"))
-    gm = nest.linked_genres(cat).groupBy("fid").agg(F.max("genre_modified").alias("genres_modified"))
+    f = nest.restrict(nest.films(cat), "id", ids)
+    pm = nest.restrict(nest.credited_people(cat), "fid", ids).groupBy("fid").agg(F.max("person_modified").alias("people_modified"))
+    gm = nest.restrict(nest.linked_genres(cat), "fid", ids).groupBy("fid").agg(F.max("genre_modified").alias("genres_modified"))
     joined = (f.join(pm, f.fk == pm.fid, "left").drop("fid")
               .join(gm, f.fk == gm.fid, "left").drop("fid"))
     fm, p, g = F.col("modified"), F.col("people_modified"), F.col("genres_modified")

@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelsync.functions.json import document_source
+from reelsync.functions.json import document_source, normal_json
 from reelsync.operators.validate import MOVIE_FIELDS, unknown_fields
-from reelsync.sources.schemas import MOVIE_DOCUMENT
+from reelsync.sinks.actions import to_actions
+from reelsync.sources.schemas import MOVIE_DOCUMENT, PERSON_DOCUMENT
 
 
 def strict_violations(snapshot: DataFrame) -> DataFrame:
@@ -83,7 +84,43 @@ def reconcile(snapshot: DataFrame, rebuilt: DataFrame) -> DataFrame:
 
 
 def stale_documents(snapshot: DataFrame, change_times: DataFrame) -> DataFrame:
-    """Snapshot documents indexed before their film's latest change: doc_id, indexed_at, modified."""
-    snap = snapshot.select(F.lower("doc_id").alias("doc_id"), "indexed_at")
-    times = change_times.select(F.col("id").alias("doc_id"), "modified")
-    return snap.join(times, "doc_id").where(F.col("indexed_at") < F.col("modified"))
+    """Snapshot documents indexed before the latest change of their entity: doc_id, indexed_at, modified."""
+    times = change_times.select("id", "modified")
+    return (snapshot.join(times, F.lower("doc_id") == F.col("id")).where(F.col("indexed_at") < F.col("modified"))
+            .select("doc_id", "indexed_at", "modified"))
+
+
+def repairs(snapshot: DataFrame, documents: DataFrame, collection: str) -> DataFrame:
+    """Index actions that turn the stored documents of a collection into ``documents``; right ones get none.
+
+    ``_index, _id, _source``: a missing or wrong document is sent whole, and one
+    that should not be there is deleted (``_source`` is null).
+    """
+    stored = snapshot.select(F.col("doc_id").alias("_id"), normal_json("source").alias("stored"))
+    wanted = to_actions(documents, collection).withColumn("wanted", normal_json("_source"))
+    return (stored.join(wanted, "_id", "full_outer").where(F.col("_source").isNull() | ~_same(F.col("stored"), F.col("wanted")))
+            .select(F.lit(collection).alias("_index"), "_id", "_source"))
+
+
+def broken_references(movies: DataFrame, persons: DataFrame) -> DataFrame:
+    """References between the stored movies and persons that point nowhere or carry an old name.
+
+    ``collection, doc_id`` pointed to, ``problem`` (missing or renamed) and the
+    number of ``documents`` with such a reference.
+    """
+    movie = movies.select("doc_id", F.from_json("source", MOVIE_DOCUMENT).alias("d"))
+    person = persons.select("doc_id", F.from_json("source", PERSON_DOCUMENT).alias("d"))
+    people = [movie.select(F.lit("persons").alias("collection"), F.col("doc_id").alias("holder"), F.inline(f"d.{role}"))
+              for role in ("actors", "writers")]
+    films = person.select(F.lit("movies").alias("collection"), "doc_id", F.explode("d.films").alias("f")).select(
+        "collection", "doc_id", "f.id", "f.title")
+    references = people[0].union(people[1]).union(films).where("id IS NOT NULL")
+    known = (person.select(F.lit("persons").alias("collection"), F.col("doc_id").alias("id"), F.col("d.name").alias("current"))
+             .union(movie.select(F.lit("movies"), "doc_id", "d.title")).withColumn("found", F.lit(True)))
+    problem = (F.when(F.col("found").isNull(), "missing")
+               .when(~_same(F.col("name"), F.col("current")), "renamed"))
+    # a popular person is on the left, where its references can be split over tasks
+    broken = (references.join(known, ["collection", "id"], "left").withColumn("problem", problem)
+              .where("problem IS NOT NULL").select("collection", "id", "problem", "holder").distinct())
+    return (broken.groupBy("collection", F.col("id").alias("doc_id"), "problem")
+            .agg(F.count(F.lit(1)).alias("documents")))

@@ -79,6 +79,13 @@ def genre_keys(cat: Catalog) -> DataFrame:
     return genres(cat).select(F.col("gk").alias("gid")).where(F.col("gid").isNotNull())
 
 
+def restrict(df: DataFrame, key: str, ids: DataFrame | None) -> DataFrame:
+    """The rows of ``df`` whose ``key`` is in the one column of ``ids``; all of them without ``ids``."""
+    if ids is None:
+        return df
+    return df.join(ids.select(F.col(ids.columns[0]).alias(key)), key, "left_semi")
+
+
 # --------------------------------------------------------------------------- joins
 
 def credited_people(cat: Catalog) -> DataFrame:

@@ -69,18 +69,33 @@ def positions(df: DataFrame, order_cols: list[str], name: str = "position") -> D
         name, F.col("_before") + 1).drop("_before")
 
 
-def time_slices(df: DataFrame, time_col: str, size: int, name: str = "slice") -> DataFrame:
-    """slice = floor(rows with a strictly earlier ``time_col`` / size), from 0.
+def _slice_of_time(df: DataFrame, time_col: str, size: int) -> DataFrame:
+    """Each distinct time with its rows (``_n``) and ``slice``: rows with a strictly earlier time / size.
 
-    Rows with equal times always share a slice, so a slice can exceed ``size``
-    when a tie crosses its edge. Counting happens on the distinct times first
-    (a partial aggregation collapses a hot instant to one row), then the slice
-    of each time is joined back; adaptive execution splits a hot join key.
+    Counting happens on the distinct times, so a hot instant is one row.
     """
     per_time = df.groupBy(time_col).agg(F.count(F.lit(1)).alias("_n"))
     before = rows_before(per_time, [time_col], weight="_n", name="_before")
-    slice_of_time = before.select(time_col, F.floor(F.col("_before") / size).cast("long").alias(name))
-    return df.join(slice_of_time, time_col)
+    return before.select(time_col, "_n", F.floor(F.col("_before") / size).cast("long").alias("slice"))
+
+
+def time_slices(df: DataFrame, time_col: str, size: int) -> DataFrame:
+    """Adds ``slice`` = floor(rows with a strictly earlier ``time_col`` / size), from 0.
+
+    Rows with equal times always share a slice, so a slice can exceed ``size``
+    when a tie crosses its edge. The rows are read twice (to count times, and to
+    join the slices back), so they are written once first: pass narrow ones.
+    Adaptive execution splits a hot join key.
+    """
+    df = stage(df, "sliced")
+    return df.join(_slice_of_time(df, time_col, size).drop("_n"), time_col)
+
+
+def slice_ranges(df: DataFrame, time_col: str, size: int) -> DataFrame:
+    """One row per slice of :func:`time_slices`, in order: ``slice``, its ``first`` and ``last`` time."""
+    return (_slice_of_time(df, time_col, size).groupBy("slice")
+            .agg(F.min(F.unix_micros(time_col)).alias("first"), F.max(F.unix_micros(time_col)).alias("last"))
+            .orderBy("slice"))
 
 
 def nearest_rank_bounds(df: DataFrame, time_col: str, size: int) -> DataFrame:

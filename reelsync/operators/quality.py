@@ -2,57 +2,68 @@
 
 from __future__ import annotations
 
-import functools
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from reelsync.functions.ids import canonical_id
 from reelsync.operators import nest
+from reelsync.sinks.staging import stage
 from reelsync.sources.catalog import Catalog
 from reelsync.sources.schemas import CATALOG_TABLES, ID_COLUMNS
 
 
-def split_valid_ids(df: DataFrame, id_columns: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
-    """(kept, rejected): kept rows have every id column valid, lower-cased; rejected carry a reason."""
-    checks = {c: canonical_id(c) for c in id_columns}
-    reasons = F.array_compact(F.array(*[
+def id_problems(id_columns: tuple[str, ...]) -> Column:
+    """What is wrong with a row's ids, one text each; empty for a usable row."""
+    return F.array_compact(F.array(*[
         F.when(F.col(c).isNull(), F.lit(f"{c} is null"))
-        .when(checks[c].isNull(), F.lit(f"{c} is not a UUID")) for c in id_columns]))
-    marked = df.withColumn("_reasons", reasons)
-    kept = marked.where(F.size("_reasons") == 0).drop("_reasons")
-    for c in id_columns:
-        kept = kept.withColumn(c, F.lower(c))
-    rejected = marked.where(F.size("_reasons") > 0).withColumnRenamed("_reasons", "reasons")
-    return kept, rejected
-
-
-def ingest(cat: Catalog, out: str | None = None) -> DataFrame:
-    """Read the five catalog tables with their declared schemas and split off rows with bad ids.
-
-    With ``out``, clean tables are written to ``out/clean/<table>`` and rejected
-    rows (as JSON, with table and reasons) to ``out/rejected``. Returns one row
-    per table: table_name, rows_read, rows_kept, rows_rejected, counted in one
-    pass per table.
+        .when(canonical_id(c).isNull(), F.lit(f"{c} is not a UUID")) for c in id_columns]))
+
+
+def ingest(cat: Catalog, out: str) -> DataFrame:
+    """Read the five catalog tables with their declared schemas and set rows with bad ids aside.
+
+    Each table is read once and written to ``out/<table>``: usable rows, with ids in
+    lower case, below ``kept=true``, the others as they are below ``kept=false`` with
+    their ``reasons``. Returns table_name, rows_read, rows_kept and rows_rejected,
+    counted during the write.
     """
     reports = []
     for name in CATALOG_TABLES:
-        df = cat.table(name)
-        kept, rejected = split_valid_ids(df, ID_COLUMNS[name])
-        if out:
-            kept.write.mode("overwrite").parquet(f"{out}/clean/{name}")
-            (rejected.select(F.lit(name).alias("table_name"), "reasons",
-                             F.to_json(F.struct(*df.columns)).alias("row"))
-             .write.mode("append").parquet(f"{out}/rejected"))
-        ok = functools.reduce(lambda a, b: a & b, [canonical_id(c).isNotNull() for c in ID_COLUMNS[name]])
-        reports.append(df.agg(F.count(F.lit(1)).alias("rows_read"),
-                              F.count(F.when(ok, 1)).alias("rows_kept"))
-                       .select(F.lit(name).alias("table_name"), "rows_read", "rows_kept",
-                               (F.col("rows_read") - F.col("rows_kept")).alias("rows_rejected")))
-    result = reports[0]
-    for r in reports[1:]:
-        result = result.unionByName(r)
-    return result
+        ids = ID_COLUMNS[name]
+        marked = cat.table(name).withColumn("reasons", id_problems(ids)).withColumn("kept", F.size("reasons") == 0)
+        marked = marked.withColumns({c: F.when(F.col("kept"), F.lower(c)).otherwise(F.col(c)) for c in ids})
+        counts = Observation(f"ingest-{name}")
+        (marked.observe(counts, F.count(F.lit(1)).alias("read"), F.count_if("kept").alias("kept"))
+         .write.mode("overwrite").partitionBy("kept").parquet(f"{out}/{name}"))
+        read, kept = counts.get["read"], counts.get["kept"]
+        reports.append((name, read, kept, read - kept))
+    return cat.spark.createDataFrame(
+        reports, "table_name string, rows_read bigint, rows_kept bigint, rows_rejected bigint")
+
+
+def clean_credits(cat: Catalog) -> tuple[DataFrame, DataFrame]:
+    """The credits of existing films and persons, one row each, and the dangling ones with a reason.
+
+    Roles that are a movie role but for case and surrounding white space become that
+    role, so documents count them. ``copies`` says how many stored rows a row stands for.
+    """
+    role = F.regexp_extract("role", rf"\A[ \t\r\n]*((?i:{'|'.join(nest.MOVIE_ROLES)}))[ \t\r\n]*\z", 1)
+    stored = (cat.person_film_work.groupBy("film_work_id", "person_id", "role")
+              .agg(F.min("created").alias("created"), F.count(F.lit(1)).alias("copies"))
+              .withColumns({"fid": canonical_id("film_work_id"), "pid": canonical_id("person_id")}))
+    films = nest.film_keys(cat).distinct().withColumn("film", F.lit(True))
+    persons = nest.person_keys(cat).distinct().withColumn("person", F.lit(True))
+    checked = stage(stored.join(films, "fid", "left").join(persons, "pid", "left"), "credits")
+    found = F.col("film").isNotNull() & F.col("person").isNotNull()
+    clean = (checked.where(found)
+             .groupBy(F.col("fid").alias("film_work_id"), F.col("pid").alias("person_id"),
+                      F.when(role != "", F.lower(role)).otherwise(F.col("role")).alias("role"))
+             .agg(F.min("created").alias("created"), F.sum("copies").alias("copies")))
+    reason = F.concat_ws(" and ", F.when(F.col("film").isNull(), "no such film"),
+                         F.when(F.col("person").isNull(), "no such person"))
+    dangling = checked.where(~found).select("film_work_id", "person_id", "role", "created", "copies",
+                                            reason.alias("reason"))
+    return clean, dangling
 
 
 def orphan_links(cat: Catalog) -> DataFrame:

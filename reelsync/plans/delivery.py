@@ -19,6 +19,8 @@ from reelsync.plans.oracle_sql import (FILM_CHANGE_TIMES, GENRE_DOCS, LATEST_CUR
                                        PARSED_CURSORS, PERSON_DOCS, UUID_RE, with_views)
 from reelsync.session import fresh_workspace
 from reelsync.sinks.actions import to_actions, write_bulk_files
+from reelsync.sinks.staging import stage
+from reelsync.sinks.store import quarantine
 from reelsync.sources.catalog import Catalog
 from reelsync.sources.cursors import cursor_values
 from reelsync.sources.schemas import DOCUMENTS, STATE_KEYS
@@ -117,7 +119,7 @@ def upsert_movies_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The index after merging one incremental movies cycle into its snapshot by id."""
     cat = Catalog(spark, tables_dir)
     since = cursor_values(cat.sync_cursor)[STATE_KEYS["movies"]]
-    delta = cycle_documents(cat, "movies", since)
+    delta = stage(cycle_documents(cat, "movies", since), "movies-delta")
     return index_checks.merge_into_index(cat.index_snapshot, delta, "movies")
 
 
@@ -132,7 +134,37 @@ def reconcile_movies_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stale_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Index documents written before the latest change of their film, people or genres."""
     cat = Catalog(spark, tables_dir)
-    return index_checks.stale_documents(cat.index_snapshot, changes.film_change_times(cat))
+    found = index_checks.stale_documents(cat.index_snapshot, changes.film_change_times(cat))
+    return found.withColumn("doc_id", F.lower("doc_id"))
+
+
+def person_stale_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Person documents of the index written before the latest change of the person or a credited film."""
+    cat = Catalog(spark, tables_dir)
+    return index_checks.stale_documents(cat.person_snapshot, selection.person_change_times(cat))
+
+
+def broken_references(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """References between indexed movies and persons that point nowhere or carry an old name."""
+    cat = Catalog(spark, tables_dir)
+    return index_checks.broken_references(cat.index_snapshot, cat.person_snapshot)
+
+
+def repair_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The actions that bring indexed movies and persons in line with the catalog, also as bulk files."""
+    cat = Catalog(spark, tables_dir)
+    out = fresh_workspace(spark, "repair")
+    parts = []
+    for collection, snapshot in (("movies", cat.index_snapshot), ("persons", cat.person_snapshot)):
+        built = selection.selected_documents(cat, collection, None)
+        checked = stage(validate.with_errors(built, collection), f"{collection}-checked")
+        quarantine(out, checked, collection)
+        parts.append(index_checks.repairs(snapshot, checked.where(F.size("errors") == 0), collection))
+    actions = stage(parts[0].union(parts[1]), "repairs")
+    write_bulk_files(actions, f"{out}/bulk")
+    return actions.select(F.col("_index").alias("index_name"), F.col("_id").alias("doc_id"),
+                          F.when(F.col("_source").isNull(), "delete").otherwise("index").alias("action"),
+                          F.col("_source").alias("source"))
 
 
 # --------------------------------------------------------------------------- reference SQL
@@ -241,6 +273,29 @@ FROM md WHERE (CASE WHEN (SELECT cursor FROM cursors WHERE state_key = 'movies_t
   AND len({MOVIE_ERRORS_SQL}) = 0
 """
 
+PERSON_STALE_DOCUMENTS_SQL = with_views(PERSON_DOCS) + """
+SELECT s.doc_id, s.indexed_at, pd.modified
+FROM person_snapshot s JOIN pd ON pd.id = lower(s.doc_id)
+WHERE s.indexed_at < pd.modified
+"""
+
+BROKEN_REFERENCES_SQL = """
+WITH held AS (
+  SELECT 'persons' AS collection, doc_id AS holder, unnest(json_extract(source, '$.actors[*]') || json_extract(source, '$.writers[*]')) AS r
+  FROM index_snapshot
+  UNION ALL SELECT 'movies', doc_id, unnest(json_extract(source, '$.films[*]')) FROM person_snapshot),
+known AS (
+  SELECT 'persons' AS collection, doc_id, source ->> '$.name' AS name FROM person_snapshot
+  UNION ALL SELECT 'movies', doc_id, source ->> '$.title' FROM index_snapshot),
+problems AS (
+  SELECT h.collection, h.r ->> '$.id' AS id, h.holder,
+         CASE WHEN k.doc_id IS NULL THEN 'missing'
+              WHEN k.name IS DISTINCT FROM coalesce(h.r ->> '$.name', h.r ->> '$.title') THEN 'renamed' END AS problem
+  FROM held h LEFT JOIN known k ON k.collection = h.collection AND k.doc_id = h.r ->> '$.id')
+SELECT collection, id AS doc_id, problem, count(DISTINCT holder) AS documents
+FROM problems WHERE id IS NOT NULL AND problem IS NOT NULL GROUP BY ALL
+"""
+
 STALE_DOCUMENTS_SQL = with_views(FILM_CHANGE_TIMES) + """
 SELECT lower(s.doc_id) AS doc_id, s.indexed_at, flc.modified
 FROM index_snapshot s JOIN flc ON flc.id = lower(s.doc_id)

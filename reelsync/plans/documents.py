@@ -23,12 +23,6 @@ GENRE_COLUMNS = ["id", "name", "description"]
 PERSON_COLUMNS = ["id", "name", "films"]
 
 
-def _restrict(df: DataFrame, key: str, ids: DataFrame | None) -> DataFrame:
-    if ids is None:
-        return df
-    return df.join(ids.select(F.col(ids.columns[0]).alias(key)), key, "left_semi")
-
-
 def movie_parts(cat: Catalog, ids: DataFrame | None = None) -> DataFrame:
     """Films joined to their separately nested people and genres.
 
@@ -36,11 +30,9 @@ def movie_parts(cat: Catalog, ids: DataFrame | None = None) -> DataFrame:
     with every document field plus film_modified, people_modified and
     genres_modified.
     """
-    f = nest.films(cat)
-    if ids is not None:
-        f = f.join(ids.select(F.col(ids.columns[0]).alias("id")), "id", "left_semi")
-    people = nest.people_by_role_agg(_restrict(nest.credited_people(cat), "fid", ids))
-    genre = nest.genres_agg(_restrict(nest.linked_genres(cat), "fid", ids))
+    f = nest.restrict(nest.films(cat), "id", ids)
+    people = nest.people_by_role_agg(nest.restrict(nest.credited_people(cat), "fid", ids))
+    genre = nest.genres_agg(nest.restrict(nest.linked_genres(cat), "fid", ids))
     joined = (f.join(people, f.fk == people.fid, "left").drop("fid")
               .join(genre, f.fk == genre.fid, "left").drop("fid"))
     return joined.select(
@@ -70,9 +62,7 @@ def build_movie_documents(cat: Catalog, ids: DataFrame | None = None, compat: bo
 
 def build_genre_documents(cat: Catalog, ids: DataFrame | None = None) -> DataFrame:
     """One genre document per genre linked to at least one existing film."""
-    g = nest.genres(cat)
-    if ids is not None:
-        g = g.join(ids.select(F.col(ids.columns[0]).alias("gk")), "gk", "left_semi")
+    g = nest.restrict(nest.genres(cat), "gk", ids)
     used = nest.used_genre_keys(cat)
     return g.join(used, g.gk == used.gid, "left_semi").select("id", "name", "description", "modified")
 
@@ -88,7 +78,7 @@ def build_person_documents(cat: Catalog, ids: DataFrame | None = None,
     legacy two-way CASE for the per-film time.
     """
     rows = pairs if pairs is not None else nest.credit_pairs(cat)
-    rows = _restrict(rows, "pid", ids)
+    rows = nest.restrict(rows, "pid", ids)
     per_pair = nest.roles_per_credit_agg(rows)
     fm, pm = F.col("film_modified"), F.col("person_modified")
     pair_time = legacy_credit_modified(fm, pm) if compat else latest(fm, pm)

@@ -93,6 +93,15 @@ def ingest_catalog(spark: SparkSession, tables_dir: str, out: str | None = None)
     return quality.ingest(Catalog(spark, tables_dir), out or fresh_workspace(spark, "ingest"))
 
 
+def clean_credits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The credit table without dangling, repeated or misspelt credits; the dangling ones are set aside."""
+    clean, dangling = quality.clean_credits(Catalog(spark, tables_dir))
+    out = fresh_workspace(spark, "clean-credits")
+    dangling.write.parquet(f"{out}/quarantine")
+    clean.write.parquet(f"{out}/person_film_work")
+    return spark.read.parquet(f"{out}/person_film_work")
+
+
 def orphan_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Link rows pointing at a film, person or genre the catalog does not hold."""
     return quality.orphan_links(Catalog(spark, tables_dir))
@@ -247,6 +256,16 @@ SELECT 'genre_film_work', count(*), count(*) FILTER (WHERE {_valid('film_work_id
 FROM genre_film_work
 """
 
+CLEAN_CREDITS_SQL = with_views() + """,
+named AS (
+  SELECT *, lower(trim(role, chr(32) || chr(9) || chr(10) || chr(13))) AS plain FROM person_film_work)
+SELECT f.k AS film_work_id, p.k AS person_id,
+       CASE WHEN plain IN ('actor', 'writer', 'director') THEN plain ELSE role END AS role,
+       min(n.created) AS created, count(*) AS copies
+FROM named n JOIN f ON f.k = lower(n.film_work_id) JOIN p ON p.k = lower(n.person_id)
+GROUP BY ALL
+"""
+
 ORPHAN_LINKS_SQL = with_views() + f""",
 links AS (
   SELECT 'person_film_work' AS table_name, film_work_id, person_id AS target_id,

@@ -44,34 +44,37 @@ def build_documents(cat: Catalog, collection: str, ids: DataFrame | None = None)
     raise ValueError(f"unknown collection {collection}")
 
 
-def staged_keys(cat: Catalog, collection: str, since, lookback=None) -> DataFrame:
-    """The affected keys of a cycle, written once to the shared folder.
+def selected_documents(cat: Catalog, collection: str, since, lookback=None) -> DataFrame:
+    """The documents a cycle from ``since`` delivers, each rebuilt whole from current rows.
 
-    The keys restrict every input of the build (films, credits, links); Spark
-    does not reuse a subplan across those restrictions, so they are pinned
-    instead of being recomputed per input.
+    With a cursor, the affected keys restrict every input of the build (films,
+    credits, links). Spark does not reuse a subplan across those restrictions,
+    so the keys are written once to the shared folder. Without one, every
+    document that has a change time is selected and no keys are needed.
     """
-    return stage(changed_keys(cat, collection, since, lookback), f"{collection}-keys")
-
-
-def selected_documents(cat: Catalog, collection: str, since, lookback=None) -> DataFrame:
-    """The documents a cycle from ``since`` delivers, each rebuilt whole from current rows."""
-    return build_documents(cat, collection, staged_keys(cat, collection, since, lookback))
+    if since is None:
+        return build_documents(cat, collection).where(F.col("modified").isNotNull())
+    return build_documents(cat, collection, stage(changed_keys(cat, collection, since, lookback),
+                                                  f"{collection}-keys"))
 
 
 def selected_times(cat: Catalog, collection: str, since) -> DataFrame:
     """id and modified of the selected documents, without building their nested fields."""
-    keys = changed_keys(cat, collection, since)
+    keys = None if since is None else stage(changed_keys(cat, collection, since), f"{collection}-keys")
     if collection == "movies":
-        times = changes.film_change_times(cat).select(F.col("id").alias("key"), "id", "modified")
+        times = changes.film_change_times(cat, keys)
     elif collection == "genres":
-        times = nest.genres(cat).select(F.col("gk").alias("key"), "id", "modified")
+        times = documents.build_genre_documents(cat, keys)
     else:
-        pairs = nest.credit_pairs(cat).join(keys.withColumnRenamed(keys.columns[0], "pid"), "pid", "left_semi")
-        return pairs.groupBy("pid").agg(
-            F.max(latest(F.col("film_modified"), F.col("person_modified"))).alias("modified")
-        ).select(F.col("pid").alias("id"), "modified")
-    return times.join(keys.withColumnRenamed(keys.columns[0], "key"), "key", "left_semi").select("id", "modified")
+        times = person_change_times(cat, keys)
+    return times.where(F.col("modified").isNotNull()).select("id", "modified")
+
+
+def person_change_times(cat: Catalog, ids: DataFrame | None = None) -> DataFrame:
+    """id and modified of each documented person (of ``ids`` when given)."""
+    pairs = nest.restrict(nest.credit_pairs(cat), "pid", ids)
+    return pairs.groupBy(F.col("pid").alias("id")).agg(
+        F.max(latest(F.col("film_modified"), F.col("person_modified"))).alias("modified"))
 
 
 # --------------------------------------------------------------------------- queries

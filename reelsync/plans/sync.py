@@ -25,13 +25,13 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from reelsync.functions.json import document_source
 from reelsync.functions.timestamps import from_micros
-from reelsync.operators import ordering
+from reelsync.operators import changes, ordering
 from reelsync.operators.validate import with_errors
 from reelsync.plans import selection
 from reelsync.session import fresh_workspace
-from reelsync.sinks.staging import stage
+from reelsync.sinks.actions import to_actions
+from reelsync.sinks.staging import staged
 from reelsync.sinks.store import Collection, CursorState, quarantine
 from reelsync.sources.catalog import Catalog
 from reelsync.sources.cursors import cursor_values
@@ -60,10 +60,16 @@ class CycleReport:
 
 
 class Target:
-    """The collections, cursor state and quarantine of one deployment, below ``root``."""
+    """The collections, cursor state and quarantine of one deployment, below ``root``.
 
-    def __init__(self, spark: SparkSession, root: str, seed_cursors: DataFrame | None = None):
-        self.spark, self.root = spark, root
+    ``index`` also sends each cycle's documents to a search index: it takes the
+    index actions (see :func:`reelsync.sinks.bulk.deliver_bulk`) and raises if
+    the index does not accept them all.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, seed_cursors: DataFrame | None = None,
+                 index: Callable[[DataFrame], None] | None = None):
+        self.spark, self.root, self.index = spark, root, index
         self.state = CursorState(spark, root, seed_cursors)
 
     def collection(self, name: str) -> Collection:
@@ -81,11 +87,12 @@ def deliver(target: Target, collection: str, docs: DataFrame, since: dt.datetime
     The validated documents go straight into the collection's next batch
     folder, uncommitted; counts, the fail check and the quarantine read that
     folder, so validation, write and cursor see the same rows even if the
-    tables change meanwhile or an executor is lost. ``token`` makes the write
+    tables change meanwhile or an executor is lost. A search index gets the
+    valid ones before the commit, so what it refuses is neither committed nor
+    passed by the cursor. ``token`` makes the write
     idempotent (a replayed stream epoch is skipped); streams keep their progress
     in their checkpoint and pass ``save_cursor=False``.
     """
-    spark = target.spark
     key = STATE_KEYS[collection]
     report = CycleReport(collection, key, since, since, 0, 0, 0)
     store = target.collection(collection)
@@ -105,10 +112,9 @@ def deliver(target: Target, collection: str, docs: DataFrame, since: dt.datetime
     if stats["bad"] and on_invalid == "fail":
         raise InvalidDocuments(f"{stats['bad']} invalid {collection} documents; nothing written")
     if stats["bad"]:
-        fields = DOCUMENTS[collection].fieldNames()
-        quarantine(spark, target.root, written.where(F.size("errors") > 0)
-                   .select(F.lit(collection).alias("collection"), "id", "errors",
-                           document_source(fields).alias("document")))
+        quarantine(target.root, written, collection)
+    if target.index:
+        target.index(to_actions(written.where(F.size("errors") == 0), collection))
     store.commit(pending, stats["n"] - stats["bad"], token)
     report.batch, report.written = pending.batch, stats["n"] - stats["bad"]
     after = max([t for t in (since, from_micros(stats["top"])) if t is not None], default=None)
@@ -124,11 +130,13 @@ def run_cycle(cat: Catalog, target: Target, collection: str, lookback: dt.timede
               on_invalid: str = "quarantine") -> CycleReport:
     """One incremental cycle of ``collection`` from its saved cursor."""
     since = target.cursor(collection)
-    keys = selection.staged_keys(cat, collection, since, lookback)
-    if keys.isEmpty():  # nothing changed: no build, no write, the cursor stays
-        return CycleReport(collection, STATE_KEYS[collection], since, since, 0, 0, 0)
-    docs = selection.build_documents(cat, collection, keys)
-    return deliver(target, collection, docs, since, on_invalid)
+    if since is None:
+        return deliver(target, collection, selection.selected_documents(cat, collection, None), None, on_invalid)
+    changed = selection.changed_keys(cat, collection, since, lookback)
+    with staged(changed, f"{collection}-keys", target.root) as keys:
+        if keys.isEmpty():  # nothing changed: no build, no write, the cursor stays
+            return CycleReport(collection, STATE_KEYS[collection], since, since, 0, 0, 0)
+        return deliver(target, collection, selection.build_documents(cat, collection, keys), since, on_invalid)
 
 
 def rebuild(cat: Catalog, target: Target, collection: str, on_invalid: str = "quarantine") -> CycleReport:
@@ -149,19 +157,34 @@ def backfill(cat: Catalog, target: Target, collection: str = "movies",
     """
     since = target.cursor(collection)
     docs = selection.selected_documents(cat, collection, since)
-    sliced = stage(ordering.time_slices(docs, "modified", slice_size), f"{collection}-slices", target.root)
-    last = sliced.agg(F.max("slice")).first()[0]
+    in_order = docs.repartitionByRange("modified", "id").sortWithinPartitions("modified")
     reports = []
-    for s in range(0 if last is None else last + 1):
-        if max_slices is not None and len(reports) >= max_slices:
-            break
-        part = sliced.where(F.col("slice") == s).drop("slice")
-        report = deliver(target, collection, part, target.cursor(collection), on_invalid)
-        if report.selected:  # a tie wider than a slice leaves slice numbers unused
+    with staged(in_order, f"{collection}-backfill", target.root) as docs:
+        for part in ordering.slice_ranges(docs, "modified", slice_size).toLocalIterator():
+            if max_slices is not None and len(reports) >= max_slices:
+                break
+            first, last = (F.timestamp_micros(F.lit(part[end])) for end in ("first", "last"))
+            # files are in order of time, so a slice reads its own row groups alone
+            report = deliver(target, collection, docs.where(F.col("modified").between(first, last)), since, on_invalid)
+            since = report.cursor_after
             reports.append(report)
     return reports
 
 
+def deliver_new_links(cat: Catalog, target: Target, on_invalid: str = "quarantine") -> list[CycleReport]:
+    """Deliver the documents that gained a credit or genre link after their collection's cursor.
+
+    A new link moves no change time, so ordinary cycles miss it. The cursors stay as they are.
+    """
+    reports = []
+    for collection in DOCUMENTS:
+        since = target.cursor(collection)
+        with staged(changes.newly_linked_keys(cat, collection, since), f"{collection}-links", target.root) as keys:
+            reports.append(deliver(target, collection, selection.build_documents(cat, collection, keys), since,
+                                   on_invalid, save_cursor=False))
+    return reports
+
+
 def sync_all(cat: Catalog | Callable[[], Catalog], target: Target, on_invalid: str = "quarantine",
              retries: int = 1, backoff: float = 0.1, sleep: Callable = time.sleep) -> list[CycleReport]:
     """One cycle of each collection, side by side; a failure in one does not hold back the others.
@@ -192,9 +215,11 @@ def sync_all(cat: Catalog | Callable[[], Catalog], target: Target, on_invalid: s
 
 def run_forever(catalog_factory: Callable[[], Catalog], target: Target, interval: float = 30.0,
                 max_cycles: int | None = None, retries: int = 8, backoff: float = 0.1,
-                sleep: Callable = time.sleep) -> list[list[CycleReport]]:
+                sleep: Callable = time.sleep, compact_after: int = 100) -> list[list[CycleReport]]:
     """Run :func:`sync_all` every ``interval`` seconds, with ``retries`` for each collection.
 
+    A collection is compacted once ``compact_after`` cycles have written to it.
+
     ``catalog_factory()`` opens the source for each attempt (a fresh listing or
     connection). ``max_cycles=None`` never returns; only a bounded run keeps and
     returns its reports.
@@ -205,6 +230,9 @@ def run_forever(catalog_factory: Callable[[], Catalog], target: Target, interval
             sleep(interval)
         reports = sync_all(catalog_factory, target, retries=retries, backoff=backoff, sleep=sleep)
         cycle += 1
+        for store in map(target.collection, DOCUMENTS):
+            if len(store.live_batches()) >= compact_after:
+                store.compact()
         if max_cycles is not None:
             history.append(reports)
     return history
@@ -303,6 +331,15 @@ def sync_all_collections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports_frame(spark, [sync_all(cat, target)]).drop("cycle")
 
 
+def sync_new_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents delivered for credits and genre links added after the saved cursors, as JSON."""
+    cat = Catalog(spark, tables_dir)
+    target = _target(spark, cat, "new-links")
+    movies, genres, persons = (to_actions(_written(target, r.collection, r), r.collection)
+                               for r in deliver_new_links(cat, target))
+    return movies.union(genres).union(persons).toDF("index_name", "doc_id", "source")
+
+
 def continuous_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The service loop, run for two cycles back to back: the second finds nothing new."""
     cat = Catalog(spark, tables_dir)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelsync.functions.json import document_source, index_action
+from reelsync.functions.json import delete_action, document_source, index_action
 from reelsync.sources.schemas import DOCUMENTS
 
 
@@ -23,9 +23,10 @@ def to_actions(docs: DataFrame, collection: str) -> DataFrame:
 
 
 def bulk_lines(actions: DataFrame) -> DataFrame:
-    """One text row per action holding both NDJSON lines (action, then source)."""
-    return actions.select("_index", F.concat_ws("\n", index_action(F.col("_index"), F.col("_id")),
-                                                F.col("_source")).alias("value"))
+    """One text row per action holding its NDJSON lines: action and source, or a deletion without a source."""
+    target = F.col("_index"), F.col("_id")
+    action = F.when(F.col("_source").isNull(), delete_action(*target)).otherwise(index_action(*target))
+    return actions.select("_index", F.concat_ws("\n", action, F.col("_source")).alias("value"))
 
 
 def write_bulk_files(actions: DataFrame, path: str) -> None:

@@ -1,18 +1,12 @@
 """Bulk delivery of index actions to a search index, from the executors.
 
-A Python data source (``format("bulk_index")``) whose writer sends each
-partition's actions in bulk requests of ``batch_size`` actions (NDJSON: an
-action line, then the document). A request whose response reports a rejected
-item raises, failing the task and so the write, as the index client does.
-Connection errors are retried with exponential back-off.
-
-Two transports:
-
-* ``url``    - POST to ``<url>/_bulk`` of a live index.
-* ``folder`` - a stand-in for environments without an index: each request body
-  and the index's per-item answers are written to files below the folder (a
-  path every executor mounts), and the strict mapping (undeclared fields are
-  rejected, nested ones too) is enforced the way a strict index would.
+A Python data source (``format("bulk_index")``) whose writer posts each
+partition's actions to ``<url>/_bulk`` in requests of at most ``batch_size``
+actions and about ``MAX_BYTES`` bytes (NDJSON: an action line, then the
+document; a deletion is its action line alone). A request whose response reports
+a rejected item raises, failing the task and so the write. Connection errors are
+retried with exponential back-off. Actions replace whole documents by id, so a
+task that runs again does no harm.
 """
 
 from __future__ import annotations
@@ -20,28 +14,17 @@ from __future__ import annotations
 import json
 import sys
 import time
-import urllib.parse
 import urllib.request
-import uuid
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
 BATCH_SIZE = 10_000
+#: A request is sent once it holds this much; search indexes refuse much larger ones.
+MAX_BYTES = 10 << 20
 RETRIES = 8
 
-# What a strict mapping declares per collection: top-level fields, and the
-# fields of objects inside list fields.
-STRICT_MAPPINGS = {
-    "movies": {"fields": ["id", "title", "description", "imdb_rating", "genre", "actors", "actors_names",
-                          "writers", "writers_names", "director"],
-               "objects": {"genre": ["id", "name"], "actors": ["id", "name"], "writers": ["id", "name"]}},
-    "genres": {"fields": ["id", "name", "description"], "objects": {}},
-    "persons": {"fields": ["id", "name", "films"], "objects": {"films": ["id", "title", "roles"]}},
-}
-
 
 class BulkRejected(RuntimeError):
     """The index rejected at least one item of a bulk request."""
@@ -52,104 +35,50 @@ class BulkCommit(WriterCommitMessage):
         self.items, self.requests = items, requests
 
 
-def strict_errors(index: str, source: dict, mappings: dict) -> list[str]:
-    """Undeclared field paths of ``source`` under the strict mapping of ``index``."""
-    mapping = mappings.get(index)
-    if mapping is None:
-        return [f"no mapping for index {index}"]
-    errors = [k for k in source if k not in mapping["fields"]]
-    for name, allowed in mapping["objects"].items():
-        for obj in source.get(name) or []:
-            if isinstance(obj, dict):
-                errors += [f"{name}[].{k}" for k in obj if k not in allowed]
-    return sorted(set(errors))
-
-
-class HttpTransport:
-    def __init__(self, url: str, timeout: float = 60.0):
-        self.url, self.timeout = url.rstrip("/"), timeout
-
-    def send(self, body: bytes, actions: list) -> list[dict]:
-        request = urllib.request.Request(f"{self.url}/_bulk", data=body, method="POST",
-                                         headers={"Content-Type": "application/x-ndjson"})
-        with urllib.request.urlopen(request, timeout=self.timeout) as response:
-            answer = json.loads(response.read())
-        return answer.get("items", [])
-
-
-class FolderTransport:
-    """Writes each request body and the per-item answers below ``folder``."""
-
-    def __init__(self, folder: str, mappings: dict):
-        if folder.startswith("file:"):
-            folder = urllib.parse.urlparse(folder).path
-        self.folder, self.mappings = folder.rstrip("/"), mappings
-
-    def send(self, body: bytes, actions: list) -> list[dict]:
-        import os
-
-        items = []
-        for index, doc_id, source in actions:
-            problems = strict_errors(index, json.loads(source), self.mappings)
-            item = {"_index": index, "_id": doc_id, "status": 400 if problems else 201}
-            if problems:
-                item["error"] = {"type": "strict_dynamic_mapping_exception", "fields": problems}
-            items.append({"index": item})
-        os.makedirs(f"{self.folder}/requests", exist_ok=True)
-        os.makedirs(f"{self.folder}/responses", exist_ok=True)
-        name = uuid.uuid4().hex
-        with open(f"{self.folder}/requests/{name}.ndjson", "wb") as out:
-            out.write(body)
-        with open(f"{self.folder}/responses/{name}.json", "w", encoding="utf-8") as out:
-            for item in items:
-                out.write(json.dumps(item["index"], ensure_ascii=False) + "\n")
-        return items
+def action_lines(index: str, doc_id: str, source: str | None) -> bytes:
+    """The lines of one action; without a ``source`` it deletes the document."""
+    action = json.dumps({"delete" if source is None else "index": {"_index": index, "_id": doc_id}}, ensure_ascii=False)
+    return "".join(line + "\n" for line in (action, source) if line is not None).encode("utf-8")
 
 
 class BulkIndexWriter(DataSourceWriter):
     def __init__(self, options: dict):
-        self.url = options.get("url")
-        self.folder = options.get("folder")
+        self.url = options["url"].rstrip("/")
         self.batch_size = int(options.get("batch_size", BATCH_SIZE))
         self.retries = int(options.get("retries", RETRIES))
-        self.mappings = json.loads(options["mappings"]) if "mappings" in options else STRICT_MAPPINGS
-
-    def _transport(self):
-        if self.url:
-            return HttpTransport(self.url)
-        if self.folder:
-            return FolderTransport(self.folder, self.mappings)
-        raise ValueError("bulk_index needs a 'url' or a 'folder' option")
-
-    def _send(self, transport, actions: list) -> None:
-        lines = []
-        for index, doc_id, source in actions:
-            lines.append(json.dumps({"index": {"_index": index, "_id": doc_id}}, ensure_ascii=False))
-            lines.append(source)
-        body = ("\n".join(lines) + "\n").encode("utf-8")
+
+    def post(self, body: bytes) -> dict:
+        request = urllib.request.Request(f"{self.url}/_bulk", data=body, method="POST",
+                                         headers={"Content-Type": "application/x-ndjson"})
+        with urllib.request.urlopen(request, timeout=60) as response:
+            return json.loads(response.read())
+
+    def _send(self, lines: list[bytes]) -> None:
         for attempt in range(self.retries):
             try:
-                items = transport.send(body, actions)
+                answer = self.post(b"".join(lines))
                 break
-            except (ConnectionError, TimeoutError, OSError):
+            except OSError:  # also refused and timed-out connections
                 if attempt == self.retries - 1:
                     raise
                 time.sleep(0.1 * 2 ** attempt)
-        rejected = [i["index"] for i in items if i.get("index", {}).get("status", 500) >= 300]
+        results = [(kind, result) for item in answer["items"] for kind, result in item.items()]
+        # a document to delete may be gone already
+        rejected = [r for kind, r in results if r["status"] >= 300 and (kind, r["status"]) != ("delete", 404)]
         if rejected:
-            raise BulkRejected(f"{len(rejected)} of {len(actions)} items rejected, first: {rejected[0]}")
+            raise BulkRejected(f"{len(rejected)} of {len(lines)} items rejected, first: {rejected[0]}")
 
     def write(self, iterator) -> BulkCommit:
-        transport = self._transport()
-        batch, items, requests = [], 0, 0
+        lines, size, items, requests = [], 0, 0, 0
         for row in iterator:
-            batch.append((row["_index"], row["_id"], row["_source"]))
-            if len(batch) >= self.batch_size:
-                self._send(transport, batch)
-                items, requests, batch = items + len(batch), requests + 1, []
-        if batch:
-            self._send(transport, batch)
-            items, requests = items + len(batch), requests + 1
+            lines.append(action_lines(row["_index"], row["_id"], row["_source"]))
+            size, items = size + len(lines[-1]), items + 1
+            if len(lines) >= self.batch_size or size >= MAX_BYTES:
+                self._send(lines)
+                lines, size, requests = [], 0, requests + 1
+        if lines:
+            self._send(lines)
+            requests += 1
         return BulkCommit(items, requests)
 
 
@@ -167,29 +96,10 @@ class BulkIndexSource(DataSource):
         return BulkIndexWriter(self.options)
 
 
-def deliver_bulk(actions: DataFrame, url: str | None = None, folder: str | None = None,
-                 batch_size: int = BATCH_SIZE) -> None:
+def deliver_bulk(actions: DataFrame, url: str, batch_size: int = BATCH_SIZE) -> None:
     """Send ``actions`` (_index, _id, _source) in bulk from every partition; raises on rejected items."""
-    spark = actions.sparkSession
     # ship the writer's code with the task, so Python workers need not have the package installed
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    spark.dataSource.register(BulkIndexSource)
-    writer = actions.select("_index", "_id", "_source").write.format("bulk_index").mode("append")
-    writer = writer.option("batch_size", str(batch_size))
-    writer = writer.option("url", url) if url else writer.option("folder", folder)
-    writer.save()
-
-
-def bulk_index_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Deliver one sync cycle's index actions through the strict-mapping stand-in; item answers.
-
-    Returns index_name, doc_id, status per delivered item, read from the
-    answers the index gave.
-    """
-    from reelsync.plans.delivery import index_actions
-    from reelsync.session import fresh_workspace
-
-    folder = fresh_workspace(spark, "bulk-delivery")
-    deliver_bulk(index_actions(spark, tables_dir), folder=folder)
-    answers = spark.read.schema("_index string, _id string, status int").json(f"{folder}/responses")
-    return answers.select(F.col("_index").alias("index_name"), F.col("_id").alias("doc_id"), "status")
+    actions.sparkSession.dataSource.register(BulkIndexSource)
+    (actions.select("_index", "_id", "_source").write.format("bulk_index").mode("append")
+     .option("batch_size", str(batch_size)).option("url", url).save())

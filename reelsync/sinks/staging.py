@@ -9,16 +9,33 @@ survives lost executors.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from reelsync.session import shared_root
 
 
+def _new_folder(spark: SparkSession, label: str, root: str | None) -> str:
+    return f"{root or shared_root(spark) + '/reelsync'}/staging/{label}-{uuid.uuid4().hex[:12]}"
+
+
 def stage(df: DataFrame, label: str, root: str | None = None) -> DataFrame:
     """Write ``df`` once below ``root`` (default: the shared folder) and return it read back."""
-    spark = df.sparkSession
-    base = root or f"{shared_root(spark)}/reelsync"
-    path = f"{base}/staging/{label}-{uuid.uuid4().hex[:12]}"
+    path = _new_folder(df.sparkSession, label, root)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+@contextmanager
+def staged(df: DataFrame, label: str, root: str | None = None) -> Iterator[DataFrame]:
+    """As :func:`stage`, for work that ends with the block: its folder is deleted on the way out."""
+    spark = df.sparkSession
+    path = _new_folder(spark, label, root)
+    try:
+        df.write.parquet(path)
+        yield spark.read.parquet(path)
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

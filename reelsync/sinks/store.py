@@ -26,13 +26,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from reelsync.functions.json import document_source
 from reelsync.functions.timestamps import format_instant
-from reelsync.sources.schemas import SYNC_CURSOR
+from reelsync.sources.schemas import DOCUMENTS, SYNC_CURSOR
 
 LOG_SCHEMA = "generation bigint, batch bigint, write string, kind string, token string, documents bigint, committed_at timestamp"
 
 
-def _read_or_none(spark: SparkSession, path: str, schema) -> DataFrame | None:
+def read_or_none(spark: SparkSession, path: str, schema) -> DataFrame | None:
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as err:
@@ -72,7 +73,7 @@ class Collection:
 
     # ------------------------------------------------------------------ log
     def _log_frame(self) -> DataFrame | None:
-        return _read_or_none(self.spark, self.log_path, LOG_SCHEMA)
+        return read_or_none(self.spark, self.log_path, LOG_SCHEMA)
 
     def log(self) -> list:
         """Every commit-log row (for inspection; jobs only aggregate over the log)."""
@@ -198,6 +199,22 @@ class Collection:
         newest = data.groupBy(self.key).agg(F.max_by(F.struct(*fields), F.struct("batch", "write")).alias("d"))
         return newest.select("d.*")
 
+    def verdicts(self) -> DataFrame:
+        """Each id written since the last rebuild or compaction, and whether any of its documents was ``valid``."""
+        paths = self._live_paths()
+        rows = (self.spark.read.schema(self.stored).parquet(*paths) if paths
+                else self.spark.createDataFrame([], self.stored))
+        return rows.groupBy(self.key).agg(F.max(F.size("errors") == 0).alias("valid"))
+
+    def written_as(self, token: str) -> DataFrame:
+        """Every row, valid or not, of the committed write named ``token``; none if there is no such write."""
+        log = self._log_frame()
+        row = None if log is None else log.where(F.col("token") == token).first()
+        if row is None:
+            return self.spark.createDataFrame([], self.stored)
+        return self.spark.read.schema(self.stored).parquet(
+            f"{self._batch_path(row['generation'], row['batch'])}/write={row['write']}")
+
     def read_batch(self, batch: int, generation: int | None = None) -> DataFrame:
         """The valid documents of one committed batch."""
         return self._valid(self._live_paths(batch, generation)).select(*self.schema.fieldNames())
@@ -215,7 +232,7 @@ class CursorState:
         self.path = f"{root}/state/sync_cursor"
 
     def history(self) -> DataFrame | None:
-        saved = _read_or_none(self.spark, self.path, SYNC_CURSOR)
+        saved = read_or_none(self.spark, self.path, SYNC_CURSOR)
         if saved is None:
             return self.seed
         return saved if self.seed is None else self.seed.unionByName(saved)
@@ -231,13 +248,22 @@ class CursorState:
 QUARANTINE_SCHEMA = "collection string, id string, errors array<string>, document string, quarantined_at timestamp"
 
 
-def quarantine(spark: SparkSession, root: str, rejected: DataFrame) -> None:
-    """Append rejected documents (collection, id, errors, document JSON) to the side table."""
-    rejected.select("collection", "id", "errors", "document",
-                    F.current_timestamp().alias("quarantined_at")) \
-        .write.mode("append").parquet(f"{root}/quarantine")
+def quarantine(root: str, checked: DataFrame, collection: str) -> None:
+    """Append the documents of ``checked`` that have ``errors`` to the side table, as JSON with their paths.
+
+    A replayed cycle appends its documents again; :func:`read_quarantine` gives each once.
+    """
+    (checked.where(F.size("errors") > 0)
+     .select(F.lit(collection).alias("collection"), "id", "errors",
+             document_source(DOCUMENTS[collection].fieldNames()).alias("document"),
+             F.current_timestamp().alias("quarantined_at"))
+     .write.mode("append").parquet(f"{root}/quarantine"))
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    found = _read_or_none(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)
-    return found if found is not None else spark.createDataFrame([], QUARANTINE_SCHEMA)
+    """The rejected documents, with the time at which each was first set aside."""
+    found = read_or_none(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)
+    if found is None:
+        return spark.createDataFrame([], QUARANTINE_SCHEMA)
+    return found.groupBy("collection", "id", "errors", "document").agg(
+        F.min("quarantined_at").alias("quarantined_at"))

@@ -110,3 +110,7 @@ class Catalog:
     @property
     def index_snapshot(self) -> DataFrame:
         return self.table("index_snapshot")
+
+    @property
+    def person_snapshot(self) -> DataFrame:
+        return self.table("person_snapshot")

@@ -21,7 +21,8 @@ HEX = "0123456789abcdef"
 # The column each table is partitioned on.
 PARTITION_COLUMNS = {"film_work": "id", "person": "id", "genre": "id",
                      "person_film_work": "film_work_id", "genre_film_work": "film_work_id",
-                     "change_feed": "entity_id", "sync_cursor": "state_key", "index_snapshot": "doc_id"}
+                     "change_feed": "entity_id", "sync_cursor": "state_key", "index_snapshot": "doc_id",
+                     "person_snapshot": "doc_id"}
 
 
 def range_bounds(depth: int = 1) -> list[str]:

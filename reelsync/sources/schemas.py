@@ -36,6 +36,7 @@ TABLES: dict[str, T.StructType] = {
     "change_feed": CHANGE_FEED,
     "sync_cursor": SYNC_CURSOR,
     "index_snapshot": INDEX_SNAPSHOT,
+    "person_snapshot": INDEX_SNAPSHOT,
 }
 
 # Identifier columns of each catalog table; a row is only usable when all are valid.

@@ -31,6 +31,8 @@ from reelsync.plans.oracle_sql import GENRE_DOCS, MOVIE_DOCS, PERSON_DOCS, canon
 from reelsync.plans.selection import build_documents
 from reelsync.plans.sync import Target, deliver
 from reelsync.session import fresh_workspace
+from reelsync.sinks.staging import staged
+from reelsync.sinks.store import read_or_none
 from reelsync.sources.catalog import Catalog
 from reelsync.sources.schemas import CHANGE_FEED
 
@@ -70,25 +72,49 @@ def _query_id(spark: SparkSession, checkpoint: str) -> str:
 def sync_batch(catalog_factory: Callable[[], Catalog], target: Target, collection: str,
                batch: DataFrame, token: str) -> None:
     """Rebuild and upsert the documents of ``collection`` that one batch of change records touches."""
-    records = batch.select("entity", "entity_id").distinct().persist()
-    try:
-        cat = catalog_factory()
-        keys = AFFECTED[collection](cat, records)
-        docs = build_documents(cat, collection, keys)
-        deliver(target, collection, docs, None, token=token, save_cursor=False)
-    finally:
-        records.unpersist()
+    cat = catalog_factory()
+    affected = AFFECTED[collection](cat, batch.select("entity", "entity_id").distinct())
+    with staged(affected, f"{collection}-keys", target.root) as keys:
+        if not keys.isEmpty():
+            deliver(target, collection, build_documents(cat, collection, keys), None, token=token, save_cursor=False)
+
+
+REPORT_SCHEMA = ("collection string, batch string, records bigint, rebuilt bigint, written bigint, "
+                 "quarantined bigint")
+
+
+def report_batch(target: Target, collection: str, batch: DataFrame, token: str) -> None:
+    """Append what the write named ``token`` did with a batch to ``<root>/stream_reports``, once.
+
+    The counts come from the committed write, so a batch replayed after a crash gets the same report.
+    """
+    path = f"{target.root}/stream_reports/{collection}"
+    known = read_or_none(target.spark, path, REPORT_SCHEMA)
+    if known is not None and not known.where(F.col("batch") == token).isEmpty():
+        return
+    records = batch.select(F.count_distinct("seq").alias("records"))
+    counts = target.collection(collection).written_as(token).select(
+        F.count(F.lit(1)).alias("rebuilt"), F.count_if(F.size("errors") == 0).alias("written"),
+        F.count_if(F.size("errors") > 0).alias("quarantined"))
+    # one row each
+    (records.crossJoin(counts).select(F.lit(collection).alias("collection"), F.lit(token).alias("batch"), "*")
+     .write.mode("append").parquet(path))
 
 
 def start_sync_stream(changes: DataFrame, catalog_factory: Callable[[], Catalog], target: Target,
-                      collection: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+                      collection: str, checkpoint: str, trigger: dict | None = None,
+                      report: bool = False) -> StreamingQuery:
     """Start keeping ``collection`` current from the ``changes`` stream.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger``: ``{"processingTime":
     "30 seconds"}`` for a service, ``{"availableNow": True}`` to catch up and stop.
+    With ``report``, each micro-batch leaves a row of counts (see :func:`report_batch`).
     """
     def handle(batch: DataFrame, epoch: int) -> None:
-        sync_batch(catalog_factory, target, collection, batch, f"{_query_id(target.spark, checkpoint)}#{epoch}")
+        token = f"{_query_id(target.spark, checkpoint)}#{epoch}"
+        sync_batch(catalog_factory, target, collection, batch, token)
+        if report:
+            report_batch(target, collection, batch, token)
 
     writer = (changes.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
               .queryName(f"sync_{collection}_{abs(hash(checkpoint)) % 10**8}"))
@@ -98,7 +124,7 @@ def start_sync_stream(changes: DataFrame, catalog_factory: Callable[[], Catalog]
 def run_sync_streams(spark: SparkSession, feed_path: str, catalog_factory: Callable[[], Catalog],
                      target: Target, checkpoint_root: str, trigger: dict | None = None,
                      retries: int = 8, backoff: float = 1.0, poll: float = 1.0,
-                     sleep: Callable[[float], None] = time.sleep) -> None:
+                     sleep: Callable[[float], None] = time.sleep, report: bool = False) -> None:
     """Keep all three collections current from the change feed until every stream ends.
 
     Each collection has its own stream and checkpoint, so one failing does not
@@ -111,7 +137,7 @@ def run_sync_streams(spark: SparkSession, feed_path: str, catalog_factory: Calla
 
     def start(collection: str) -> StreamingQuery:
         return start_sync_stream(read_changes(spark, feed_path), catalog_factory, target, collection,
-                                 f"{checkpoint_root}/{collection}", trigger)
+                                 f"{checkpoint_root}/{collection}", trigger, report)
 
     running = {c: start(c) for c in collections}
     failures = {c: 0 for c in collections}
@@ -185,6 +211,24 @@ def stream_genres_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _stream_sync(spark, tables_dir, "genres")
 
 
+def stream_sync_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per collection, what the streaming syncs did with the whole change feed.
+
+    A document that several micro-batches touched counts once; the counts of each
+    micro-batch are written beside the collections.
+    """
+    ws = fresh_workspace(spark, "stream-report")
+    target, feed = Target(spark, ws), f"{tables_dir}/change_feed.parquet"
+    run_sync_streams(spark, feed, lambda: Catalog(spark, tables_dir), target, f"{ws}/checkpoints",
+                     {"availableNow": True}, poll=0.1, report=True)
+    records = Catalog(spark, tables_dir).change_feed.select(F.count_distinct("seq").alias("records"))
+    parts = [records.crossJoin(target.collection(c).verdicts().select(  # one row each
+        F.count(F.lit(1)).alias("rebuilt"), F.count_if("valid").alias("written"),
+        F.count_if(~F.col("valid")).alias("quarantined"))).select(F.lit(c).alias("collection"), "*")
+        for c in ("movies", "genres", "persons")]
+    return parts[0].union(parts[1]).union(parts[2])
+
+
 def stream_dedupe_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The change feed with exactly one row per record, written by a stream to a file sink."""
     ws = fresh_workspace(spark, "stream-dedupe")

@@ -5,17 +5,18 @@ from __future__ import annotations
 import datetime as dt
 import json
 import math
+import os
 
 import duckdb
 
 TABLES = ("film_work", "person", "genre", "person_film_work", "genre_film_work",
-          "change_feed", "sync_cursor", "index_snapshot")
+          "change_feed", "sync_cursor", "index_snapshot", "person_snapshot")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
+    for name in filter(lambda n: os.path.exists(f"{tables_dir}/{n}.parquet"), TABLES):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')")
     return con
 

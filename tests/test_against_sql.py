@@ -53,6 +53,9 @@ CASES = [
     (delivery.validate_genres, delivery.VALIDATE_GENRES_SQL),
     (delivery.validate_persons, delivery.VALIDATE_PERSONS_SQL),
     (delivery.stale_documents, delivery.STALE_DOCUMENTS_SQL),
+    (delivery.person_stale_documents, delivery.PERSON_STALE_DOCUMENTS_SQL),
+    (delivery.broken_references, delivery.BROKEN_REFERENCES_SQL),
+    (reports.clean_credits, reports.CLEAN_CREDITS_SQL),
     (sync.load_movies_index, delivery.LOAD_MOVIES_INDEX_SQL),
     (sync.load_genres_index, delivery.LOAD_GENRES_INDEX_SQL),
     (sync.load_persons_index, delivery.LOAD_PERSONS_INDEX_SQL),

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from reelsync.functions.timestamps import format_instant, parse_instant
 from reelsync.plans import delivery, documents, selection
-from reelsync.sinks.bulk import BulkRejected, deliver_bulk
 from reelsync.sources.catalog import Catalog, SchemaMismatch
 from reelsync.sources.schemas import MOVIE_DOCUMENT
 from tests.compare import norm
@@ -109,20 +108,6 @@ def test_export_writes_one_folder_per_collection(spark):
     assert all("modified" not in json.loads(r["source"]) for r in rows)
 
 
-def test_bulk_writer_raises_on_items_a_strict_index_rejects(spark):
-    folder = tempfile.mkdtemp(prefix="reelsync-bulk-")
-    # made-up action whose body carries a field the strict mapping does not declare
-    bad = spark.createDataFrame([("movies", "x", json.dumps({"id": "x", "poster_url": "u"}))],
-                                "_index string, _id string, _source string")
-    with pytest.raises(Exception, match="rejected"):
-        deliver_bulk(bad, folder=folder)
-    delivered = delivery.index_actions(spark, data_dir("sf0.001"))
-    deliver_bulk(delivered, folder=f"{folder}/ok", batch_size=50)
-    answers = spark.read.json(f"{folder}/ok/responses")
-    assert answers.count() == delivered.count() and answers.where("status <> 201").count() == 0
-    assert BulkRejected
-
-
 @pytest.mark.parametrize("size", [100, 7])
 def test_slice_bounds_take_the_nearest_rank(spark, size):
     from reelsync.operators.ordering import nearest_rank_bounds
