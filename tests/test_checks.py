@@ -136,9 +136,9 @@ def test_timestamp_text_round_trip(spark):
     got = {r["t"]: norm(r["i"]) for r in df.collect()}
     assert got[texts[0]] == got[texts[1]] == got[texts[2]]
     assert got["-infinity"] is None and got["20210616T201409"] is None
-    back = df.select("i", parse_instant(format_instant(F.col("i"), spark)).alias("j")).collect()
+    back = df.select("i", parse_instant(format_instant(F.col("i"))).alias("j")).collect()
     assert all(r["i"] == r["j"] for r in back)
-    assert df.select(format_instant(F.col("i"), spark).alias("s")).where("s LIKE '%T20:14:09+00:00'").count() == 1
+    assert df.select(format_instant(F.col("i")).alias("s")).where("s LIKE '%T20:14:09+00:00'").count() == 1
 
 
 def test_ingest_fails_on_a_missing_column(spark):
