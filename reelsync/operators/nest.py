@@ -22,10 +22,6 @@ from reelsync.sources.catalog import Catalog
 
 MOVIE_ROLES = ("actor", "writer", "director")
 
-# Largest genre table that is broadcast to every task; the table does not grow
-# with the catalog, and the bound is checked before each use.
-GENRE_BROADCAST_ROWS = 100_000
-
 
 # --------------------------------------------------------------------------- keyed views
 
@@ -46,13 +42,12 @@ def persons(cat: Catalog) -> DataFrame:
 def genres(cat: Catalog) -> DataFrame:
     """genre with ``id`` in lower case and the join key ``gk``.
 
-    Marked for broadcast when the table is within :data:`GENRE_BROADCAST_ROWS`,
-    so links joined to it never shuffle on the genre key, whose most common
-    value can carry a third of all links.
+    The table does not grow with the catalog. It stays below the session's
+    broadcast threshold, so links joined to it do not shuffle on the genre key,
+    whose most common value can carry a third of all links.
     """
-    g = cat.genre.select(F.lower("id").alias("id"), canonical_id("id").alias("gk"),
-                         "name", "description", "modified")
-    return F.broadcast(g) if cat.is_small("genre", GENRE_BROADCAST_ROWS) else g
+    return cat.genre.select(F.lower("id").alias("id"), canonical_id("id").alias("gk"),
+                            "name", "description", "modified")
 
 
 def credits(cat: Catalog) -> DataFrame:
@@ -104,7 +99,7 @@ def credited_people(cat: Catalog) -> DataFrame:
 def linked_genres(cat: Catalog) -> DataFrame:
     """Genre links joined to their existing genres: fid, gid, name, genre_modified.
 
-    The genre side is broadcast when its size bound holds (see :func:`genres`).
+    The genre side is broadcast (see :func:`genres`).
     """
     gl = genre_links(cat).where(F.col("fid").isNotNull() & F.col("gid").isNotNull())
     g = genres(cat).where(F.col("gk").isNotNull()).select(

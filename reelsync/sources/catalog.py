@@ -62,17 +62,6 @@ class Catalog:
             self._tables[name] = self.spark.read.format(self.fmt).schema(declared).load(path)
         return self._tables[name]
 
-    def is_small(self, name: str, max_rows: int) -> bool:
-        """Whether table ``name`` holds at most ``max_rows`` rows (counted once per catalog).
-
-        Used to broadcast a dimension only behind a measured bound; a larger
-        table is left to the planner and adaptive execution.
-        """
-        checked = self.__dict__.setdefault("_small", {})
-        if (name, max_rows) not in checked:
-            checked[(name, max_rows)] = self.table(name).limit(max_rows + 1).count() <= max_rows
-        return checked[(name, max_rows)]
-
     def with_tables(self, **tables: DataFrame) -> "Catalog":
         """A copy of this catalog with some tables replaced."""
         merged = dict(self._tables)
