@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from reelsync.llm.grouping import by_group, connected_components, groups
 from reelsync.llm.words import arrow_udf, table, word_count
-from reelsync.sinks.staging import stage
+from reelsync.sinks.staging import stage, stage_result
 
 SHINGLE = 5
 SIMILAR = 0.85
@@ -205,9 +205,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     without words. ``row_key`` is :func:`row_key`.
     """
     sketch = arrow_udf(_sketch, "struct<n_shingles:bigint,set_id:binary,tokens:binary>")
-    full_set = arrow_udf(_full_set, "struct<set_id:binary,hashes:binary>")
     sketches = stage(docs.select("doc_id", row_key().alias("row_key"), sketch("text").alias("s"))
                      .select("doc_id", "row_key", "s.*"), "sketches")
+    classes = stage_result(lambda: _classes(docs, sketches), "classes")
+    return sketches.drop("tokens").join(classes, "set_id", "left").select(
+        "doc_id", "row_key", "n_shingles", "class_key",
+        F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+
+
+def _classes(docs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """``set_id, class_key, component_id`` of every different set."""
+    full_set = arrow_udf(_full_set, "struct<set_id:binary,hashes:binary>")
     sets = stage(sketches.where("n_shingles > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("least_id"), F.max("n_shingles").alias("n_shingles"),
         F.max("tokens").alias("tokens")), "sets")
@@ -223,13 +231,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     linked = connected_components(links).withColumnRenamed("node", "set_id").join(
         sets.select("set_id", "least_id"), "set_id")
     names = linked.groupBy("component").agg(F.min("least_id").alias("name"))
-    classes = stage(sets.select("set_id", "least_id").join(
-        linked.join(names, "component").select("set_id", "component", "name"), "set_id", "left")
-        .select("set_id", F.coalesce("component", "set_id").alias("class_key"),
-                F.coalesce("name", "least_id").alias("component_id")), "classes")
-    return sketches.drop("tokens").join(classes, "set_id", "left").select(
-        "doc_id", "row_key", "n_shingles", "class_key",
-        F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+    return sets.select("set_id", "least_id").join(
+        linked.join(names, "component").select("set_id", "component", "name"), "set_id", "left").select(
+        "set_id", F.coalesce("component", "set_id").alias("class_key"),
+        F.coalesce("name", "least_id").alias("component_id"))
 
 
 def row_key():
