@@ -7,11 +7,13 @@ most one stage's work.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelsync.llm import decontamination, mixing, near_duplicates, quality_rules, sharding
 from reelsync.llm.words import table
-from reelsync.sinks.staging import stage
+from reelsync.sinks.staging import stage_result
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -53,5 +55,5 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Applies all stages to the table ``documents``."""
     docs = table(spark, tables_dir, "documents")
     for name, apply in STAGES:
-        docs = stage(apply(spark, docs, tables_dir), name.replace(" ", "-"))
+        docs = stage_result(partial(apply, spark, docs, tables_dir), name.replace(" ", "-"))
     return docs
