@@ -55,6 +55,22 @@ def test_repeated_passages(docs):
     assert found[8, 7]["end"] - found[8, 7]["start"] >= 60 and found[8, 7]["first_start"] <= 40
 
 
+def passages(spark, *texts: list[str]) -> dict[tuple[int, int], list[tuple[int, int]]]:
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found: dict[tuple[int, int], list[tuple[int, int]]] = {}
+    for r in repeated_passages.repeated_passages(rows).orderBy("doc_id", "start").collect():
+        found.setdefault((r["doc_id"], r["first_id"]), []).append((r["start"], r["end"]))
+    return found
+
+
+def test_passages_around_other_text_are_found_apart(spark):
+    one, two = prose(200).split(), prose(200).split()
+    first = [*one, *prose(200).split(), *two]
+    for between, start in ((prose(200).split(), 400), ([], 200)):
+        (a, b), (c, d) = passages(spark, first, [*one, *between, *two])[1, 0]
+        assert a == 0 and abs(b - 200) < 5 and abs(c - start) < 5 and d == start + 200
+
+
 def test_contamination_equals_a_plain_search(spark, docs):
     items = [(1, PASSAGE), (2, "two THREE"), (3, None), (4, ""), (1, PASSAGE), (None, " ".join(BASE[50:70]))]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
