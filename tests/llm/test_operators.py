@@ -71,6 +71,13 @@ def test_passages_around_other_text_are_found_apart(spark):
         assert a == 0 and abs(b - 200) < 5 and abs(c - start) < 5 and d == start + 200
 
 
+def test_passages_with_every_tenth_word_changed(spark):
+    texts = [prose(60).split() for _ in range(20)]
+    changed = [[f"x{i}" if i % 10 == 9 else w for i, w in enumerate(t)] for t in texts]
+    found = passages(spark, *texts, *changed)
+    assert found == {(20 + i, i): [(0, 59)] for i in range(20)}
+
+
 def test_contamination_equals_a_plain_search(spark, docs):
     items = [(1, PASSAGE), (2, "two THREE"), (3, None), (4, ""), (1, PASSAGE), (None, " ".join(BASE[50:70]))]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
