@@ -78,6 +78,14 @@ def test_passages_with_every_tenth_word_changed(spark):
     assert found == {(20 + i, i): [(0, 59)] for i in range(20)}
 
 
+def test_passage_whose_parts_stand_in_an_earlier_document(spark):
+    text = prose(60).split()
+    changed = [f"x{i}" if i % 10 == 9 else w for i, w in enumerate(text)]
+    parts = [w for i in (30, 0, 50, 20, 40, 10) for w in (*text[i:i + 9], *prose(20).split())]
+    assert passages(spark, parts, text, changed) == {(2, 1): [(0, 59)]}
+    assert passages(spark, text[10:50], text, text)[2, 1] == [(0, 60)]
+
+
 def test_contamination_equals_a_plain_search(spark, docs):
     items = [(1, PASSAGE), (2, "two THREE"), (3, None), (4, ""), (1, PASSAGE), (None, " ".join(BASE[50:70]))]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
