@@ -4,12 +4,12 @@ Every text is measured once per pass: its words, symbols, repeated lines and
 repeated five-word windows, and two histograms, one of character classes and one
 of common words. The histograms of each language are added up over the documents
 that pass the base rules; a document is rejected where its histograms lie too
-far (Jensen-Shannon distance) from the nearest language's. Short texts say
+far (Jensen-Shannon distance) from those of its language and every other. Short texts say
 little about either, so each histogram counts only from a minimum length.
 
-Nulls and empty texts have no words and fail the base rules. A null or rare
-``lang`` adds nothing to the references; its documents are judged against all of
-them. Without references (an empty table) the base rules decide alone.
+Nulls and empty texts have no words and fail the base rules. Where a language has
+too few words for a reference, the base rules decide alone. A null ``lang`` adds
+nothing to the references; its documents are judged by the nearest of them.
 """
 
 from __future__ import annotations
@@ -80,8 +80,8 @@ def base_failed(n_words, n_repeat_words, min_words: int = 10, max_repeated: floa
     return (n_words < min_words) | (n_repeat_words > max_repeated * n_words)
 
 
-def language_references(docs: DataFrame, min_share: float = 0.01) -> np.ndarray:
-    """One histogram per language with at least ``min_share`` of the words, so at most ``1 / min_share``.
+def language_references(docs: DataFrame, least_words: int = 10_000) -> dict[str, np.ndarray]:
+    """The histogram of every language with at least ``least_words`` words, whatever its share of ``docs``.
 
     All documents that pass the base rules are counted.
     """
@@ -100,39 +100,46 @@ def language_references(docs: DataFrame, min_share: float = 0.01) -> np.ndarray:
         add_up, "lang string, counts array<bigint>")
     summed = parts.groupBy("lang").agg(F.array(*[
         F.sum(F.col("counts")[i]) for i in range(HISTOGRAM + 1)]).alias("counts"))
-    words = F.col("counts")[HISTOGRAM]
-    total = summed.agg(F.sum(words).alias("_total"))
-    rows = summed.crossJoin(F.broadcast(total)).where(words >= F.col("_total") * min_share).collect()
-    return np.array([r["counts"][:HISTOGRAM] for r in sorted(rows, key=lambda r: r["lang"])],
-                    float).reshape(-1, HISTOGRAM)
+    rows = summed.where(F.col("counts")[HISTOGRAM] >= least_words).collect()
+    return {r["lang"]: np.array(r["counts"][:HISTOGRAM], float) for r in rows}
 
 
-def divergence(histograms: np.ndarray, references: np.ndarray) -> np.ndarray:
-    """Jensen-Shannon distance (0 to 1) of every histogram to every reference."""
+def divergence(histograms: np.ndarray, reference: np.ndarray) -> np.ndarray:
+    """Jensen-Shannon distance (0 to 1) of every histogram to the reference."""
     def shares(x):
         return x / np.maximum(x.sum(-1, keepdims=True), 1)
 
     def entropy(x):
         return -(x * np.log2(np.where(x > 0, x, 1))).sum(-1)
 
-    p, q = shares(histograms)[:, None], shares(references)[None]
+    p, q = shares(histograms), shares(reference)
     return np.sqrt(np.maximum(entropy((p + q) / 2) - (entropy(p) + entropy(q)) / 2, 0))
 
 
-def judge(docs: DataFrame, references: np.ndarray, max_class_distance: float = 0.2,
+def judge(docs: DataFrame, references: dict[str, np.ndarray], max_class_distance: float = 0.2,
           max_word_distance: float = 0.36, min_chars: int = 200, min_words: int = 100) -> DataFrame:
     """``docs`` with a struct ``rules``: the ``MEASURES``, both distances, ``base_failed`` and ``kept``."""
     kinds = len(CLASSES)
 
-    def rules(texts: pa.Array) -> pa.Array:
+    def rules(texts: pa.Array, langs: pa.Array) -> pa.Array:
         measured = [measure(t) for t in texts.to_pylist()]
         counts = np.array([m[0] for m in measured], np.int64).reshape(-1, len(MEASURES))
         histograms = np.array([m[1] for m in measured], float).reshape(-1, HISTOGRAM)
         failed = base_failed(counts[:, 0], counts[:, 4])
         of_class, of_words = np.zeros(len(counts)), np.zeros(len(counts))
-        if len(references):
-            of_class = divergence(histograms[:, :kinds], references[:, :kinds]).min(1)
-            of_words = divergence(histograms[:, kinds:], references[:, kinds:]).min(1)
+        langs = np.array(langs.to_pylist(), object)
+        parts = (of_class, slice(kinds)), (of_words, slice(kinds, None))
+        for lang in references.keys() & set(langs):
+            own = langs == lang
+            for distance, part in parts:
+                distance[own] = divergence(histograms[own, part], references[lang][part])
+        if references:
+            unknown = [lang is None for lang in langs]
+            of_class[unknown] = of_words[unknown] = 1
+        far = (of_class > max_class_distance) | (of_words > max_word_distance)
+        for reference in references.values():
+            for distance, part in parts:
+                distance[far] = np.minimum(distance[far], divergence(histograms[far, part], reference[part]))
         odd = (((counts[:, 1] >= min_chars) & (of_class > max_class_distance))
                | ((counts[:, 0] >= min_words) & (of_words > max_word_distance)))
         return pa.StructArray.from_arrays(
@@ -142,7 +149,7 @@ def judge(docs: DataFrame, references: np.ndarray, max_class_distance: float = 0
 
     kind = ("struct<" + ",".join(f"{m}:bigint" for m in MEASURES)
             + ",class_distance:double,word_distance:double,base_failed:boolean,kept:boolean>")
-    return docs.withColumn("rules", arrow_udf(rules, kind)("text"))
+    return docs.withColumn("rules", arrow_udf(rules, kind)("text", "lang"))
 
 
 def apply_rules(docs: DataFrame, **limits) -> DataFrame:

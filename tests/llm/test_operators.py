@@ -105,6 +105,17 @@ def test_rules(docs):
     assert quality_rules.repeated_words([b"a"] * 6) == 6 and quality_rules.repeated_words(words[:5]) == 0
 
 
+def test_rare_languages_are_judged_by_their_own_text(spark):
+    def greek(n):
+        return " ".join("".join(draw.choices("αβγδεζηθικ", k=draw.randint(3, 8))) for _ in range(n))
+
+    rows = [*[("en", prose(5000)) for _ in range(300)], *[("el", greek(1000)) for _ in range(12)],
+            ("el", " ".join(str(draw.randrange(10**6)) for _ in range(200))), ("ka", greek(200)), (None, greek(200))]
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    kept = [r["rules"]["kept"] for r in quality_rules.apply_rules(docs).collect()]
+    assert kept == [True] * 312 + [False, True, True]
+
+
 def test_mixture_targets(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 100), ("c", 100), (None, 0)], "source string, source_size long")
     targets = {r["source"]: r["target"] for r in mixing.source_targets(sizes).collect()}
