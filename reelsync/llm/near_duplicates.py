@@ -6,7 +6,8 @@ one node from the start. Then, in each of several independent trees:
 
 * documents branch by a minwise token, so similar ones tend to stay together;
 * a node with too many documents branches again, each document along two tokens
-  that the path chooses, until nodes are small;
+  that the path chooses, until nodes are small; one that stays large is cut into
+  parts, and every two parts are a small node, so all its documents meet;
 * in small nodes all documents are compared by their 64 minwise tokens.
 
 A tree misses a pair at the threshold in about one of six cases, ten trees in one
@@ -43,7 +44,7 @@ TOKENS = 64
 #: Documents and shingles of a small node.
 NODE_DOCUMENTS = 4000
 NODE_SHINGLES = 4_000_000
-#: Levels after which a node that stays large, as its documents are much alike, is dealt at random.
+#: Levels after which a node that stays large, as its documents are much alike, is compared in blocks.
 DEPTH = 6
 
 _ODD = np.random.default_rng(1).integers(2**63, size=TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -116,9 +117,11 @@ def small_nodes(sets: DataFrame) -> DataFrame:
             paths = [f"xxhash64(node, {b}, {token(f'pmod(xxhash64(node, {b}), {TOKENS})')})" for b in (1, 2)]
             level = stage(level.join(sets.select("set_id", "tokens"), "set_id").select(
                 "set_id", "n_shingles", F.explode(F.array(*map(F.expr, paths))).alias("node")), "paths")
-    parts = F.ceil(F.greatest(F.col("docs") / NODE_DOCUMENTS, F.col("weight") / NODE_SHINGLES))
-    return leaves.union(level.select(
-        F.xxhash64("node", F.pmod(F.xxhash64("node", "set_id"), parts)).alias("node"), "set_id"))
+    parts = F.ceil(2 * F.greatest(F.col("docs") / NODE_DOCUMENTS, F.col("weight") / NODE_SHINGLES))
+    dealt = level.withColumn("parts", parts).withColumn("part", F.pmod(F.xxhash64("node", "set_id"), "parts"))
+    blocks = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    return leaves.union(blocks.where("part <> other").select(
+        F.xxhash64("node", F.least("part", "other"), F.greatest("part", "other")).alias("node"), "set_id"))
 
 
 def connect(n: int, near: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, int]]:

@@ -55,6 +55,18 @@ def test_repeated_passages(docs):
     assert found[8, 7]["end"] - found[8, 7]["start"] >= 60 and found[8, 7]["first_start"] <= 40
 
 
+def test_all_documents_of_a_large_node_meet(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "NODE_DOCUMENTS", 70)
+    monkeypatch.setattr(near_duplicates, "DEPTH", 0)
+    sets = spark.range(300).selectExpr("cast(cast(id as string) as binary) set_id", "10L n_shingles",
+                                       "cast(repeat('same', 64) as binary) tokens")
+    nodes: dict[int, list[bytes]] = {}
+    for row in near_duplicates.small_nodes(sets).collect():
+        nodes.setdefault(row["node"], []).append(bytes(row["set_id"]))
+    met = {(a, b) for members in nodes.values() for a in members for b in members if a < b}
+    assert len(met) == 300 * 299 // 2 and max(map(len, nodes.values())) < 140
+
+
 def passages(spark, *texts: list[str]) -> dict[tuple[int, int], list[tuple[int, int]]]:
     rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
     found: dict[tuple[int, int], list[tuple[int, int]]] = {}
