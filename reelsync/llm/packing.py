@@ -19,6 +19,7 @@ from __future__ import annotations
 import functools
 import heapq
 import os
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,9 @@ END = 2
 #: Pieces of one length that a task ranks.
 SLICE_ROWS = 500_000
 #: Words that a Python worker remembers the ids of, before it starts anew.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 1_000_000
+#: Words, and texts, that are handled at once, which bounds the memory.
+SOME_WORDS, SOME_TEXTS = 50_000, 256
 
 #: A run of places in the plan: pieces of a length, from the ``rank``-th on, lie ``many``
 #: to a sequence, from ``sequence`` on and from ``offset`` on in each.
@@ -44,7 +47,7 @@ PLACES = np.dtype([("length", "i8"), ("rank", "i8"), ("sequence", "i8"), ("offse
 
 
 class WordTokenizer:
-    """Token ids of texts, for a tokenizer that joins nothing across white space.
+    """Token ids of texts, for a lower-casing tokenizer that joins nothing across white space or punctuation.
 
     Each different word is tokenized once, which is several times faster than whole texts.
     """
@@ -65,8 +68,9 @@ class WordTokenizer:
         """The number of each word, whose ids lie at ``ids[starts[number]:starts[number + 1]]``."""
         if len(self.known) > KNOWN_WORDS:
             self._forget()
-        new = [w for w in words if w not in self.known]
-        if new:
+        unknown = [w for w in words if w not in self.known]
+        for at in range(0, len(unknown), SOME_WORDS):
+            new = unknown[at:at + SOME_WORDS]
             found = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
             ends = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(new)), "right")
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
@@ -74,15 +78,20 @@ class WordTokenizer:
             self.ids = np.concatenate([self.ids, np.array(found.ids, "<u4")])
         return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
 
-    def encode(self, texts: pa.Array) -> list[np.ndarray]:
-        words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        # a letter and a mark after it are never one token, so "end." and "end," need not be words of their own
+        parted = pc.replace_substring_regex(pc.ascii_lower(pc.fill_null(texts, "")), r"(\pL)([.,;:!?])", r"\1 \2")
+        words = pc.ascii_split_whitespace(parted)
         different = words.flatten().dictionary_encode()
-        number = self._numbers(different.dictionary.to_pylist())[different.indices.to_numpy()]
-        first, lengths = self.starts[number], self.starts[number + 1] - self.starts[number]
-        ends = np.concatenate([[0], np.cumsum(lengths)])
-        ids = self.ids[np.repeat(first - ends[:-1], lengths) + np.arange(ends[-1])]
-        offsets = words.offsets.to_numpy()
-        return np.split(ids, ends[offsets - offsets[0]][1:-1])
+        numbers = self._numbers(different.dictionary.to_numpy(zero_copy_only=False).tolist())
+        number, offsets = different.indices.to_numpy(), words.offsets.to_numpy() - words.offsets[0].as_py()
+        for at in range(0, len(texts), SOME_TEXTS):
+            some = offsets[at:at + SOME_TEXTS + 1]
+            word = numbers[number[some[0]:some[-1]]]
+            first, lengths = self.starts[word], self.starts[word + 1] - self.starts[word]
+            ends = np.concatenate([[0], np.cumsum(lengths)])
+            ids = self.ids[np.repeat(first - ends[:-1], lengths) + np.arange(ends[-1])]
+            yield from np.split(ids, ends[some - some[0]][1:-1])
 
 
 @functools.cache
@@ -98,7 +107,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, size: int = SEQUENCE, end: in
     file that every executor can read (see :class:`WordTokenizer`).
     """
     def cut(texts: pa.Array) -> pa.Array:
-        whole = [np.append(ids, np.array(end, "<u4")) for ids in word_tokenizer(tokenizer).encode(texts)] if len(texts) else []
+        whole = (np.append(ids, np.array(end, "<u4")) for ids in word_tokenizer(tokenizer).encode(texts))
         return pa.array([[ids[at:at + size].tobytes() for at in range(0, len(ids), size)] for ids in whole],
                         pa.list_(pa.binary()))
 
