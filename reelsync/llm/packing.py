@@ -37,9 +37,9 @@ END = 2
 #: Pieces of one length that a task ranks.
 SLICE_ROWS = 500_000
 #: Words that a Python worker remembers the ids of, before it starts anew.
-KNOWN_WORDS = 1_000_000
-#: Words, and texts, that are handled at once, which bounds the memory.
-SOME_WORDS, SOME_TEXTS = 50_000, 256
+KNOWN_WORDS = 500_000
+#: Different words, and bytes of text, that are handled at once, which bounds the memory.
+SOME_WORDS, SOME_BYTES = 20_000, 2 << 20
 
 #: A run of places in the plan: pieces of a length, from the ``rank``-th on, lie ``many``
 #: to a sequence, from ``sequence`` on and from ``offset`` on in each.
@@ -79,19 +79,25 @@ class WordTokenizer:
         return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        read = np.cumsum(pc.binary_length(pc.fill_null(texts, "")).to_numpy())
+        start = 0
+        while start < len(texts):
+            end = max(start + 1, int(np.searchsorted(read, read[start] + SOME_BYTES)))
+            yield from self._encode(texts.slice(start, end - start))
+            start = end
+        pa.default_memory_pool().release_unused()  # else a worker keeps its largest batch
+
+    def _encode(self, texts: pa.Array) -> list[np.ndarray]:
         # a letter and a mark after it are never one token, so "end." and "end," need not be words of their own
         parted = pc.replace_substring_regex(pc.ascii_lower(pc.fill_null(texts, "")), r"(\pL)([.,;:!?])", r"\1 \2")
         words = pc.ascii_split_whitespace(parted)
         different = words.flatten().dictionary_encode()
-        numbers = self._numbers(different.dictionary.to_numpy(zero_copy_only=False).tolist())
-        number, offsets = different.indices.to_numpy(), words.offsets.to_numpy() - words.offsets[0].as_py()
-        for at in range(0, len(texts), SOME_TEXTS):
-            some = offsets[at:at + SOME_TEXTS + 1]
-            word = numbers[number[some[0]:some[-1]]]
-            first, lengths = self.starts[word], self.starts[word + 1] - self.starts[word]
-            ends = np.concatenate([[0], np.cumsum(lengths)])
-            ids = self.ids[np.repeat(first - ends[:-1], lengths) + np.arange(ends[-1])]
-            yield from np.split(ids, ends[some - some[0]][1:-1])
+        word = self._numbers(different.dictionary.to_numpy(zero_copy_only=False).tolist())[different.indices.to_numpy()]
+        first, lengths = self.starts[word], self.starts[word + 1] - self.starts[word]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        ids = self.ids[np.repeat(first - ends[:-1], lengths) + np.arange(ends[-1])]
+        offsets = words.offsets.to_numpy()
+        return np.split(ids, ends[offsets - offsets[0]][1:-1])
 
 
 @functools.cache
