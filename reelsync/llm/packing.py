@@ -114,17 +114,16 @@ def cut_documents(docs: DataFrame, tokenizer: str, size: int = SEQUENCE, end: in
     """
     def cut(texts: pa.Array) -> pa.Array:
         whole = (np.append(ids, np.array(end, "<u4")) for ids in word_tokenizer(tokenizer).encode(texts))
-        return pa.array([[ids[at:at + size].tobytes() for at in range(0, len(ids), size)] for ids in whole],
-                        pa.list_(pa.binary()))
+        return pa.array([[(len(ids), ids[at:at + size].tobytes()) for at in range(0, len(ids), size)] for ids in whole],
+                        pa.list_(pa.struct([("doc_tokens", pa.int64()), ("ids", pa.binary())])))
 
     made = ("start", "length", "doc_tokens", "ids")
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in (*made, "text")]
-    pieces = docs.select(*kept, arrow_udf(cut, "array<binary>")("text").alias("_pieces"))
-    last = F.octet_length(F.element_at("_pieces", -1)) / 4
-    tokens = ((F.size("_pieces") - 1) * F.lit(size) + last).cast("long")
-    return (pieces.select(*kept, tokens.alias("doc_tokens"), F.posexplode("_pieces").alias("_at", "ids"))
+    # the texts are named once here, or they would be tokenized for each mention
+    pieces = arrow_udf(cut, "array<struct<doc_tokens:bigint,ids:binary>>")("text")
+    return (docs.select(*kept, F.posexplode(pieces).alias("_at", "_piece"))
             .select(*kept, (F.col("_at").cast("long") * size).alias("start"),
-                    (F.octet_length("ids") / 4).cast("long").alias("length"), "doc_tokens", "ids"))
+                    (F.octet_length("_piece.ids") / 4).cast("long").alias("length"), "_piece.*"))
 
 
 def shortest_pack_first(counts: dict[int, int], size: int) -> list[tuple[int, list[tuple[int, int]]]]:
