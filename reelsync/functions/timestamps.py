@@ -42,11 +42,13 @@ def format_instant(ts: Column) -> Column:
     Counted from the epoch in zone-free time, so the session zone and its clock
     changes have no part in it.
     """
-    seconds = F.floor(F.unix_micros(ts) / 1_000_000).cast("long")
+    micros = F.pmod(F.unix_micros(ts), F.lit(1_000_000))
+    # whole numbers throughout: a floating-point quotient can round up to the next second
+    seconds = F.call_function("div", F.unix_micros(ts) - micros, F.lit(1_000_000))
+    of_day = F.pmod(seconds, F.lit(86_400))
     clock = F.expr("timestamp_ntz'1970-01-01 00:00:00'") + F.make_dt_interval(
-        F.floor(seconds / 86_400).cast("int"), F.lit(0), F.lit(0), F.pmod(seconds, F.lit(86_400)))
+        F.call_function("div", seconds - of_day, F.lit(86_400)).cast("int"), F.lit(0), F.lit(0), of_day)
     whole = F.replace(F.substring(clock.cast("string"), 1, 19), F.lit(" "), F.lit("T"))
-    micros = F.pmod(F.unix_micros(ts), F.lit(1_000_000))
     fraction = F.when(micros == 0, F.lit("")).otherwise(
         F.concat(F.lit("."), F.lpad(micros.cast("string"), 6, "0")))
     return F.when(ts.isNotNull(), F.concat(whole, fraction, F.lit("+00:00")))

@@ -15,55 +15,55 @@ inputs semi-joined on those ids. ``max(x) > c`` holds exactly when some
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelsync.functions.ids import canonical_id
-from reelsync.functions.timestamps import latest, legacy_movie_modified
+from reelsync.functions.timestamps import from_micros, latest, legacy_movie_modified
 from reelsync.operators import nest
 from reelsync.sources.catalog import Catalog
 
 
-def after(col: Column | str, since: dt.datetime | None, lookback: dt.timedelta | None = None) -> Column:
-    """``col > since`` (less an optional look-back); with no cursor, ``col IS NOT NULL``."""
+def after(col: Column | str, since: dt.datetime | None, lookback: dt.timedelta | None = None,
+          until: dt.datetime | None = None) -> Column:
+    """``col > since`` (less an optional look-back); with no cursor, ``col IS NOT NULL``. At most ``until``, if given."""
     c = F.col(col) if isinstance(col, str) else col
-    if since is None:
-        return c.isNotNull()
-    bound = since - lookback if lookback else since
-    return c > F.lit(bound)
+    since = since - lookback if since and lookback else since
+    later = c.isNotNull() if since is None else c > F.lit(since)
+    return later if until is None else later & (c <= F.lit(until))
 
 
-def changed_film_rows(cat: Catalog, since, lookback=None) -> DataFrame:
-    """Film ids (``fid``) touched by a change after ``since``, possibly repeated, not checked to exist.
-
-    A film is touched by its own change even when its id is malformed; through
-    links only films with a valid id can be reached.
-    """
-    f = nest.films(cat).where(after("modified", since, lookback))
-    p = nest.persons(cat).where(F.col("pk").isNotNull() & after("modified", since, lookback))
-    g = nest.genres(cat).where(F.col("gk").isNotNull() & after("modified", since, lookback))
-    via_people = (nest.credits(cat).where(F.col("fid").isNotNull())
-                  .join(p.select(F.col("pk").alias("pid")), "pid", "left_semi").select("fid"))
-    via_genres = (nest.genre_links(cat).where(F.col("fid").isNotNull())
-                  .join(g.select(F.col("gk").alias("gid")), "gid", "left_semi").select("fid"))
-    return f.select(F.col("id").alias("fid")).unionByName(via_people).unionByName(via_genres)
+def _latest_per(rows: DataFrame, key: str) -> DataFrame:
+    """Each ``key`` once, with the latest change that touched it; aggregated before the shuffle."""
+    return rows.groupBy(key).agg(F.max("changed").alias("changed"))
 
 
-def changed_film_keys(cat: Catalog, since, lookback=None) -> DataFrame:
-    """Ids (``fid``, lower case) of existing films whose movie document a change after ``since`` makes stale.
+def changed_film_keys(cat: Catalog, since, lookback=None, until=None) -> DataFrame:
+    """Ids (``fid``, lower case) of existing films whose movie document a change in the window makes stale.
 
-    Touched ids are made distinct first (map-side), so a hot series touched
-    through thousands of its people is one row on the semi-join's lookup side.
+    The window is after ``since`` and not after ``until``; ``changed`` is the latest change in it.
+    A film is touched by its own change even when its id is malformed; through links only
+    films with a valid id can be reached. Touched ids are aggregated first, so a hot series
+    touched through thousands of its people is one row when it meets the films.
     """
-    film_ids = nest.films(cat).select(F.col("id").alias("fid"))
-    return film_ids.join(changed_film_rows(cat, since, lookback).distinct(), "fid", "left_semi")
+    def touched(rows: DataFrame, key: str, name: str) -> DataFrame:
+        rows = rows.where(F.col(key).isNotNull() & after("modified", since, lookback, until))
+        return rows.select(F.col(key).alias(name), F.col("modified").alias("changed"))
+
+    via_people = (nest.credits(cat).where(F.col("fid").isNotNull()).select("fid", "pid")
+                  .join(touched(nest.persons(cat), "pk", "pid"), "pid").select("fid", "changed"))
+    via_genres = (nest.genre_links(cat).where(F.col("fid").isNotNull())
+                  .join(touched(nest.genres(cat), "gk", "gid"), "gid").select("fid", "changed"))
+    rows = touched(nest.films(cat), "id", "fid").union(via_people).union(via_genres)
+    return nest.films(cat).select(F.col("id").alias("fid")).join(_latest_per(rows, "fid"), "fid")
 
 
-def changed_genre_keys(cat: Catalog, since) -> DataFrame:
-    """Keys (``gid``) of used genres whose own change time is after ``since``."""
-    g = nest.genres(cat).where(F.col("gk").isNotNull() & after("modified", since))
-    return (g.select(F.col("gk").alias("gid"))
+def changed_genre_keys(cat: Catalog, since, until=None) -> DataFrame:
+    """Keys (``gid``) of used genres whose own change time, ``changed``, is in the window."""
+    g = nest.genres(cat).where(F.col("gk").isNotNull() & after("modified", since, until=until))
+    return (g.select(F.col("gk").alias("gid"), F.col("modified").alias("changed"))
             .join(nest.used_genre_keys(cat), "gid", "left_semi"))
 
 
@@ -74,37 +74,62 @@ def credited_keys(cat: Catalog) -> DataFrame:
             .join(nest.film_keys(cat), "fid", "left_semi").select("pid", "fid"))
 
 
-def changed_person_keys(cat: Catalog, since) -> DataFrame:
-    """Keys (``pid``) of documented persons changed, or credited in a film changed, after ``since``."""
+def changed_person_keys(cat: Catalog, since, until=None) -> DataFrame:
+    """Keys (``pid``) of documented persons changed, or credited in a film changed, in the window.
+
+    ``changed`` is the latest such change.
+    """
     credited = credited_keys(cat)
-    p = nest.persons(cat).where(F.col("pk").isNotNull() & after("modified", since))
-    f = nest.films(cat).where(F.col("fk").isNotNull() & after("modified", since))
-    own = credited.join(p.select(F.col("pk").alias("pid")), "pid", "left_semi").select("pid")
-    via_films = credited.join(f.select(F.col("fk").alias("fid")), "fid", "left_semi").select("pid")
-    return nest.person_keys(cat).join(own.unionByName(via_films).distinct(), "pid", "left_semi")
+    in_window = after("modified", since, until=until)
+    changed = F.col("modified").alias("changed")
+    p = nest.persons(cat).where(F.col("pk").isNotNull() & in_window).select(F.col("pk").alias("pid"), changed)
+    f = nest.films(cat).where(F.col("fk").isNotNull() & in_window).select(F.col("fk").alias("fid"), changed)
+    rows = credited.join(p, "pid").select("pid", "changed").union(credited.join(f, "fid").select("pid", "changed"))
+    return _latest_per(rows, "pid")
 
 
-def newly_linked_keys(cat: Catalog, collection: str, since) -> DataFrame:
-    """Ids of the documents of ``collection`` that a link created after ``since`` adds to.
+def newly_linked_keys(cat: Catalog, collection: str, since, until=None) -> DataFrame:
+    """Ids of the documents of ``collection`` that a link created in the window adds to.
 
     Movies gain credits and genres, persons gain credits. A genre document does not
     list its films: it is new when all of its links are. Links count where both ends exist.
+    Without a cursor every link is new; with one, a link without a date is not.
+    ``changed`` is the latest date of such a link.
     """
-    def links(table: str, target: str, targets: DataFrame, created_after) -> DataFrame:
-        rows = cat.table(table) if created_after is None else cat.table(table).where(after("created", created_after))
+    window = F.lit(True) if since is None else F.coalesce(F.col("created") > F.lit(since), F.lit(False))
+    if until is not None:
+        window = window & F.coalesce(F.col("created") <= F.lit(until), F.lit(since is None))
+
+    def links(table: str, target: str, targets: DataFrame) -> DataFrame:
         key = targets.columns[0]
-        return (rows.select(canonical_id("film_work_id").alias("fid"), canonical_id(target).alias(key), "created")
-                .join(targets, key, "left_semi").join(nest.film_keys(cat), "fid", "left_semi"))
+        rows = cat.table(table).select(canonical_id("film_work_id").alias("fid"), canonical_id(target).alias(key),
+                                       F.col("created").alias("changed"), window.alias("new"))
+        if collection != "genres":
+            rows = rows.where("new")
+        return rows.join(targets, key, "left_semi").join(nest.film_keys(cat), "fid", "left_semi")
 
     if collection == "genres":
-        first = links("genre_film_work", "genre_id", nest.genre_keys(cat), None).groupBy("gid").agg(
-            F.min("created").alias("first"))
-        return first.where(after("first", since)).select("gid")
-    credits = links("person_film_work", "person_id", nest.person_keys(cat), since)
+        found = links("genre_film_work", "genre_id", nest.genre_keys(cat)).groupBy("gid").agg(
+            F.max("changed").alias("changed"), F.bool_and("new").alias("new"))
+        return found.where("new").drop("new")
+    credits = links("person_film_work", "person_id", nest.person_keys(cat))
     if collection == "persons":
-        return credits.select("pid").distinct()
-    return credits.select("fid").union(
-        links("genre_film_work", "genre_id", nest.genre_keys(cat), since).select("fid")).distinct()
+        return _latest_per(credits, "pid")
+    genres = links("genre_film_work", "genre_id", nest.genre_keys(cat))
+    return _latest_per(credits.select("fid", "changed").union(genres.select("fid", "changed")), "fid")
+
+
+def latest_change(cat: Catalog, collection: str, links: bool = False) -> dt.datetime | None:
+    """The latest change time in the tables of ``collection``; with ``links``, of their links as well.
+
+    Read before anything is selected, it bounds what a cycle can know of.
+    """
+    tables = {"movies": ("film_work", "person", "genre"), "genres": ("genre",), "persons": ("film_work", "person")}
+    sources = [(name, "modified") for name in tables[collection]]
+    if links:
+        sources += [(name, "created") for name in ("person_film_work", "genre_film_work")]
+    tops = [cat.table(name).agg(F.max(F.unix_micros(column)).alias("top")) for name, column in sources]
+    return from_micros(functools.reduce(DataFrame.union, tops).agg(F.max("top")).first()[0])
 
 
 def changed_credit_rows(cat: Catalog, since) -> DataFrame:

@@ -49,6 +49,17 @@ def missed_by_polling(feed: DataFrame, cursors: DataFrame) -> DataFrame:
             .select("seq", "entity", "entity_id", "modified", "arrived"))
 
 
+def passed_by_cursor(records: DataFrame, saves: DataFrame) -> DataFrame:
+    """The records that arrived after a cursor at or beyond their change time had been saved.
+
+    ``saves`` is the history of one cursor (``instant, saved_at``), which is small:
+    a handful of rows, or what the state keeps. A save without an instant counts for nothing.
+    """
+    late = (F.col("instant") >= F.col("modified")) & (F.col("saved_at") < F.col("arrived"))
+    saves = saves.where(F.col("instant").isNotNull()).select("instant", "saved_at")
+    return records.join(F.broadcast(saves), late, "left_semi")
+
+
 def affected_film_keys(cat: Catalog, records: DataFrame) -> DataFrame:
     """Ids (``fid``) of existing films whose movie document the change records touch.
 

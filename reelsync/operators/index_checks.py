@@ -8,6 +8,8 @@ mapping rejects.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -67,7 +69,8 @@ def reconcile(snapshot: DataFrame, rebuilt: DataFrame) -> DataFrame:
         F.lower("doc_id").alias("doc_id"),
         F.from_json("source", MOVIE_DOCUMENT).alias("s"),
         F.array_sort(F.json_object_keys("source")).alias("keys"),
-        unknown_fields(F.col("source")).alias("unknown"), _has_declared_types("source").alias("typed"))
+        unknown_fields(F.col("source")).alias("unknown"), _has_declared_types("source").alias("typed"),
+        F.lit(True).alias("stored"))  # a stored document without a source is there all the same
     new = rebuilt.select(F.col("id").alias("doc_id"), F.struct(*MOVIE_DOCUMENT.fieldNames()).alias("r"))
     joined = snap.join(new, "doc_id", "full_outer")
     s, r = F.col("s"), F.col("r")
@@ -76,7 +79,7 @@ def reconcile(snapshot: DataFrame, rebuilt: DataFrame) -> DataFrame:
     for name in ("genre", "actors", "writers", "actors_names", "writers_names", "director"):
         equal = equal & _same(_sorted(s[name]), _sorted(r[name]))
     current = F.col("typed") & (F.col("keys") == keys_expected) & (F.size("unknown") == 0) & equal
-    status = (F.when(s.isNull() & F.col("keys").isNull(), "missing")
+    status = (F.when(F.col("stored").isNull(), "missing")
               .when(r.isNull(), "extra")
               .when(F.coalesce(current, F.lit(False)), "current")
               .otherwise("stale"))
@@ -124,3 +127,18 @@ def broken_references(movies: DataFrame, persons: DataFrame) -> DataFrame:
               .where("problem IS NOT NULL").select("collection", "id", "problem", "holder").distinct())
     return (broken.groupBy("collection", F.col("id").alias("doc_id"), "problem")
             .agg(F.count(F.lit(1)).alias("documents")))
+
+
+def dangling_references(collections: dict[str, DataFrame]) -> DataFrame:
+    """``index_name`` and how many distinct documents its documents refer to that are in no collection.
+
+    Actors and writers refer to persons, genres to genres and films to movies.
+    """
+    def ids(of: str, field: str, to: str) -> DataFrame:
+        return collections[of].select(F.lit(of).alias("index_name"), F.lit(to).alias("to"), F.explode(f"{field}.id").alias("id"))
+
+    references = (ids("movies", "actors", "persons").union(ids("movies", "writers", "persons"))
+                  .union(ids("movies", "genre", "genres")).union(ids("persons", "films", "movies")).distinct())
+    known = [docs.select(F.lit(name).alias("to"), "id") for name, docs in collections.items()]
+    missing = references.join(functools.reduce(DataFrame.union, known), ["to", "id"], "left_anti")
+    return missing.groupBy("index_name").agg(F.count(F.lit(1)).alias("dangling"))

@@ -22,15 +22,24 @@ from reelsync.sources.schemas import STATE_KEYS
 SLICE_SIZE = 10_000
 
 
-def changed_keys(cat: Catalog, collection: str, since, lookback=None) -> DataFrame:
-    """Keys of the documents of ``collection`` that a change after ``since`` makes stale."""
+def changed_keys(cat: Catalog, collection: str, since, lookback=None, until=None, links: bool = False) -> DataFrame:
+    """Keys of the documents of ``collection`` that a change after ``since`` (and not after ``until``) makes stale.
+
+    ``changed`` is the latest of these changes. With ``links``, a new credit or genre link is a change too.
+    """
     if collection == "movies":
-        return changes.changed_film_keys(cat, since, lookback)
-    if collection == "genres":
-        return changes.changed_genre_keys(cat, since)
-    if collection == "persons":
-        return changes.changed_person_keys(cat, since)
-    raise ValueError(f"unknown collection {collection}")
+        keys = changes.changed_film_keys(cat, since, lookback, until)
+    elif collection == "genres":
+        keys = changes.changed_genre_keys(cat, since, until)
+    elif collection == "persons":
+        keys = changes.changed_person_keys(cat, since, until)
+    else:
+        raise ValueError(f"unknown collection {collection}")
+    if links:
+        key = keys.columns[0]
+        both = keys.union(changes.newly_linked_keys(cat, collection, since, until).select(*keys.columns))
+        keys = both.groupBy(key).agg(F.max("changed").alias("changed"))
+    return keys
 
 
 def build_documents(cat: Catalog, collection: str, ids: DataFrame | None = None) -> DataFrame:

@@ -1,40 +1,44 @@
 """Batch sync jobs: initial loads, incremental cycles, rebuilds and backfills.
 
-One cycle of a collection is: read its saved cursor, select the documents a
-change after it makes stale, rebuild each whole from the current tables,
-validate, write the valid ones keyed by id (quarantining the rest), and only
-then save the new cursor. The selected documents are materialised once
-(written once to a staging table), so validation, the write and the cursor all see the
-same rows even if the tables change meanwhile or an executor is lost.
-
-Writing before saving the cursor means a crash can replay a cycle; keyed
-replacement makes the replay harmless. The new cursor is the latest change
-time of the selected documents, never lower than the old one, and an empty
-cycle writes nothing and keeps the cursor.
+One cycle of a collection is: read its saved cursor and the latest change time of the
+source, select the documents that a change between the two makes stale, rebuild each
+whole from the current tables, validate, write the valid ones keyed by id
+(quarantining the rest), and only then save the new cursor.
+
+The window has two ends because the source is in use: a change that arrives after the
+selection may already show in a document that is built, but other documents that it
+touches were not selected. The saved cursor therefore never passes the upper end, and
+the next cycle finds such a change. Writing before saving means that a crash can replay
+a cycle; keyed replacement makes the replay harmless.
 """
 
 from __future__ import annotations
 
 import dataclasses
 import datetime as dt
+import functools
+import json
 import logging
 import time
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reelsync.functions.timestamps import from_micros
-from reelsync.operators import changes, ordering
+from reelsync.operators import changes, feed, index_checks, ordering
 from reelsync.operators.validate import with_errors
 from reelsync.plans import selection
 from reelsync.session import fresh_workspace
 from reelsync.sinks.actions import to_actions
+from reelsync.sinks.mapping import properties
 from reelsync.sinks.staging import staged
-from reelsync.sinks.store import Collection, CursorState, quarantine
+from reelsync.sinks.store import BASE, Collection, Ledger, now, published, quarantine
 from reelsync.sources.catalog import Catalog
-from reelsync.sources.cursors import cursor_values
+from reelsync.sources.cursors import cursor_values, parse_cursor_history
 from reelsync.sources.schemas import DOCUMENTS, STATE_KEYS
 
 log = logging.getLogger(__name__)
@@ -52,98 +56,136 @@ class CycleReport:
     state_key: str
     cursor_before: dt.datetime | None
     cursor_after: dt.datetime | None
-    selected: int
-    written: int
-    quarantined: int
-    batch: int | None = None
+    selected: int = 0
+    written: int = 0
+    quarantined: int = 0
+    write: str | None = None
     error: str | None = None
 
 
+CYCLES = ("cycle string, collection string, state_key string, cursor_before timestamp, cursor_after timestamp, "
+          "selected bigint, written bigint, quarantined bigint")
+
+
 class Target:
-    """The collections, cursor state and quarantine of one deployment, below ``root``.
+    """The collections, saved cycles and quarantine of one deployment, below ``root``.
 
-    ``index`` also sends each cycle's documents to a search index: it takes the
-    index actions (see :func:`reelsync.sinks.bulk.deliver_bulk`) and raises if
-    the index does not accept them all.
+    The cursor of a collection is that of its last cycle. ``seed_cursors`` is the history
+    of an earlier service, which counts until the first cycle. ``index`` also sends each
+    cycle's documents to a search index: it takes the index actions (see
+    :func:`reelsync.sinks.bulk.deliver_bulk`) and raises if the index does not accept them all.
     """
 
     def __init__(self, spark: SparkSession, root: str, seed_cursors: DataFrame | None = None,
                  index: Callable[[DataFrame], None] | None = None):
-        self.spark, self.root, self.index = spark, root, index
-        self.state = CursorState(spark, root, seed_cursors)
+        self.spark, self.root, self.index, self.seed_cursors = spark, root, index, seed_cursors
 
     def collection(self, name: str) -> Collection:
-        return Collection(self.spark, self.root, name, DOCUMENTS[name])
+        return Collection(self.spark, self.root, name)
+
+    def _cycles(self, name: str) -> Ledger:
+        return Ledger(self.spark, f"{self.root}/cycles/{name}", CYCLES, "cycle")
+
+    def cycles(self) -> DataFrame:
+        """One row per collection and cycle: its cursors, counts and the time ``saved_at``."""
+        return functools.reduce(DataFrame.union, [self._cycles(name).rows() for name in DOCUMENTS])
+
+    def save(self, report: CycleReport) -> None:
+        """Record a cycle, and with it the collection's cursor."""
+        self._cycles(report.collection).save(
+            (uuid.uuid4().hex, report.collection, report.state_key, report.cursor_before, report.cursor_after,
+             report.selected, report.written, report.quarantined))
 
     def cursor(self, name: str) -> dt.datetime | None:
-        return cursor_values(self.state.history())[STATE_KEYS[name]]
-
-
-def deliver(target: Target, collection: str, docs: DataFrame, since: dt.datetime | None,
-            on_invalid: str = "quarantine", replace: bool = False, token: str | None = None,
-            save_cursor: bool = True) -> CycleReport:
-    """Validate ``docs`` (with ``modified``), write them once, commit, then save the cursor.
-
-    The validated documents go straight into the collection's next batch
-    folder, uncommitted; counts, the fail check and the quarantine read that
-    folder, so validation, write and cursor see the same rows even if the
-    tables change meanwhile or an executor is lost. A search index gets the
-    valid ones before the commit, so what it refuses is neither committed nor
-    passed by the cursor. ``token`` makes the write
-    idempotent (a replayed stream epoch is skipped); streams keep their progress
-    in their checkpoint and pass ``save_cursor=False``.
+        last = self._cycles(name).rows().orderBy(F.desc("saved_at")).select(F.unix_micros("cursor_after").alias("at")).first()
+        return from_micros(last["at"]) if last else cursor_values(self.seed_cursors)[STATE_KEYS[name]]
+
+
+def deliver(target: Target, collection: str, docs: DataFrame, on_invalid: str = "quarantine",
+            write: str | None = None) -> tuple[CycleReport, dt.datetime | None]:
+    """Validate ``docs`` (with ``modified``) and write them; the counts and their latest change time.
+
+    The counts are observed during the write, so the documents are built once. Where the
+    write may yet be refused, by a search index or because of invalid documents, they are
+    staged first, and nothing shows until they pass. A ``write`` that is repeated replaces itself.
     """
-    key = STATE_KEYS[collection]
-    report = CycleReport(collection, key, since, since, 0, 0, 0)
-    store = target.collection(collection)
-    if token is not None and store.committed(token):
-        return report
-    # the counts are observed while the batch is written: no second pass over it
-    observed = Observation(f"{collection}-cycle")
+    write, built = write or uuid.uuid4().hex, now()
+    store, observed = target.collection(collection), Observation(f"{collection}-cycle")
     checked = with_errors(docs, collection).observe(
         observed, F.count(F.lit(1)).alias("n"), F.count(F.when(F.size("errors") > 0, 1)).alias("bad"),
         F.max(F.unix_micros("modified")).alias("top"))
-    pending = store.prepare(checked, replace=replace)
-    written = pending.frame()
+    if target.index or on_invalid == "fail":
+        with staged(checked, f"{collection}-checked", target.root) as rows:
+            if observed.get["bad"] and on_invalid == "fail":
+                raise InvalidDocuments(f"{observed.get['bad']} invalid {collection} documents; nothing written")
+            if target.index and observed.get["n"]:
+                target.index(to_actions(rows.where(F.size("errors") == 0), collection))
+            store.write(rows, write, built)
+    else:
+        store.write(checked, write, built)
     stats = observed.get
-    report.selected, report.quarantined = stats["n"], stats["bad"]
-    if stats["n"] == 0 and not replace:
-        return report
-    if stats["bad"] and on_invalid == "fail":
-        raise InvalidDocuments(f"{stats['bad']} invalid {collection} documents; nothing written")
     if stats["bad"]:
-        quarantine(target.root, written, collection)
-    if target.index:
-        target.index(to_actions(written.where(F.size("errors") == 0), collection))
-    store.commit(pending, stats["n"] - stats["bad"], token)
-    report.batch, report.written = pending.batch, stats["n"] - stats["bad"]
-    after = max([t for t in (since, from_micros(stats["top"])) if t is not None], default=None)
-    if save_cursor and (after != since or replace):
-        target.state.save(key, after)
-    report.cursor_after = after
-    log.info("%s: from %s selected %d, wrote %d, quarantined %d", collection, since,
-             report.selected, report.written, report.quarantined)
+        quarantine(target.root, store.written(write, valid=False), collection)
+    report = CycleReport(collection, STATE_KEYS[collection], None, None, stats["n"], stats["n"] - stats["bad"],
+                         stats["bad"], write if stats["n"] else None)
+    log.info("%s: selected %d, wrote %d, quarantined %d", collection, report.selected, report.written, report.quarantined)
+    return report, from_micros(stats["top"])
+
+
+def _save(target: Target, report: CycleReport, since: dt.datetime | None, *reached: dt.datetime | None) -> CycleReport:
+    """Save the cycle; its cursor is the earliest time ``reached``, never before ``since``."""
+    top = min((t for t in reached if t is not None), default=None)
+    report.cursor_before = since
+    report.cursor_after = max((t for t in (since, top) if t is not None), default=None)
+    target.save(report)
     return report
 
 
 def run_cycle(cat: Catalog, target: Target, collection: str, lookback: dt.timedelta | None = None,
-              on_invalid: str = "quarantine") -> CycleReport:
-    """One incremental cycle of ``collection`` from its saved cursor."""
+              on_invalid: str = "quarantine", until: dt.datetime | None = None, links: bool = False) -> CycleReport:
+    """One incremental cycle of ``collection`` from its saved cursor.
+
+    ``until`` closes the cycle at an earlier time than the latest change. With ``links``,
+    a new credit or genre link counts as a change, which moves no change time of its own.
+    """
     since = target.cursor(collection)
-    if since is None:
-        return deliver(target, collection, selection.selected_documents(cat, collection, None), None, on_invalid)
-    changed = selection.changed_keys(cat, collection, since, lookback)
+    nothing = CycleReport(collection, STATE_KEYS[collection], since, since)
+    known = changes.latest_change(cat, collection, links)
+    if known is None or (since is not None and known <= since and not lookback):
+        return _save(target, nothing, since, since)
+    if since is None and until is None:
+        report, top = deliver(target, collection, selection.selected_documents(cat, collection, None), on_invalid)
+        return _save(target, report, None, known if links else top, known)
+    changed = selection.changed_keys(cat, collection, since, lookback, known if until is None else min(known, until), links)
     with staged(changed, f"{collection}-keys", target.root) as keys:
-        if keys.isEmpty():  # nothing changed: no build, no write, the cursor stays
-            return CycleReport(collection, STATE_KEYS[collection], since, since, 0, 0, 0)
-        return deliver(target, collection, selection.build_documents(cat, collection, keys), since, on_invalid)
+        top = from_micros(keys.agg(F.max(F.unix_micros("changed"))).first()[0])
+        if top is None:  # nothing changed: no build, no write, the cursor stays
+            return _save(target, nothing, since, since)
+        report, _ = deliver(target, collection, selection.build_documents(cat, collection, keys), on_invalid)
+        return _save(target, report, since, top)
+
+
+def publish(cat: Catalog, target: Target, collections: Iterable[str] = tuple(DOCUMENTS),
+            on_invalid: str = "quarantine") -> list[CycleReport]:
+    """Build every document with a change time anew and replace the collections with the result, all at once.
+
+    Cycles that overlap with the build keep what they write: it counts if it was built later.
+    """
+    cat.open_tables()
+    built = []
+    for collection in collections:
+        since, known = now(), changes.latest_change(cat, collection)
+        docs = selection.build_documents(cat, collection).where(F.col("modified").isNotNull())
+        write = f"{BASE}{uuid.uuid4().hex}"
+        report, top = deliver(target, collection, docs, on_invalid, write)
+        built.append((report, (collection, write, since, json.dumps(properties(DOCUMENTS[collection]))), top, known))
+    published(target.spark, target.root).save(*[base for _, base, _, _ in built])
+    return [_save(target, report, None, top, known) for report, _, top, known in built]
 
 
 def rebuild(cat: Catalog, target: Target, collection: str, on_invalid: str = "quarantine") -> CycleReport:
-    """Rebuild every document with a change time into a new generation that replaces the live one."""
-    docs = selection.build_documents(cat, collection).where(F.col("modified").isNotNull())
-    report = deliver(target, collection, docs, None, on_invalid, replace=True)
-    return report
+    """:func:`publish` for one collection."""
+    return publish(cat, target, [collection], on_invalid)[0]
 
 
 def backfill(cat: Catalog, target: Target, collection: str = "movies",
@@ -155,7 +197,7 @@ def backfill(cat: Catalog, target: Target, collection: str = "movies",
     only then its cursor saved, so a restart resumes after the last committed
     slice. ``max_slices`` stops early, as an interrupted run would.
     """
-    since = target.cursor(collection)
+    since, known = target.cursor(collection), changes.latest_change(cat, collection)
     docs = selection.selected_documents(cat, collection, since)
     in_order = docs.repartitionByRange("modified", "id").sortWithinPartitions("modified")
     reports = []
@@ -165,28 +207,42 @@ def backfill(cat: Catalog, target: Target, collection: str = "movies",
                 break
             first, last = (F.timestamp_micros(F.lit(part[end])) for end in ("first", "last"))
             # files are in order of time, so a slice reads its own row groups alone
-            report = deliver(target, collection, docs.where(F.col("modified").between(first, last)), since, on_invalid)
+            report, top = deliver(target, collection, docs.where(F.col("modified").between(first, last)), on_invalid)
+            reports.append(_save(target, report, since, top, known))
             since = report.cursor_after
-            reports.append(report)
+    return reports
+
+
+def deliver_keys(cat: Catalog, target: Target, keys: dict[str, DataFrame], on_invalid: str = "quarantine") -> list[CycleReport]:
+    """Rebuild and deliver the documents with these keys of each collection; the cursors stay as they are."""
+    reports = []
+    for collection, chosen in keys.items():
+        with staged(chosen, f"{collection}-keys", target.root) as chosen:
+            reports.append(deliver(target, collection, selection.build_documents(cat, collection, chosen), on_invalid)[0])
     return reports
 
 
 def deliver_new_links(cat: Catalog, target: Target, on_invalid: str = "quarantine") -> list[CycleReport]:
     """Deliver the documents that gained a credit or genre link after their collection's cursor.
 
-    A new link moves no change time, so ordinary cycles miss it. The cursors stay as they are.
+    A new link moves no change time, so cycles without ``links`` miss it. The cursors stay as they are.
     """
-    reports = []
-    for collection in DOCUMENTS:
-        since = target.cursor(collection)
-        with staged(changes.newly_linked_keys(cat, collection, since), f"{collection}-links", target.root) as keys:
-            reports.append(deliver(target, collection, selection.build_documents(cat, collection, keys), since,
-                                   on_invalid, save_cursor=False))
-    return reports
+    return deliver_keys(cat, target, {c: changes.newly_linked_keys(cat, c, target.cursor(c)) for c in DOCUMENTS}, on_invalid)
+
+
+def deliver_late_changes(cat: Catalog, target: Target, records: DataFrame, history: DataFrame,
+                         on_invalid: str = "quarantine") -> list[CycleReport]:
+    """Deliver what change ``records`` touch that arrived after a cursor of ``history`` had passed their time.
+
+    No later cycle selects these documents. The cursors stay as they are.
+    """
+    late = {c: feed.passed_by_cursor(records, parse_cursor_history(history.where(F.col("state_key") == key)))
+            for c, key in STATE_KEYS.items()}
+    return deliver_keys(cat, target, {c: feed.AFFECTED[c](cat, rows) for c, rows in late.items()}, on_invalid)
 
 
 def sync_all(cat: Catalog | Callable[[], Catalog], target: Target, on_invalid: str = "quarantine",
-             retries: int = 1, backoff: float = 0.1, sleep: Callable = time.sleep) -> list[CycleReport]:
+             retries: int = 1, backoff: float = 0.1, sleep: Callable = time.sleep, links: bool = False) -> list[CycleReport]:
     """One cycle of each collection, side by side; a failure in one does not hold back the others.
 
     ``cat`` may open the catalog anew for each attempt. A failed cycle is tried
@@ -199,7 +255,10 @@ def sync_all(cat: Catalog | Callable[[], Catalog], target: Target, on_invalid: s
             if attempt:
                 sleep(backoff * 2 ** (attempt - 1))
             try:
-                return run_cycle(cat() if callable(cat) else cat, target, collection, on_invalid=on_invalid)
+                if not callable(cat):
+                    return run_cycle(cat, target, collection, on_invalid=on_invalid, links=links)
+                with closing(cat()) as opened:
+                    return run_cycle(opened, target, collection, on_invalid=on_invalid, links=links)
             except InvalidDocuments as err:
                 error = err
                 break
@@ -207,7 +266,7 @@ def sync_all(cat: Catalog | Callable[[], Catalog], target: Target, on_invalid: s
                 log.warning("%s cycle failed (%d of %d): %s", collection, attempt + 1, retries, err)
                 error = err
         log.error("%s cycle given up: %s", collection, error)
-        return CycleReport(collection, STATE_KEYS[collection], None, None, 0, 0, 0, error=str(error))
+        return CycleReport(collection, STATE_KEYS[collection], None, None, error=str(error))
 
     with ThreadPoolExecutor(3) as pool:
         return list(pool.map(sync_one, ("movies", "genres", "persons")))
@@ -215,10 +274,11 @@ def sync_all(cat: Catalog | Callable[[], Catalog], target: Target, on_invalid: s
 
 def run_forever(catalog_factory: Callable[[], Catalog], target: Target, interval: float = 30.0,
                 max_cycles: int | None = None, retries: int = 8, backoff: float = 0.1,
-                sleep: Callable = time.sleep, compact_after: int = 100) -> list[list[CycleReport]]:
+                sleep: Callable = time.sleep, fold_after: int = 2880, links: bool = False) -> list[list[CycleReport]]:
     """Run :func:`sync_all` every ``interval`` seconds, with ``retries`` for each collection.
 
-    A collection is compacted once ``compact_after`` cycles have written to it.
+    Every ``fold_after`` cycles (a day's), old writes are folded into one. Each cycle leaves
+    a row in :meth:`Target.cycles`.
 
     ``catalog_factory()`` opens the source for each attempt (a fresh listing or
     connection). ``max_cycles=None`` never returns; only a bounded run keeps and
@@ -228,11 +288,11 @@ def run_forever(catalog_factory: Callable[[], Catalog], target: Target, interval
     while max_cycles is None or cycle < max_cycles:
         if cycle:
             sleep(interval)
-        reports = sync_all(catalog_factory, target, retries=retries, backoff=backoff, sleep=sleep)
+        reports = sync_all(catalog_factory, target, retries=retries, backoff=backoff, sleep=sleep, links=links)
         cycle += 1
-        for store in map(target.collection, DOCUMENTS):
-            if len(store.live_batches()) >= compact_after:
-                store.compact()
+        if cycle % fold_after == 0:
+            for store in map(target.collection, DOCUMENTS):
+                store.fold()
         if max_cycles is not None:
             history.append(reports)
     return history
@@ -255,9 +315,7 @@ def _target(spark: SparkSession, cat: Catalog, label: str, seeded: bool = True)
 
 
 def _written(target: Target, collection: str, report: CycleReport) -> DataFrame:
-    if report.batch is None:
-        return target.spark.createDataFrame([], DOCUMENTS[collection])
-    return target.collection(collection).read_batch(report.batch)
+    return target.collection(collection).written(report.write or "")
 
 
 def _load(spark: SparkSession, tables_dir: str, collection: str) -> DataFrame:
@@ -331,13 +389,54 @@ def sync_all_collections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports_frame(spark, [sync_all(cat, target)]).drop("cycle")
 
 
+def _written_actions(target: Target, reports: Iterable[CycleReport]) -> DataFrame:
+    """``index_name, doc_id, source`` of the documents that these cycles wrote."""
+    parts = [to_actions(_written(target, r.collection, r), r.collection) for r in reports]
+    return functools.reduce(DataFrame.union, parts).toDF("index_name", "doc_id", "source")
+
+
 def sync_new_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents delivered for credits and genre links added after the saved cursors, as JSON."""
     cat = Catalog(spark, tables_dir)
     target = _target(spark, cat, "new-links")
-    movies, genres, persons = (to_actions(_written(target, r.collection, r), r.collection)
-                               for r in deliver_new_links(cat, target))
-    return movies.union(genres).union(persons).toDF("index_name", "doc_id", "source")
+    return _written_actions(target, deliver_new_links(cat, target))
+
+
+def sync_late_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents delivered for changes that reached the feed behind a saved cursor, as JSON."""
+    cat = Catalog(spark, tables_dir)
+    target = _target(spark, cat, "late-changes")
+    return _written_actions(target, deliver_late_changes(cat, target, cat.change_feed, cat.sync_cursor))
+
+
+WINDOW_END = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def sync_in_windows(spark: SparkSession, tables_dir: str, end: dt.datetime = WINDOW_END) -> DataFrame:
+    """Two cycles of each collection, the first closed at ``end``: what each wrote and the cursor it saved."""
+    cat = Catalog(spark, tables_dir)
+    target = _target(spark, cat, "windows")
+    parts = []
+    for cycle, until in ((1, end), (2, None)):
+        for collection in DOCUMENTS:
+            report = run_cycle(cat, target, collection, until=until)
+            parts.append(_written(target, collection, report).select(
+                F.lit(cycle).alias("cycle"), F.lit(collection).alias("index_name"), F.col("id").alias("doc_id"),
+                F.lit(report.cursor_after).cast("timestamp").alias("cursor")))
+    return functools.reduce(DataFrame.union, parts)
+
+
+def publish_all_collections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All three collections built anew and published together, with counts and references that lead nowhere."""
+    cat = Catalog(spark, tables_dir)
+    target = _target(spark, cat, "publish", seeded=False)
+    reports = publish(cat, target)
+    written = {r.collection: _written(target, r.collection, r) for r in reports}
+    dangling = index_checks.dangling_references(written)
+    counts = spark.createDataFrame([(r.collection, r.written, r.quarantined, r.cursor_after) for r in reports],
+                                   "index_name string, documents bigint, quarantined bigint, cursor timestamp")
+    return counts.join(dangling, "index_name", "left").select(
+        "index_name", "documents", "quarantined", F.coalesce("dangling", F.lit(0)).cast("long").alias("dangling"), "cursor")
 
 
 def continuous_sync(spark: SparkSession, tables_dir: str) -> DataFrame:

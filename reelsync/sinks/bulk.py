@@ -3,10 +3,11 @@
 A Python data source (``format("bulk_index")``) whose writer posts each
 partition's actions to ``<url>/_bulk`` in requests of at most ``batch_size``
 actions and about ``MAX_BYTES`` bytes (NDJSON: an action line, then the
-document; a deletion is its action line alone). A request whose response reports
-a rejected item raises, failing the task and so the write. Connection errors are
-retried with exponential back-off. Actions replace whole documents by id, so a
-task that runs again does no harm.
+document; a deletion is its action line alone). Items that a busy index pushes back
+are sent again, and only they, with exponential back-off; so are requests that found
+no connection or a failing server. An item or request that the index refuses raises
+at once, failing the task and so the write. Actions replace whole documents by id, so
+a task that runs again does no harm.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from __future__ import annotations
 import json
 import sys
 import time
+import urllib.error
 import urllib.request
 
 from pyspark import cloudpickle
@@ -24,6 +26,8 @@ BATCH_SIZE = 10_000
 #: A request is sent once it holds this much; search indexes refuse much larger ones.
 MAX_BYTES = 10 << 20
 RETRIES = 8
+#: Answers of an index that is busy: too many requests, and not available.
+BUSY = (429, 503)
 
 
 class BulkRejected(RuntimeError):
@@ -54,19 +58,28 @@ class BulkIndexWriter(DataSourceWriter):
             return json.loads(response.read())
 
     def _send(self, lines: list[bytes]) -> None:
+        """Send actions until the index has taken each; ``lines`` holds the lines of one action per element."""
         for attempt in range(self.retries):
+            if attempt:
+                time.sleep(0.1 * 2 ** (attempt - 1))
             try:
                 answer = self.post(b"".join(lines))
-                break
-            except OSError:  # also refused and timed-out connections
-                if attempt == self.retries - 1:
-                    raise
-                time.sleep(0.1 * 2 ** attempt)
-        results = [(kind, result) for item in answer["items"] for kind, result in item.items()]
-        # a document to delete may be gone already
-        rejected = [r for kind, r in results if r["status"] >= 300 and (kind, r["status"]) != ("delete", 404)]
-        if rejected:
-            raise BulkRejected(f"{len(rejected)} of {len(lines)} items rejected, first: {rejected[0]}")
+            except OSError as error:  # also refused and timed-out connections
+                if isinstance(error, urllib.error.HTTPError) and error.code < 500 and error.code not in BUSY:
+                    raise BulkRejected(f"request refused: {error}") from error
+                problem = error
+                continue
+            results = [next(iter(item.items())) for item in answer["items"]]
+            # a document to delete may be gone already
+            rejected = [r for kind, r in results if r["status"] >= 300 and r["status"] not in BUSY
+                        and (kind, r["status"]) != ("delete", 404)]
+            if rejected:
+                raise BulkRejected(f"{len(rejected)} of {len(lines)} items rejected, first: {rejected[0]}")
+            lines = [line for line, (_, r) in zip(lines, results) if r["status"] in BUSY]
+            if not lines:
+                return
+            problem = BulkRejected(f"{len(lines)} items pushed back {attempt + 1} times")
+        raise problem
 
     def write(self, iterator) -> BulkCommit:
         lines, size, items, requests = [], 0, 0, 0

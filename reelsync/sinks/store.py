@@ -1,248 +1,165 @@
-"""Keyed document collections, saved cursors and quarantine, on plain Parquet.
-
-A search index replaces a document by id; plain Parquet cannot update in place
-and has no ``MERGE``. A :class:`Collection` therefore never rewrites a file:
-every write is a new, immutable *batch* folder, and a small commit log (one row
-per finished write) says which batches exist; jobs only aggregate over it
-(the driver sees one row, or the batches written since the last compaction). Reading keeps, per id, the valid
-row of the newest committed batch. A write that fails before its log row leaves an
-uncommitted folder that readers ignore, so replays are harmless. A full rebuild writes a new *generation*; its log row switches
-readers to it in one step, so the live collection is only replaced after the
-build succeeded.
-
-The layout is the one a table format such as Delta or Iceberg manages for you
-(``MERGE INTO`` on a keyed table); with one on the classpath, :meth:`upsert`
-is the place to swap in. Only the commit log (one row per write) is ever read
-on the driver.
+"""Keyed document collections, the record of sync cycles and quarantine, on plain Parquet.
+
+A :class:`Collection` is one Parquet table with a partition per write. Spark's
+dynamic partition overwrite makes a write that is repeated replace itself, and
+writes that overlap never touch each other's files. Readers take, per id, the
+valid document that was built last, so the order in which writes land does not
+matter. A full build is written beside the others and becomes the new base of
+its collection with one save, which can switch several collections at once.
+
+What a deployment remembers besides (cursors, cycle reports, bases) is in
+:class:`Ledger` tables, whose number of files does not grow.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from reelsync.functions.json import document_source
-from reelsync.functions.timestamps import format_instant
-from reelsync.sources.schemas import DOCUMENTS, SYNC_CURSOR
+from reelsync.sinks.mapping import properties
+from reelsync.sources.schemas import DOCUMENTS
+
+#: A write lands within this time after its documents were built.
+SETTLED = dt.timedelta(days=1)
+#: Names of full builds start with this; they show once they are published.
+BASE = "base-"
 
-LOG_SCHEMA = "generation bigint, batch bigint, write string, kind string, token string, documents bigint, committed_at timestamp"
+
+def now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc)
 
 
 def read_or_none(spark: SparkSession, path: str, schema) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return None
-        raise
+    """The table at ``path``; None before anything is written there."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    exists = folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+    return spark.read.schema(schema).parquet(path) if exists else None
+
 
+class Ledger:
+    """A small table to which one job at a time adds rows; a row replaces that with the same ``key``.
 
-class PendingBatch:
-    """A batch folder written but not yet committed; invisible to readers until then."""
+    Each save writes the newest ``keep`` rows to one of two folders in turn. So the number
+    of files stays the same, and a save that fails leaves the one before it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str, keep: int = 10_000):
+        self.spark, self.path, self.schema, self.key, self.keep = spark, path, schema, key, keep
+        self.stored = f"{schema}, saved_at timestamp, turn bigint, folder int"
+
+    def _latest(self) -> tuple[int, int]:
+        """The number of the last save and its folder."""
+        both = read_or_none(self.spark, self.path, self.stored)
+        last = None if both is None else both.agg(F.max(F.struct("turn", "folder")).alias("last")).first()["last"]
+        return (last["turn"], last["folder"]) if last else (0, 1)
 
-    def __init__(self, collection: "Collection", generation: int, batch: int, kind: str):
-        self.collection, self.generation, self.batch, self.kind = collection, generation, batch, kind
-        self.write = uuid.uuid4().hex
-        self.path = f"{collection._batch_path(generation, batch)}/write={self.write}"
+    def _rows(self, turn: int, folder: int) -> DataFrame:
+        plain = f"{self.schema}, saved_at timestamp"
+        if not turn:
+            return self.spark.createDataFrame([], plain)
+        return self.spark.read.schema(plain).parquet(f"{self.path}/folder={folder}")
 
-    def frame(self) -> DataFrame:
-        """Every row written, valid or not, with ``errors`` and ``modified``."""
-        return self.collection.spark.read.schema(self.collection.stored).parquet(self.path)
+    def rows(self) -> DataFrame:
+        """The rows that are kept, with the time ``saved_at``."""
+        return self._rows(*self._latest())
+
+    def save(self, *rows: tuple) -> None:
+        turn, folder = self._latest()
+        new = self.spark.createDataFrame(list(rows), self.schema).withColumn("saved_at", F.lit(now()))
+        old = self._rows(turn, folder).join(F.broadcast(new.select(self.key)), self.key, "left_anti").select(*new.columns)
+        kept = old.union(new).orderBy(F.desc("saved_at")).limit(self.keep)
+        (kept.withColumn("turn", F.lit(turn + 1)).coalesce(1)
+         .write.mode("overwrite").parquet(f"{self.path}/folder={1 - folder}"))
 
 
 class Collection:
     """One keyed collection (``movies``, ``genres`` or ``persons``) below ``root``.
 
-    A batch holds the document fields plus ``errors`` (the failing paths, empty
-    for a valid document) and ``modified``; readers only ever see the valid
-    rows of committed batches, so a cycle writes its documents exactly once.
+    A write holds the document fields plus ``errors`` (the failing paths, empty for
+    a valid document), ``modified``, and ``built``: when its tables were read.
     """
 
-    def __init__(self, spark: SparkSession, root: str, name: str, schema: T.StructType, key: str = "id"):
-        self.spark, self.name, self.schema, self.key = spark, name, schema, key
-        self.stored = T.StructType(schema.fields + [
-            T.StructField("errors", T.ArrayType(T.StringType()), True),
-            T.StructField("modified", T.TimestampType(), True)])
+    def __init__(self, spark: SparkSession, root: str, name: str, schema: T.StructType | None = None, key: str = "id"):
+        self.spark, self.name, self.schema, self.key = spark, name, schema or DOCUMENTS[name], key
+        self.stored = T.StructType([
+            *self.schema.fields, T.StructField("errors", T.ArrayType(T.StringType())),
+            T.StructField("modified", T.TimestampType()), T.StructField("built", T.TimestampType()),
+            T.StructField("write", T.StringType())])
         self.path = f"{root}/collections/{name}"
-        self.log_path = f"{root}/collections/_log/{name}"
-
-    # ------------------------------------------------------------------ log
-    def _log_frame(self) -> DataFrame | None:
-        return read_or_none(self.spark, self.log_path, LOG_SCHEMA)
-
-    def log(self) -> list:
-        """Every commit-log row (for inspection; jobs only aggregate over the log)."""
-        log = self._log_frame()
-        return [] if log is None else log.collect()
-
-    def _live(self) -> tuple[int, int, DataFrame | None]:
-        """(live generation, its highest batch or -1, the log) from one aggregate over the log."""
-        log = self._log_frame()
-        if log is None:
-            return 0, -1, None
-        newest = log.agg(F.max(F.struct("generation", "batch")).alias("m")).first()["m"]
-        if newest is None:
-            return 0, -1, log
-        return newest["generation"], newest["batch"], log
-
-    def live_generation(self) -> int:
-        return self._live()[0]
-
-    def committed(self, token: str) -> bool:
-        """Whether a write named ``token`` is already part of the live generation."""
-        generation, _, log = self._live()
-        if log is None:
-            return False
-        return not log.where((F.col("generation") == generation) & (F.col("token") == token)).isEmpty()
-
-    def live_batches(self) -> list[int]:
-        """Batch numbers of the live generation: the writes since the last rebuild or compaction."""
-        generation, _, log = self._live()
-        if log is None:
-            return []
-        rows = log.where(F.col("generation") == generation).select("batch").distinct().collect()
-        return sorted(r["batch"] for r in rows)
-
-    def _live_paths(self, batch: int | None = None, generation: int | None = None) -> list[str]:
-        """Folders of the committed writes; two writers may share a batch number."""
-        log = self._log_frame()
-        if log is None:
-            return []
-        generation = self.live_generation() if generation is None else generation
-        rows = log.where(F.col("generation") == generation).select("batch", "write").distinct().collect()
-        return [f"{self._batch_path(generation, r['batch'])}/write={r['write']}"
-                for r in sorted(rows) if batch in (None, r["batch"])]
-
-    def _batch_path(self, generation: int, batch: int) -> str:
-        return f"{self.path}/generation={generation}/batch={batch}"
-
-    def _commit(self, pending: PendingBatch, token: str | None, documents: int) -> None:
-        row = [(pending.generation, pending.batch, pending.write, pending.kind, token, documents, dt.datetime.now(dt.timezone.utc))]
-        self.spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+        self.bases = published(spark, root)
 
     # ------------------------------------------------------------------ writes
-    def prepare(self, checked: DataFrame, replace: bool = False) -> PendingBatch:
-        """Write ``checked`` (document fields, ``errors``, ``modified``) as the next batch, uncommitted.
+    def write(self, checked: DataFrame, write: str, built: dt.datetime) -> None:
+        """Write ``checked`` (document fields, ``errors``, ``modified``) as the partition ``write``.
 
-        With ``replace`` the batch opens a new generation. Every write has a folder
-        of its own, which only the commit log makes visible, so writers that
-        overlap and attempts that failed never touch each other's documents.
-        """
-        live_generation, last_batch, log = self._live()
-        if replace:
-            generation, batch = (live_generation + 1 if log is not None else 0), 0
-        else:
-            generation, batch = live_generation, last_batch + 1
-        pending = PendingBatch(self, generation, batch, "replace" if replace else "upsert")
-        checked.select(*self.stored.fieldNames()).write.parquet(pending.path)
-        return pending
-
-    def commit(self, pending: PendingBatch, documents: int, token: str | None = None) -> None:
-        """Make a prepared batch live: one log row (a rebuild switches readers to its generation)."""
-        self._commit(pending, token, documents)
-
-    def _valid_rows(self, docs: DataFrame) -> DataFrame:
-        extra = [F.array().cast("array<string>").alias("errors")] if "errors" not in docs.columns else ["errors"]
-        stamp = ["modified"] if "modified" in docs.columns else [F.lit(None).cast("timestamp").alias("modified")]
-        return docs.select(*self.schema.fieldNames(), *extra, *stamp)
-
-    def upsert(self, docs: DataFrame, token: str | None = None) -> tuple[int, int]:
-        """Insert or wholly replace ``docs`` by id; returns (batch, documents written).
-
-        A write whose ``token`` is already committed is skipped, so a replayed
-        stream epoch changes nothing.
-        """
-        if token is not None and self.committed(token):
-            return -1, 0
-        pending = self.prepare(self._valid_rows(docs))
-        documents = pending.frame().count()
-        self.commit(pending, documents, token)
-        return pending.batch, documents
-
-    def replace(self, docs: DataFrame) -> tuple[int, int]:
-        """Write ``docs`` as a new generation that replaces the whole collection once committed."""
-        pending = self.prepare(self._valid_rows(docs), replace=True)
-        documents = pending.frame().count()
-        self.commit(pending, documents)
-        return pending.batch, documents
-
-    def compact(self) -> tuple[int, int]:
-        """Rewrite the live documents as one batch of a new generation.
-
-        Reads keep the newest batch per id, which costs more as upserts pile
-        up; compaction folds them into one batch. Readers switch when its log
-        row lands, and the old batches are left in place for readers that
-        started before.
+        A partition of that name is replaced. Without rows nothing is written.
         """
-        return self.replace(self.read())
+        self._put(checked.withColumn("built", F.lit(built)), write)
 
-    # ------------------------------------------------------------------ reads
-    def _valid(self, path_or_paths) -> DataFrame:
-        paths = path_or_paths if isinstance(path_or_paths, list) else [path_or_paths]
-        return (self.spark.read.schema(self.stored).option("basePath", self.path).parquet(*paths)
-                .where(F.size("errors") == 0))
+    def _put(self, rows: DataFrame, write: str) -> None:
+        (rows.withColumn("write", F.lit(write)).select(*self.stored.fieldNames())
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("write").parquet(self.path))
 
-    def read(self) -> DataFrame:
-        """The live documents: per id, the valid row of the newest committed batch."""
-        paths = self._live_paths()
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        fields = self.schema.fieldNames()
-        if len(paths) == 1:
-            return self._valid(paths[0]).select(*fields)
-        data = self._valid(paths)  # the batch number comes from the folder name
-        newest = data.groupBy(self.key).agg(F.max_by(F.struct(*fields), F.struct("batch", "write")).alias("d"))
-        return newest.select("d.*")
+    def fold(self, settled: dt.timedelta = SETTLED) -> None:
+        """Rewrite the live documents as a new base, so that reads need not merge old writes.
 
-    def verdicts(self) -> DataFrame:
-        """Each id written since the last rebuild or compaction, and whether any of its documents was ``valid``."""
-        paths = self._live_paths()
-        rows = (self.spark.read.schema(self.stored).parquet(*paths) if paths
-                else self.spark.createDataFrame([], self.stored))
-        return rows.groupBy(self.key).agg(F.max(F.size("errors") == 0).alias("valid"))
+        Writes built in the last ``settled`` time stay beside it, those that have not landed yet included.
+        """
+        since, write = now() - settled, f"{BASE}{uuid.uuid4().hex}"
+        self._put(self._newest(), write)
+        self.bases.save((self.name, write, since, json.dumps(properties(self.schema))))
 
-    def written_as(self, token: str) -> DataFrame:
-        """Every row, valid or not, of the committed write named ``token``; none if there is no such write."""
-        log = self._log_frame()
-        row = None if log is None else log.where(F.col("token") == token).first()
-        if row is None:
+    # ------------------------------------------------------------------ reads
+    def writes(self) -> list[str]:
+        """The names of the live writes, from the folders: the base and what was built since."""
+        rows = self._live()
+        return [] if rows is None else sorted(r["write"] for r in rows.select("write").distinct().collect())
+
+    def _live(self) -> DataFrame | None:
+        """Every row of the live writes, valid or not."""
+        rows = read_or_none(self.spark, self.path, self.stored)
+        if rows is None:
+            return None
+        base = self.bases.rows().where(F.col("collection") == self.name).first()
+        ordinary = ~F.col("write").startswith(BASE)
+        if base is None:
+            return rows.where(ordinary)
+        return rows.where((F.col("write") == base["write"]) | (ordinary & (F.col("built") >= F.lit(base["since"]))))
+
+    def _newest(self) -> DataFrame:
+        """Per id the valid row that was built last."""
+        rows = self._live()
+        if rows is None:
             return self.spark.createDataFrame([], self.stored)
-        return self.spark.read.schema(self.stored).parquet(
-            f"{self._batch_path(row['generation'], row['batch'])}/write={row['write']}")
+        newest = F.max_by(F.struct(*self.stored.fieldNames()), F.struct("built", "write"))
+        return rows.where(F.size("errors") == 0).groupBy(self.key).agg(newest.alias("d")).select("d.*")
 
-    def read_batch(self, batch: int, generation: int | None = None) -> DataFrame:
-        """The valid documents of one committed batch."""
-        return self._valid(self._live_paths(batch, generation)).select(*self.schema.fieldNames())
+    def read(self) -> DataFrame:
+        """The live documents."""
+        return self._newest().select(*self.schema.fieldNames())
 
+    def written(self, write: str, valid: bool = True) -> DataFrame:
+        """The documents of one write; with ``valid=False`` every row, with its ``errors``."""
+        rows = read_or_none(self.spark, self.path, self.stored)
+        rows = self.spark.createDataFrame([], self.stored) if rows is None else rows.where(F.col("write") == write)
+        return rows.where(F.size("errors") == 0).select(*self.schema.fieldNames()) if valid else rows
 
-class CursorState:
-    """Saved cursors: an append-only history of (state_key, cursor text, saved_at).
+    def verdicts(self) -> DataFrame:
+        """Each id of the live writes, and whether any of its documents was ``valid``."""
+        rows = self._live()
+        rows = self.spark.createDataFrame([], self.stored) if rows is None else rows
+        return rows.groupBy(self.key).agg(F.max(F.size("errors") == 0).alias("valid"))
 
-    ``seed`` is an earlier history (for example the state table of the service
-    being replaced); the current cursor of a key is its latest save in both.
-    """
 
-    def __init__(self, spark: SparkSession, root: str, seed: DataFrame | None = None):
-        self.spark, self.seed = spark, seed
-        self.path = f"{root}/state/sync_cursor"
-
-    def history(self) -> DataFrame | None:
-        saved = read_or_none(self.spark, self.path, SYNC_CURSOR)
-        if saved is None:
-            return self.seed
-        return saved if self.seed is None else self.seed.unionByName(saved)
-
-    def save(self, state_key: str, cursor: dt.datetime | None) -> None:
-        """Append one save; the text is ISO-8601 with a UTC offset, '-infinity' for none."""
-        row = self.spark.createDataFrame([(state_key, cursor)], "state_key string, at timestamp")
-        text = F.coalesce(format_instant(F.col("at")), F.lit("-infinity"))
-        row.select("state_key", text.alias("cursor"), F.current_timestamp().alias("saved_at")) \
-            .coalesce(1).write.mode("append").parquet(self.path)
+def published(spark: SparkSession, root: str) -> Ledger:
+    """The base of each collection: its ``write``, the time ``since`` when later writes count too, and its strict ``mapping``."""
+    return Ledger(spark, f"{root}/published", "collection string, write string, since timestamp, mapping string", "collection")
 
 
 QUARANTINE_SCHEMA = "collection string, id string, errors array<string>, document string, quarantined_at timestamp"

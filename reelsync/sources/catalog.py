@@ -10,6 +10,8 @@ while a service runs.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -39,12 +41,13 @@ class Catalog:
 
     ``tables_dir`` holds one entry per table named ``<table>.<fmt>``.
     Tables can also be supplied directly as DataFrames (``overrides``), which is
-    how a job runs on tables produced by another Spark job or a JDBC read.
+    how a job runs on tables produced by another Spark job or a JDBC read. Who opens
+    a catalog closes it after its last read, which runs ``on_close``.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str | None = None, fmt: str = "parquet",
-                 overrides: dict[str, DataFrame] | None = None):
-        self.spark = spark
+                 overrides: dict[str, DataFrame] | None = None, on_close: Callable[[], None] = lambda: None):
+        self.spark, self.close = spark, on_close
         self.tables_dir = tables_dir.rstrip("/") if tables_dir else None
         self.fmt = fmt
         self._tables: dict[str, DataFrame] = dict(overrides or {})
@@ -62,6 +65,11 @@ class Catalog:
             self._tables[name] = self.spark.read.format(self.fmt).schema(declared).load(path)
         return self._tables[name]
 
+    def open_tables(self) -> None:
+        """List the files of all catalog tables now, so that a long job reads them as of one moment."""
+        for name in schemas.CATALOG_TABLES:
+            self.table(name)
+
     def with_tables(self, **tables: DataFrame) -> "Catalog":
         """A copy of this catalog with some tables replaced."""
         merged = dict(self._tables)

@@ -4,8 +4,8 @@ The feed (one record per change of a film, person or genre, delivered at least
 once) is read as a file stream. Sync streams turn each micro-batch into the
 set of documents it touches, rebuild those documents whole from the *current*
 tables (re-read in every batch, so the listing never goes stale), validate
-them and upsert them by id. The write of an epoch is tagged with the query id
-and epoch number, so a replayed epoch after a restart writes nothing twice;
+them and upsert them by id. The write of an epoch is named after the query and
+the epoch, so an epoch that is replayed after a restart replaces what it wrote;
 progress lives in the stream's checkpoint.
 
 Record hygiene streams deduplicate by ``seq`` (exactly once into a file sink)
@@ -20,6 +20,8 @@ import json
 import logging
 import time
 from collections.abc import Callable
+from contextlib import closing
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,9 +34,9 @@ from reelsync.plans.selection import build_documents
 from reelsync.plans.sync import Target, deliver
 from reelsync.session import fresh_workspace
 from reelsync.sinks.staging import staged
-from reelsync.sinks.store import read_or_none
+from reelsync.sinks.store import Ledger
 from reelsync.sources.catalog import Catalog
-from reelsync.sources.schemas import CHANGE_FEED
+from reelsync.sources.schemas import CHANGE_FEED, DOCUMENTS
 
 log = logging.getLogger(__name__)
 
@@ -70,35 +72,27 @@ def _query_id(spark: SparkSession, checkpoint: str) -> str:
 
 
 def sync_batch(catalog_factory: Callable[[], Catalog], target: Target, collection: str,
-               batch: DataFrame, token: str) -> None:
+               batch: DataFrame, write: str) -> None:
     """Rebuild and upsert the documents of ``collection`` that one batch of change records touches."""
-    cat = catalog_factory()
-    affected = AFFECTED[collection](cat, batch.select("entity", "entity_id").distinct())
-    with staged(affected, f"{collection}-keys", target.root) as keys:
-        if not keys.isEmpty():
-            deliver(target, collection, build_documents(cat, collection, keys), None, token=token, save_cursor=False)
+    with closing(catalog_factory()) as cat:
+        affected = AFFECTED[collection](cat, batch.select("entity", "entity_id").distinct())
+        with staged(affected, f"{collection}-keys", target.root) as keys:
+            if not keys.isEmpty():
+                deliver(target, collection, build_documents(cat, collection, keys), write=write)
 
 
-REPORT_SCHEMA = ("collection string, batch string, records bigint, rebuilt bigint, written bigint, "
-                 "quarantined bigint")
+def batch_reports(target: Target, collection: str) -> Ledger:
+    """One row per micro-batch of a collection's stream."""
+    return Ledger(target.spark, f"{target.root}/stream_reports/{collection}",
+                  "batch string, collection string, records bigint, rebuilt bigint, written bigint, quarantined bigint", "batch")
 
 
-def report_batch(target: Target, collection: str, batch: DataFrame, token: str) -> None:
-    """Append what the write named ``token`` did with a batch to ``<root>/stream_reports``, once.
-
-    The counts come from the committed write, so a batch replayed after a crash gets the same report.
-    """
-    path = f"{target.root}/stream_reports/{collection}"
-    known = read_or_none(target.spark, path, REPORT_SCHEMA)
-    if known is not None and not known.where(F.col("batch") == token).isEmpty():
-        return
-    records = batch.select(F.count_distinct("seq").alias("records"))
-    counts = target.collection(collection).written_as(token).select(
-        F.count(F.lit(1)).alias("rebuilt"), F.count_if(F.size("errors") == 0).alias("written"),
-        F.count_if(F.size("errors") > 0).alias("quarantined"))
-    # one row each
-    (records.crossJoin(counts).select(F.lit(collection).alias("collection"), F.lit(token).alias("batch"), "*")
-     .write.mode("append").parquet(path))
+def report_batch(target: Target, collection: str, batch: DataFrame, write: str) -> None:
+    """Record what ``write`` did with a batch; a batch that is replayed replaces its row."""
+    records = batch.select(F.count_distinct("seq")).first()[0]
+    counts = target.collection(collection).written(write, valid=False).select(
+        F.count(F.lit(1)), F.count_if(F.size("errors") == 0), F.count_if(F.size("errors") > 0)).first()
+    batch_reports(target, collection).save((write, collection, records, *counts))
 
 
 def start_sync_stream(changes: DataFrame, catalog_factory: Callable[[], Catalog], target: Target,
@@ -111,10 +105,10 @@ def start_sync_stream(changes: DataFrame, catalog_factory: Callable[[], Catalog]
     With ``report``, each micro-batch leaves a row of counts (see :func:`report_batch`).
     """
     def handle(batch: DataFrame, epoch: int) -> None:
-        token = f"{_query_id(target.spark, checkpoint)}#{epoch}"
-        sync_batch(catalog_factory, target, collection, batch, token)
+        write = f"{_query_id(target.spark, checkpoint)}-{epoch}"
+        sync_batch(catalog_factory, target, collection, batch, write)
         if report:
-            report_batch(target, collection, batch, token)
+            report_batch(target, collection, batch, write)
 
     writer = (changes.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
               .queryName(f"sync_{collection}_{abs(hash(checkpoint)) % 10**8}"))
@@ -124,39 +118,57 @@ def start_sync_stream(changes: DataFrame, catalog_factory: Callable[[], Catalog]
 def run_sync_streams(spark: SparkSession, feed_path: str, catalog_factory: Callable[[], Catalog],
                      target: Target, checkpoint_root: str, trigger: dict | None = None,
                      retries: int = 8, backoff: float = 1.0, poll: float = 1.0,
-                     sleep: Callable[[float], None] = time.sleep, report: bool = False) -> None:
+                     sleep: Callable[[float], None] = time.sleep, report: bool = False,
+                     clock: Callable[[], float] = time.monotonic) -> None:
     """Keep all three collections current from the change feed until every stream ends.
 
-    Each collection has its own stream and checkpoint, so one failing does not
-    stop the others. A stream that fails (lost source, state store or index) is
-    restarted from its checkpoint after an exponential back-off, at most
-    ``retries`` times in a row. With the default 30-second trigger this never
-    returns; with ``{"availableNow": True}`` it returns once the feed is consumed.
+    Each collection has its own stream and checkpoint, see :func:`supervise`. With the
+    default 30-second trigger this never returns; with ``{"availableNow": True}`` it
+    returns once the feed is consumed.
     """
-    collections = ("movies", "genres", "persons")
-
     def start(collection: str) -> StreamingQuery:
         return start_sync_stream(read_changes(spark, feed_path), catalog_factory, target, collection,
                                  f"{checkpoint_root}/{collection}", trigger, report)
 
-    running = {c: start(c) for c in collections}
-    failures = {c: 0 for c in collections}
-    while running:
-        for collection, query in list(running.items()):
-            if query.isActive:
-                continue
-            error = query.exception()
-            if error is None:
-                del running[collection]
-                continue
-            failures[collection] += 1
-            log.warning("%s stream failed (%d): %s", collection, failures[collection], error)
-            if failures[collection] > retries:
-                raise RuntimeError(f"{collection} stream failed {failures[collection]} times") from None
-            sleep(backoff * 2 ** (failures[collection] - 1))
-            running[collection] = start(collection)
-        if running:
-            sleep(poll)
+    supervise({c: partial(start, c) for c in DOCUMENTS}, retries, backoff, poll, sleep, clock)
+
+
+def supervise(streams: dict[str, Callable[[], StreamingQuery]], retries: int = 8, backoff: float = 1.0,
+              poll: float = 1.0, sleep: Callable[[float], None] = time.sleep,
+              clock: Callable[[], float] = time.monotonic) -> None:
+    """Start the named streams and watch over them until all have ended.
+
+    A stream that fails (lost source, state store or index) starts again from its
+    checkpoint after an exponential back-off, while the others go on. It may fail
+    ``retries`` times in a row; a stream that made progress before it failed has
+    recovered, and its count starts anew.
+    """
+    running: dict[str, StreamingQuery] = {}
+    starts, failures = {name: clock() for name in streams}, dict.fromkeys(streams, 0)
+
+    def failed(name: str, error: Exception) -> None:
+        failures[name] += 1
+        log.warning("%s stream failed (%d): %s", name, failures[name], error)
+        if failures[name] > retries:
+            raise RuntimeError(f"{name} stream failed {failures[name]} times in a row") from error
+        starts[name] = clock() + backoff * 2 ** (failures[name] - 1)
+
+    while True:
+        for name in [n for n, at in starts.items() if at <= clock()]:
+            del starts[name]
+            try:
+                running[name] = streams[name]()
+            except Exception as error:  # the feed or the checkpoint may come back
+                failed(name, error)
+        for name, query in [(n, q) for n, q in running.items() if not q.isActive]:
+            del running[name]
+            if error := query.exception():
+                if query.lastProgress:
+                    failures[name] = 0
+                failed(name, error)
+        if not running and not starts:
+            return
+        sleep(poll)
 
 
 def dedupe(changes: DataFrame, horizon: str | None = None) -> DataFrame:

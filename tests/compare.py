@@ -35,6 +35,11 @@ def norm(value):
         if value.tzinfo is None:
             value = value.replace(tzinfo=dt.timezone.utc)
         return value.astimezone(dt.timezone.utc).isoformat()
+    if isinstance(value, str) and value.startswith("{"):  # JSON compares by content
+        try:
+            return json.dumps(json.loads(value), sort_keys=True)
+        except ValueError:
+            return value
     if isinstance(value, float):
         return None if math.isnan(value) else round(value, 9)
     if hasattr(value, "is_integer") and not isinstance(value, (int, float)):

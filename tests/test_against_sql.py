@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import pytest
 
-from reelsync.plans import delivery, documents, reports, selection, sync
+from reelsync.plans import delivery, documents, reports, selection, sync, sync_sql
 from reelsync.sources import cursors
 from reelsync.sources.query import extract_changed_genres
 from reelsync.streaming import changes as streams
@@ -65,6 +65,9 @@ CASES = [
     (sync.sync_genres, delivery.SYNC_GENRES_SQL),
     (sync.sync_persons, delivery.SYNC_PERSONS_SQL),
     (sync.lookback_sync_movies, delivery.LOOKBACK_SYNC_MOVIES_SQL),
+    (sync.sync_in_windows, sync_sql.SYNC_IN_WINDOWS_SQL),
+    (sync.sync_late_changes, sync_sql.SYNC_LATE_CHANGES_SQL),
+    (sync.publish_all_collections, sync_sql.PUBLISH_ALL_COLLECTIONS_SQL),
     (streams.stream_movies_sync, streams.STREAM_MOVIES_SYNC_SQL),
     (streams.stream_persons_sync, streams.STREAM_PERSONS_SYNC_SQL),
     (streams.stream_genres_sync, streams.STREAM_GENRES_SYNC_SQL),

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from urllib.error import HTTPError
 
 import pytest
 from pyspark.sql import Row
 
 from reelsync import service
 from reelsync.functions.json import normal_text
+from reelsync.operators import changes as operators
 from reelsync.operators import feed, index_checks, quality
 from reelsync.plans import selection, sync
 from reelsync.plans.delivery import valid_documents
-from reelsync.sinks import bulk
+from reelsync.sinks import bulk, mapping
 from reelsync.sinks.actions import to_actions
 from reelsync.sinks.store import read_quarantine
 from reelsync.sources import schemas
@@ -54,6 +56,55 @@ def test_bulk_requests_are_bounded_in_actions_and_bytes(monkeypatch):
     assert len(index.requests) == 3
 
 
+def test_only_items_pushed_back_are_sent_again(monkeypatch):
+    monkeypatch.setattr(bulk.time, "sleep", lambda seconds: None)
+
+    class BusyIndex(FakeIndex):
+        def post(self, body):
+            answer = super().post(body)
+            for n, item in enumerate(answer["items"][::-1]):  # takes one more item each time
+                item["index"]["status"] = 201 if n < len(self.requests) else (429, 503)[n % 2]
+            return answer
+
+    index = BusyIndex()
+    index.write(iter(_actions(4)))
+    assert [[json.loads(line)["index"]["_id"] for line in lines[::2]] for lines in index.requests] == [
+        ["0", "1", "2", "3"], ["0", "1", "2"], ["0"]]
+    with pytest.raises(bulk.BulkRejected, match="1 items pushed back 3 times"):
+        FakeIndex(status=429, retries="3").write(iter(_actions(1)))
+
+
+def test_refused_requests_are_not_repeated():
+    class RefusingIndex(FakeIndex):
+        def post(self, body):
+            super().post(body)
+            raise HTTPError("http://index.invalid", 413, "too large", {}, None)  # made up for the test
+
+    index = RefusingIndex()
+    with pytest.raises(bulk.BulkRejected, match="too large"):
+        index.write(iter(_actions(1)))
+    assert len(index.requests) == 1
+
+
+def test_mappings_declare_exactly_the_fields_of_the_documents():
+    person = mapping.index_mapping("persons")["mappings"]
+    raw = {"type": "text", "fields": {"raw": {"type": "keyword"}}}
+    assert person == {"dynamic": "strict", "properties": {
+        "id": {"type": "keyword"}, "name": raw,
+        "films": {"type": "nested", "dynamic": "strict", "properties": {
+            "id": {"type": "keyword"}, "title": raw, "roles": {"type": "text"}}}}}
+    movie = mapping.index_mapping("movies")["mappings"]["properties"]
+    assert set(movie) == set(schemas.MOVIE_DOCUMENT.fieldNames()) and movie["imdb_rating"] == {"type": "float"}
+    sent = []
+
+    def send(method, url, body=None):
+        sent.append((method, url.rsplit("/", 1)[1]))
+        return 404 if method == "HEAD" and url.endswith("genres") else 200
+
+    mapping.create_indexes("http://index.invalid", send)
+    assert sent == [("HEAD", "movies"), ("HEAD", "genres"), ("PUT", "genres"), ("HEAD", "persons")]
+
+
 def test_refused_documents_raise_and_missing_deletions_do_not():
     with pytest.raises(bulk.BulkRejected):
         FakeIndex(status=400).write(iter(_actions(1)))
@@ -81,9 +132,11 @@ def test_the_cursor_waits_for_the_index(spark):
 def test_the_service_starts_from_its_settings(spark, tmp_path, monkeypatch):
     sent = []
     monkeypatch.setattr(service, "deliver_bulk", lambda actions, url: sent.append((url, actions.count())))
+    monkeypatch.setattr(service, "create_indexes", sent.append)
     env = {"REELSYNC_SOURCE": data_dir("sf0.001"), "REELSYNC_STATE": str(tmp_path), "REELSYNC_INDEX_URL": "http://index"}
     waits = []
-    first, second = service.run(spark, env, max_cycles=2, compact_after=1, sleep=waits.append)
+    first, second = service.run(spark, env, max_cycles=2, fold_after=1, sleep=waits.append)
+    assert sent.pop(0) == "http://index"  # the indexes exist before the first document
     assert waits == [30.0] and sorted(sent) == sorted(("http://index", r.written) for r in first)
     assert all(r.written and r.error is None for r in first) and not any(r.selected for r in second)
 
@@ -93,7 +146,7 @@ def test_a_replayed_cycle_quarantines_once(spark):
     cat = golden_catalog(spark, films=[*golden.FILMS, (f(6), None, None, None, "movie", CREATED, t(1))])
     for _ in range(2):  # as after a crash before the cursor was saved
         docs = selection.selected_documents(cat, "movies", None)
-        assert sync.deliver(target, "movies", docs, None, save_cursor=False).quarantined == 1
+        assert sync.deliver(target, "movies", docs)[0].quarantined == 1
     assert [r["errors"] for r in read_quarantine(spark, target.root).collect()] == [["title"]]
 
 
@@ -133,14 +186,24 @@ def test_new_links_select_documents_that_no_change_time_shows(spark):
         person_film_work=cat.person_film_work.union(spark.createDataFrame(credits, schemas.PERSON_FILM_WORK)),
         genre_film_work=cat.genre_film_work.union(spark.createDataFrame(links, schemas.GENRE_FILM_WORK)))
     target = _target(spark)
-    for key in schemas.STATE_KEYS.values():
-        target.state.save(key, t(8))
+    for collection, key in schemas.STATE_KEYS.items():
+        target.save(sync.CycleReport(collection, key, None, t(8)))
     reports = {r.collection: r for r in sync.deliver_new_links(cat, target)}
     written = {c: sorted(x["id"] for x in target.collection(c).read().collect()) for c in reports}
     assert written == {"movies": [f(3), f(5)], "genres": [g(3)], "persons": [p(4)]}
     assert target.cursor("movies") == t(8)
 
 
+def test_undated_links_are_new_only_without_a_cursor(spark):
+    undated = spark.createDataFrame([(f(1), g(1), None), (f(1), g(1), t(9)), (f(2), g(2), t(9)), (f(3), g(3), None)], schemas.GENRE_FILM_WORK)
+    cat = golden_catalog(spark).with_tables(genre_film_work=undated)
+
+    def selected(since):
+        return sorted(r["gid"] for r in operators.newly_linked_keys(cat, "genres", since).collect())
+
+    assert selected(t(8)) == [g(2)] and selected(None) == [g(1), g(2), g(3)]
+
+
 def test_clean_credits(spark):
     # made-up misspelt roles
     credits = [(f(1), p(1), "actor"), (f(1).upper(), p(1), " Actor\n"), (f(1), p(1), None), (f(1), p(1), None),
@@ -172,7 +235,7 @@ def test_stream_reports_add_up_and_are_written_once(spark):
 
     target, batch = _target(spark), spark.read.parquet(f"{tables_dir}/change_feed.parquet")
     for _ in range(2):  # as after a restart
-        changes.sync_batch(lambda: changes.Catalog(spark, tables_dir), target, "movies", batch, "query#0")
-        changes.report_batch(target, "movies", batch, "query#0")
-    reports = spark.read.parquet(f"{target.root}/stream_reports/movies").collect()
+        changes.sync_batch(lambda: changes.Catalog(spark, tables_dir), target, "movies", batch, "query-0")
+        changes.report_batch(target, "movies", batch, "query-0")
+    reports = changes.batch_reports(target, "movies").rows().collect()
     assert [(r["rebuilt"], r["written"]) for r in reports] == [(totals["movies"]["rebuilt"], totals["movies"]["written"])]

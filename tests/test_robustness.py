@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from reelsync.functions.timestamps import format_instant, parse_instant
 from reelsync.operators import ordering
 from reelsync.operators.index_checks import reconcile
 from reelsync.plans import sync
+from reelsync.sinks.store import now
 from reelsync.sources.catalog import Catalog, SchemaMismatch
 from reelsync.sources.schemas import MOVIE_DOCUMENT
 from reelsync.streaming import changes
@@ -30,7 +32,8 @@ def new_york(spark):
 
 def test_times_are_exact_at_clock_changes(new_york):
     texts = ["2021-03-14T02:30:00+00:00", "2021-03-14T07:30:00.000001+00:00", "2021-11-07T05:30:00+00:00",
-             "2021-11-07T06:30:00+00:00", "1969-12-31T23:59:59.500000+00:00", "9999-12-31T23:00:00+00:00"]
+             "2021-11-07T06:30:00+00:00", "1969-12-31T23:59:59.500000+00:00", "9999-12-31T23:00:00+00:00",
+             "2300-06-01T00:00:00.999999+00:00", "9999-12-31T23:59:59.999999+00:00", "0001-01-01T00:00:00.000001+00:00"]
     times = new_york.createDataFrame([(x,) for x in texts], "text string").withColumn("at", parse_instant(F.col("text")))
     assert all(r[0] == r[1] for r in times.select("text", format_instant(F.col("at"))).collect())
     sliced = ordering.time_slices(times, "at", 1).select("text", "slice").collect()
@@ -67,9 +70,9 @@ def test_overlapping_writers_keep_each_others_documents(spark):
     store = _target(spark).collection("genres")
     docs = [spark.createDataFrame([(str(i), "name", None)], "id string, name string, description string")
             for i in range(2)]
-    pending = [store.prepare(store._valid_rows(d)) for d in docs]
-    for p in pending:
-        store.commit(p, 1)
+    checked = [d.withColumns({"errors": F.array().cast("array<string>"), "modified": F.lit(None).cast("timestamp")}) for d in docs]
+    with ThreadPoolExecutor(2) as pool:
+        list(pool.map(lambda n: store.write(checked[n], f"writer-{n}", now()), range(2)))
     assert {r["id"] for r in store.read().collect()} == {"0", "1"}
 
 
@@ -95,3 +98,6 @@ def test_a_stored_value_of_another_type_is_stale(spark):
         '", "title": "1984", "imdb_rating": 7.5, ' + lists + "}")), MOVIE_DOCUMENT).alias("d")).select("d.*")
     found = {r["doc_id"]: r["status"] for r in reconcile(snapshot, built).collect()}
     assert found == {"0": "current", "1": "stale", "2": "stale"}
+    empty = snapshot.select("doc_id", F.lit(None).cast("string").alias("source"))
+    assert {r["status"] for r in reconcile(empty, built).collect()} == {"stale"}
+    assert {r["status"] for r in reconcile(empty, built.limit(0)).collect()} == {"extra"}
