@@ -8,8 +8,8 @@ far (Jensen-Shannon distance) from those of its language and every other. Short
 little about either, so each histogram counts only from a minimum length.
 
 Nulls and empty texts have no words and fail the base rules. Where a language has
-too few words for a reference, the base rules decide alone. A null ``lang`` adds
-nothing to the references; its documents are judged by the nearest of them.
+too few words for a reference, the base rules decide alone. So they do where ``lang``
+is null: such a text may be in a language that no reference is known for.
 """
 
 from __future__ import annotations
@@ -133,9 +133,6 @@ def judge(docs: DataFrame, references: dict[str, np.ndarray], max_class_distance
             own = langs == lang
             for distance, part in parts:
                 distance[own] = divergence(histograms[own, part], references[lang][part])
-        if references:
-            unknown = [lang is None for lang in langs]
-            of_class[unknown] = of_words[unknown] = 1
         far = (of_class > max_class_distance) | (of_words > max_word_distance)
         for reference in references.values():
             for distance, part in parts:

@@ -188,3 +188,12 @@ def test_stages_on_odd_and_no_rows(spark, docs, tmp_path):
             assert rows.columns == docs.columns
         left = {r["doc_id"] for r in corpus_pipeline.deal_shards(spark, rows, str(tmp_path)).collect()}
         assert left <= {4, 9, 10}
+
+
+def test_texts_without_a_language_are_kept(spark):
+    # made-up texts: many words of one alphabet make a reference, a few of another have none
+    greek = " ".join("".join(draw.choices("αβγδεζηθικλ", k=5)) for _ in range(150)) + "."
+    rows = [(i, prose(400) + ".", "en") for i in range(40)] + [(40, greek, None), (41, greek, "el"), (42, "word " * 50, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r["doc_id"]: r["rules"]["kept"] for r in quality_rules.apply_rules(docs).where("doc_id >= 40").collect()}
+    assert kept == {40: True, 41: True, 42: False}
