@@ -98,6 +98,34 @@ def test_passage_whose_parts_stand_in_an_earlier_document(spark):
     assert passages(spark, text[10:50], text, text)[2, 1] == [(0, 60)]
 
 
+def test_phrases_of_several_documents_are_no_passage(spark):
+    phrases = [prose(10).split() for _ in range(6)]
+    assert passages(spark, *[[*prose(30).split(), *p, *prose(30).split()] for p in phrases], sum(phrases, [])) == {}
+
+
+def test_passages_of_documents_with_text_ids(spark):
+    text = prose(60)
+    rows = spark.createDataFrame([("b-1", f"{prose(9)} {text}"), ("a-2", text), (None, text), ("c", prose(90))],
+                                 "doc_id string, text string")
+    found = repeated_passages.repeated_passages(rows).collect()
+    assert [(r["doc_id"], r["first_id"], r["start"], r["end"]) for r in found] == [("b-1", "a-2", 9, 69)]
+
+
+def test_a_long_gap_between_passages_is_not_aligned(spark):
+    one, two = prose(3000).split(), prose(3000).split()
+    (a, b), (c, d) = passages(spark, [*one, *prose(20_000).split(), *two], [*one, *prose(20_000).split(), *two])[1, 0]
+    assert a == 0 and abs(b - 3000) < 5 and abs(c - 23_000) < 5 and d == 26_000
+
+
+@pytest.mark.parametrize("share", [0.05, 0.1])
+def test_changed_passages_are_found(spark, share):
+    texts = [prose(60).split() for _ in range(200)]
+    changed = [[f"x{i}" if draw.random() < share else w for i, w in enumerate(t)] for t in texts]
+    around = [[*prose(40).split(), *t, *prose(40).split()] for t in (*texts, *changed)]
+    found = passages(spark, *around)
+    assert all(a == b + 200 for a, b in found) and len(found) >= 180
+
+
 def test_contamination_equals_a_plain_search(spark, docs):
     items = [(1, PASSAGE), (2, "two THREE"), (3, None), (4, ""), (1, PASSAGE), (None, " ".join(BASE[50:70]))]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
