@@ -56,6 +56,7 @@ class Page:
         self.texts: list[tuple[int, str]] = []
         self.linked: Counter[int] = Counter()
         self._open, self._run, self._links = [0], [], 0
+        self._open_tags: Counter[str] = Counter()
         for token in TOKEN.finditer(html):
             if text := token["text"]:
                 self._run.append(unescape(text) if "&" in text else text)
@@ -74,19 +75,25 @@ class Page:
             return
         self._flush()
         if end:
-            for depth in range(len(self._open) - 1, 0, -1):
-                if self.tags[self._open[depth]] == tag:
-                    del self._open[depth:]
-                    break
+            if self._open_tags[tag]:
+                while self._close() != tag:
+                    pass
             return
         ended = {"p"} | IMPLIED.get(tag, set())
         while self.tags[self._open[-1]] in ended:
-            self._open.pop()
+            self._close()
         self.tags.append(tag)
         self.attributes.append(attributes)
         self.parents.append(self._open[-1])
         if tag != "hr":
             self._open.append(len(self.tags) - 1)
+            self._open_tags[tag] += 1
+
+    def _close(self) -> str:
+        """Ends the innermost element and returns its tag."""
+        tag = self.tags[self._open.pop()]
+        self._open_tags[tag] -= 1
+        return tag
 
     def _flush(self) -> None:
         if self._run:

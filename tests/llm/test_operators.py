@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 from collections import Counter
 
 import pytest
@@ -193,6 +194,16 @@ def test_main_text_of_unseen_pages():
     assert model.extract(None) == model.extract("") == model.extract("<p></p><!-- open") == ""
 
 
+def test_stray_end_tags_in_nested_pages_take_linear_time():
+    def seconds(n: int) -> float:
+        start = time.perf_counter()
+        page = html_extraction.Page("<div>" * n + "</section>" * n + "text" + "</div>" * n)
+        assert page.texts == [(n, "text")]
+        return time.perf_counter() - start
+
+    assert seconds(20_000) < 30 * min(seconds(2_000) for _ in range(3))
+
+
 @pytest.mark.parametrize("compression", ["none", "gzip"])
 def test_archive_round_trip(spark, compression):
     html = "<p>" + "ä" * 100
