@@ -12,16 +12,19 @@ def remainder(key: str, parts: int):
     return F.crc32(F.col(key).cast("string").cast("binary")) % parts
 
 
+def given_labels(labels: DataFrame, label: str) -> DataFrame:
+    """``doc_id, label``: the 0/1 column named ``label``; rows where either is null are left out."""
+    return (labels.where(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1))
+            .select("doc_id", F.col(label).cast("int").alias("label")).distinct())
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:
     """``text, label`` of at most ``most`` labelled documents, chosen by a hash of their id.
 
-    ``labels`` holds ``doc_id`` and the 0/1 column named ``label``; rows where
-    either is null are left out. The chosen ids are few, so they travel to the
-    documents and no text is shuffled.
+    ``labels`` are as for :func:`given_labels`. The chosen ids are few, so they travel
+    to the documents and no text is shuffled.
     """
-    chosen = (labels.where(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1))
-              .select("doc_id", F.col(label).cast("int").alias("label")).distinct()
-              .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(most))
+    chosen = given_labels(labels, label).orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(most)
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
 
 

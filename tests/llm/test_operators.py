@@ -185,6 +185,16 @@ def test_classifiers_learn_from_labels_and_do_without(spark, docs):
     assert quality_classifier.score(docs, quality_classifier.train(none)).where("score >= 0.69").count() == docs.count()
 
 
+def test_quality_is_learned_from_every_label(spark, tmp_path):
+    """One good document in 30,000 is in capitals, as no bad one is: its label must count."""
+    rows = spark.range(30_000).select("id", (F.col("id") % 2).cast("int").alias("label"))
+    mark = F.when(F.col("id") == 29_999, "GOOD WORDS IN CAPITALS").when(F.col("label") == 1, "plain words").otherwise("plain! words!")
+    labelled = rows.select(mark.alias("text"), "label")
+    seen = quality_classifier.train(labelled).weights
+    without = quality_classifier.train(labelled.where("text NOT LIKE 'GOOD%'")).weights
+    assert seen[0] > 0 and without[0] == 0
+
+
 def test_main_text_of_unseen_pages():
     model = html_extraction.train(html_extraction.labelled_pages())
     page = ("<body><div id='header'><a href=/>Home</a></div><div class='post'><h1>A title</h1><p>A long paragraph, "
