@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 import tempfile
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelsync.functions.timestamps import format_instant, parse_instant
+from reelsync.operators import changes
 from reelsync.plans import delivery, documents, selection
 from reelsync.sources.catalog import Catalog, SchemaMismatch
 from reelsync.sources.schemas import MOVIE_DOCUMENT
@@ -166,3 +168,16 @@ def test_builders_have_no_python_or_cartesian_steps(spark):
         plan = _plan(df)
         for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
             assert bad not in plan
+
+
+def test_change_times_come_with_the_selection(spark, monkeypatch):
+    """Selected documents are not looked up again for their change times, nor credits read twice to select persons."""
+    cat = Catalog(spark, data_dir("sf0.01"))
+    since = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    whole = {"movies": changes.film_change_times(cat), "persons": selection.person_change_times(cat)}
+    monkeypatch.setattr(selection, "stage", None)
+    for collection, times in whole.items():
+        found = selection.selected_times(cat, collection, since)
+        expected = times.where(F.col("modified") > F.lit(since)).select("id", "modified")
+        assert found.count() > 0 and found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
+    assert _plan(changes.changed_person_keys(cat, since)).count("struct<film_work_id:string,person_id:string>") == 1
