@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reelsync.functions.timestamps import format_instant, parse_instant
 from reelsync.operators import changes
-from reelsync.plans import delivery, documents, selection
+from reelsync.plans import delivery, documents, reports, selection
 from reelsync.sources.catalog import Catalog, SchemaMismatch
 from reelsync.sources.schemas import MOVIE_DOCUMENT
 from tests.compare import norm
@@ -181,3 +181,8 @@ def test_change_times_come_with_the_selection(spark, monkeypatch):
         expected = times.where(F.col("modified") > F.lit(since)).select("id", "modified")
         assert found.count() > 0 and found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
     assert _plan(changes.changed_person_keys(cat, since)).count("struct<film_work_id:string,person_id:string>") == 1
+
+
+def test_backlog_is_counted_without_writing(spark, monkeypatch):
+    monkeypatch.setattr(selection, "stage", None)
+    assert reports.sync_backlog(spark, data_dir("sf0.001")).where("pending > 0").count() == 3
