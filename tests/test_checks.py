@@ -186,3 +186,9 @@ def test_change_times_come_with_the_selection(spark, monkeypatch):
 def test_backlog_is_counted_without_writing(spark, monkeypatch):
     monkeypatch.setattr(selection, "stage", None)
     assert reports.sync_backlog(spark, data_dir("sf0.001")).where("pending > 0").count() == 3
+
+
+def test_report_slices_the_selection_itself(spark, monkeypatch):
+    monkeypatch.setattr(selection, "stage", None)
+    report = selection.sync_report(spark, data_dir("sf0.001")).groupBy("state_key").agg(F.sum("documents").alias("pending"))
+    assert report.exceptAll(reports.sync_backlog(spark, data_dir("sf0.001")).select("state_key", "pending")).isEmpty()
