@@ -10,6 +10,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from reelsync.functions.ids import packed, unpacked
 from reelsync.functions.timestamps import format_instant, parse_instant
 from reelsync.operators import changes
 from reelsync.plans import delivery, documents, reports, selection
@@ -192,3 +193,10 @@ def test_report_slices_the_selection_itself(spark, monkeypatch):
     monkeypatch.setattr(selection, "stage", None)
     report = selection.sync_report(spark, data_dir("sf0.001")).groupBy("state_key").agg(F.sum("documents").alias("pending"))
     assert report.exceptAll(reports.sync_backlog(spark, data_dir("sf0.001")).select("state_key", "pending")).isEmpty()
+
+
+def test_compact_ids_sort_and_return_as_text(spark):
+    ids = spark.createDataFrame([(i,) for i in ("F0000000-0000-4000-8000-00000000000a", "0a000000-0000-4000-8000-000000000001",
+                                                "f00000000000400080000000000000000a", "12", None)], "id string")
+    rows = ids.select(packed("id").alias("k")).orderBy("k").select(unpacked("k").alias("id"), F.length("k").alias("n")).collect()
+    assert [tuple(r) for r in rows if r["n"]] == [("0a000000-0000-4000-8000-000000000001", 16), ("f0000000-0000-4000-8000-00000000000a", 16)]
