@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelsync.functions.ids import canonical_id
+from reelsync.functions.ids import canonical_id, packed, unpacked
 from reelsync.operators import nest
 from reelsync.sources.catalog import Catalog
 
@@ -67,29 +67,30 @@ def affected_film_keys(cat: Catalog, records: DataFrame) -> DataFrame:
     person; a genre record every film linked to the genre. Records of rows the
     catalog does not hold touch nothing.
     """
-    keyed = records.select("entity", canonical_id("entity_id").alias("k")).where(F.col("k").isNotNull())
+    keyed = records.select("entity", packed("entity_id").alias("k")).where(F.col("k").isNotNull())
     films = keyed.where(F.col("entity") == "film_work").select(F.col("k").alias("fid"))
     people = keyed.where(F.col("entity") == "person").select(F.col("k").alias("pid"))
-    genres = keyed.where(F.col("entity") == "genre").select(F.col("k").alias("gid"))
-    via_people = (nest.credits(cat).where(F.col("fid").isNotNull())
-                  .join(people.join(nest.person_keys(cat), "pid", "left_semi"), "pid", "left_semi")
+    genres = keyed.where(F.col("entity") == "genre").select(unpacked("k").alias("gid"))
+    via_people = (nest.credits(cat, packed).where(F.col("fid").isNotNull())
+                  .join(people.join(nest.person_keys(cat, packed), "pid", "left_semi"), "pid", "left_semi")
                   .select("fid"))
-    via_genres = (nest.genre_links(cat).where(F.col("fid").isNotNull())
+    via_genres = (nest.genre_links(cat, packed).where(F.col("fid").isNotNull())
                   .join(genres.join(nest.genre_keys(cat), "gid", "left_semi"), "gid", "left_semi")
                   .select("fid"))
     touched = films.unionByName(via_people).unionByName(via_genres).distinct()
-    return nest.film_keys(cat).join(touched, "fid", "left_semi")
+    return nest.film_keys(cat, packed).join(touched, "fid", "left_semi").select(unpacked("fid").alias("fid"))
 
 
 def affected_person_keys(cat: Catalog, records: DataFrame) -> DataFrame:
     """Ids (``pid``) of existing persons whose document the records touch (own or credited film's change)."""
-    keyed = records.select("entity", canonical_id("entity_id").alias("k")).where(F.col("k").isNotNull())
+    keyed = records.select("entity", packed("entity_id").alias("k")).where(F.col("k").isNotNull())
     people = keyed.where(F.col("entity") == "person").select(F.col("k").alias("pid"))
     films = keyed.where(F.col("entity") == "film_work").select(F.col("k").alias("fid"))
-    via_films = (nest.credits(cat).where(F.col("pid").isNotNull())
-                 .join(films.join(nest.film_keys(cat), "fid", "left_semi"), "fid", "left_semi")
+    via_films = (nest.credits(cat, packed).where(F.col("pid").isNotNull())
+                 .join(films.join(nest.film_keys(cat, packed), "fid", "left_semi"), "fid", "left_semi")
                  .select("pid"))
-    return nest.person_keys(cat).join(people.unionByName(via_films).distinct(), "pid", "left_semi")
+    touched = people.unionByName(via_films).distinct()
+    return nest.person_keys(cat, packed).join(touched, "pid", "left_semi").select(unpacked("pid").alias("pid"))
 
 
 def affected_genre_keys(cat: Catalog, records: DataFrame) -> DataFrame:

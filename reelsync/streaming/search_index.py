@@ -38,14 +38,14 @@ ENTITIES = {"movies": "film_work", "persons": "person"}
 
 
 def stored_references(movies: DataFrame, persons: DataFrame) -> DataFrame:
-    """``collection, doc_id`` of each stored document with the rows (``entity, id``) that it names."""
+    """``collection, doc_id`` of each stored document with the rows (``entity, id``) that it names, once for each time."""
     movie = movies.select("doc_id", F.from_json("source", MOVIE_DOCUMENT).alias("d"))
     person = persons.select("doc_id", F.from_json("source", PERSON_DOCUMENT).alias("d"))
     parts = [docs.select(F.lit(collection).alias("collection"), "doc_id", F.lit(entity).alias("entity"),
                          F.explode(f"d.{field}.id").alias("id"))
              for docs, collection, field, entity in ((movie, "movies", "actors", "person"), (movie, "movies", "writers", "person"),
                                                      (movie, "movies", "genre", "genre"), (person, "persons", "films", "film_work"))]
-    return functools.reduce(DataFrame.union, parts).distinct()
+    return functools.reduce(DataFrame.union, parts)
 
 
 def touched_documents(cat: Catalog, collection: str, records: DataFrame, references: DataFrame) -> DataFrame:
@@ -64,14 +64,17 @@ def apply_batch(cat: Catalog, root: str, collection: str, records: DataFrame, re
     one that is invalid is quarantined and stays as it was.
     """
     built = now()
-    with (staged(touched_documents(cat, collection, records, references), f"{collection}-touched", root) as touched,
-          staged(with_errors(build_documents(cat, collection, touched), collection), f"{collection}-checked", root) as docs):
-        quarantine(root, docs, collection)
-        sources = docs.select(F.col("id").alias("doc_id"), document_source(DOCUMENTS[collection].fieldNames()).alias("source"),
-                              "errors", "modified")
-        changes = touched.join(sources, "doc_id", "left").withColumn(
-            "errors", F.coalesce("errors", F.array().cast("array<string>")))
-        _changes(cat.spark, root, collection).write(changes, write, built)
+    with staged(touched_documents(cat, collection, records, references), f"{collection}-touched", root) as touched:
+        # documents have ids in lower case, and those of the index compare exactly
+        wanted = touched.where(F.col("doc_id") == F.lower("doc_id"))
+        with staged(with_errors(build_documents(cat, collection, wanted), collection), f"{collection}-checked", root) as docs:
+            quarantine(root, docs, collection)
+            sources = docs.select(F.col("id").alias("doc_id"), document_source(DOCUMENTS[collection].fieldNames()).alias("source"),
+                                  "errors", "modified")
+            gone = touched.join(sources.select("doc_id"), "doc_id", "left_anti").select(
+                "doc_id", F.lit(None).cast("string").alias("source"), F.array().cast("array<string>").alias("errors"),
+                F.lit(None).cast("timestamp").alias("modified"))
+            _changes(cat.spark, root, collection).write(sources.union(gone), write, built)
 
 
 def _changes(spark: SparkSession, root: str, collection: str) -> Collection:

@@ -48,3 +48,15 @@ def test_ids_of_any_text_return_from_bytes(spark):
     found = rows.collect()
     assert [r["id"] for r in found] == [i and i.lower() for i in ids]
     assert [r["id"] for r in found if r["k"] and len(r["k"]) == 16] == [ids[0].lower()]
+
+
+def test_records_touch_documents_by_compact_ids(spark, cat):
+    records = spark.createDataFrame([], schemas.CHANGE_FEED)
+    for affected in (feed.affected_film_keys, feed.affected_person_keys):
+        found = shuffles(affected(cat, records.union(records)))
+        assert not any("fid:string" in s or "pid:string" in s for s in found)
+
+
+def test_stored_references_are_read_without_a_shuffle(spark):
+    snapshot = spark.createDataFrame([("a", "{}")], "doc_id string, source string")
+    assert "Exchange" not in search_index.stored_references(snapshot, snapshot)._jdf.queryExecution().executedPlan().toString()
