@@ -50,6 +50,20 @@ def test_ids_of_any_text_return_from_bytes(spark):
     assert [r["id"] for r in found if r["k"] and len(r["k"]) == 16] == [ids[0].lower()]
 
 
+def test_a_film_with_a_malformed_id_is_selected_and_built(spark, cat):
+    # the film is made up for the test
+    odd = spark.createDataFrame([("Sixteen letters!", "T", None, None, "movie", SINCE, dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc))],
+                                schemas.FILM_WORK)
+    cat = cat.with_tables(film_work=cat.film_work.union(odd))
+    ids = changes.changed_film_keys(cat, dt.datetime(2029, 1, 1, tzinfo=dt.timezone.utc))
+    assert [(r["id"], r["title"]) for r in documents.build_movie_documents(cat, ids).collect()] == [("sixteen letters!", "T")]
+
+
+def test_changed_films_are_found_by_compact_ids(cat):
+    found = shuffles(changes.changed_film_keys(cat, SINCE))
+    assert found and not any("fid:string" in s or "pid:string" in s for s in found)
+
+
 def test_records_touch_documents_by_compact_ids(spark, cat):
     records = spark.createDataFrame([], schemas.CHANGE_FEED)
     for affected in (feed.affected_film_keys, feed.affected_person_keys):
