@@ -64,6 +64,11 @@ def test_changed_films_are_found_by_compact_ids(cat):
     assert found and not any("fid:string" in s or "pid:string" in s for s in found)
 
 
+def test_changed_persons_are_found_by_compact_ids(cat):
+    found = shuffles(changes.changed_person_keys(cat, SINCE))
+    assert found and not any("fid:string" in s or "pid:string" in s for s in found)
+
+
 def test_records_touch_documents_by_compact_ids(spark, cat):
     records = spark.createDataFrame([], schemas.CHANGE_FEED)
     for affected in (feed.affected_film_keys, feed.affected_person_keys):
