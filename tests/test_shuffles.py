@@ -79,3 +79,7 @@ def test_records_touch_documents_by_compact_ids(spark, cat):
 def test_stored_references_are_read_without_a_shuffle(spark):
     snapshot = spark.createDataFrame([("a", "{}")], "doc_id string, source string")
     assert "Exchange" not in search_index.stored_references(snapshot, snapshot)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_staged_tables_are_compressed(spark):
+    assert all(".zstd." in path for path in stage(spark.range(9), "compressed").inputFiles())
