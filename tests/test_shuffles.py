@@ -83,3 +83,10 @@ def test_stored_references_are_read_without_a_shuffle(spark):
 
 def test_staged_tables_are_compressed(spark):
     assert all(".zstd." in path for path in stage(spark.range(9), "compressed").inputFiles())
+
+
+def test_collections_are_compressed(spark, tmp_path):
+    store = Collection(spark, str(tmp_path), "genres")
+    row = spark.createDataFrame([("1", "n", None)], schemas.DOCUMENTS["genres"])
+    store.write(row.withColumns({"errors": F.array().cast("array<string>"), "modified": F.lit(SINCE)}), "w", now())
+    assert all(".zstd." in path for path in store.written("w").inputFiles())
