@@ -69,6 +69,11 @@ def test_changed_persons_are_found_by_compact_ids(cat):
     assert found and not any("fid:string" in s or "pid:string" in s for s in found)
 
 
+def test_names_do_not_travel_with_credits(cat):
+    found = shuffles(documents.build_person_documents(cat))
+    assert found and not any("pid" in s and "fid" in s and "name" in s for s in found)
+
+
 def test_records_touch_documents_by_compact_ids(spark, cat):
     records = spark.createDataFrame([], schemas.CHANGE_FEED)
     for affected in (feed.affected_film_keys, feed.affected_person_keys):
