@@ -97,10 +97,14 @@ def repairs(snapshot: DataFrame, documents: DataFrame, collection: str) -> DataF
     """Index actions that turn the stored documents of a collection into ``documents``; right ones get none.
 
     ``_index, _id, _source``: a missing or wrong document is sent whole, and one
-    that should not be there is deleted (``_source`` is null).
+    that should not be there is deleted (``_source`` is null). Contents are compared by
+    SHA-256, so the stored ones are not shuffled.
     """
-    stored = snapshot.select(F.col("doc_id").alias("_id"), normal_json("source").alias("stored"))
-    wanted = to_actions(documents, collection).withColumn("wanted", normal_json("_source"))
+    def digest(source: str) -> Column:
+        return F.unhex(F.sha2(normal_json(source), 256))
+
+    stored = snapshot.select(F.col("doc_id").alias("_id"), digest("source").alias("stored"))
+    wanted = to_actions(documents, collection).withColumn("wanted", digest("_source"))
     return (stored.join(wanted, "_id", "full_outer").where(F.col("_source").isNull() | ~_same(F.col("stored"), F.col("wanted")))
             .select(F.lit(collection).alias("_index"), "_id", "_source"))
 

@@ -86,6 +86,12 @@ def test_stored_references_are_read_without_a_shuffle(spark):
     assert "Exchange" not in search_index.stored_references(snapshot, snapshot)._jdf.queryExecution().executedPlan().toString()
 
 
+def test_stored_contents_stay_where_they_are_while_repairs_are_found(spark, cat):
+    snapshot = spark.createDataFrame([("a", "{}")], "doc_id string, source string")
+    found = shuffles(index_checks.repairs(snapshot, documents.build_person_documents(cat), "persons"))
+    assert any("stored:binary" in s for s in found) and not any("stored:string" in s for s in found)
+
+
 def test_staged_tables_are_compressed(spark):
     assert all(".zstd." in path for path in stage(spark.range(9), "compressed").inputFiles())
 
